@@ -1,0 +1,75 @@
+"""Helpers that keep tasks evenly sized when rows are few but costly, or keys are skewed."""
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# A million symbols make a broadcast table of some tens of megabytes.
+MAX_BROADCAST_SYMBOLS = 1_000_000
+
+# Splitting a symbol's partners into smaller shards than this costs more than it saves.
+MIN_SHARD_ROWS = 100
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a stage needs to use the whole cluster."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Hash the rows over all tasks before a step that costs far more than their size suggests.
+
+    Adaptive execution sizes partitions by bytes, and would merge these into a few long tasks.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def only_symbols(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows whose symbol occurs in ``members``.
+
+    A list found to be short is broadcast, which lets the filter sink down to the scan. A longer
+    one is joined with a shuffle.
+    """
+    symbols = members.select("symbol").distinct()
+    if symbols.count() <= MAX_BROADCAST_SYMBOLS:
+        symbols = F.broadcast(symbols)
+    return rows.join(symbols, "symbol", "left_semi")
+
+
+def hot_symbols(members: DataFrame) -> dict[str, int]:
+    """The symbols with more than one task's share of the rows, and the tasks each one needs.
+
+    By definition there are fewer such symbols than tasks.
+    """
+    tasks = task_count(members.sparkSession)
+    counts = members.dropna(subset="symbol").rollup("symbol").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(tasks + 1).collect())
+    share = max(largest.pop(None, 0) / tasks, MIN_SHARD_ROWS)
+    return {symbol: math.ceil(rows / share) for symbol, rows in largest.items() if rows > share}
+
+
+def fan_out(facts: DataFrame, members: DataFrame, hot: dict[str, int] | None = None) -> DataFrame:
+    """Repeat each symbol's facts for every row that ``members`` has for the symbol.
+
+    A symbol in very many universes is small on both sides of the join and large only in its
+    output, which adaptive skew handling does not see. Such symbols are salted by universe, while
+    all others keep the partitioning by symbol that the facts usually have already.
+
+    Args:
+        facts: Rows with a ``symbol``, at most one per symbol and day.
+        members: Rows with a ``universe`` and a ``symbol``.
+        hot: The result of :func:`hot_symbols`, for callers that join the same members often.
+    """
+    hot = hot_symbols(members) if hot is None else hot
+    if not hot:
+        return facts.join(members, "symbol")
+
+    is_hot = F.col("symbol").isin(*hot)
+    shards = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[F.col("symbol")]
+    copies = facts.where(is_hot).withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    salted = members.where(is_hot).withColumn("shard", F.pmod(F.hash("universe"), shards))
+    sharded = spread(copies, "symbol", "shard").join(salted.hint("merge"), ["symbol", "shard"])
+    plain = facts.where(~is_hot).join(members.where(~is_hot), "symbol")
+    return plain.unionByName(sharded.drop("shard"))

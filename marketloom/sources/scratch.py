@@ -1,0 +1,46 @@
+"""Intermediate results, kept in the shared folder so that they outlive any executor."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints.
+
+    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="marketloom-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path below the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, save them in the shared folder and continue from there."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a written table. This is the one to use in loops.
+
+    A checkpoint keeps the size estimate of the plan before it, which every further join would
+    multiply. A table has its real size.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
