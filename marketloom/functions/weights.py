@@ -110,10 +110,11 @@ class BudgetSearch(NamedTuple):
 
 def budget_holdings(returns: np.ndarray, shrinkage: np.ndarray, budgets: np.ndarray) -> np.ndarray:
     """Holdings whose risk shares equal the budgets of a whole window; NaN if there are none."""
-    if len(returns) < returns.shape[1]:
-        returns = np.linalg.qr(returns.T, mode="r").T
     block = BudgetBlock(returns, shrinkage, budgets)
-    origin = np.zeros(returns.shape[1])
+    if len(returns) < returns.shape[1]:
+        # A square factor of the same covariance makes for smaller systems to solve.
+        block.exposures = np.linalg.qr(block.exposures.T, mode="r").T
+    origin = np.zeros(block.exposures.shape[1])
     search = BudgetSearch(origin, origin)
     for _ in range(MAX_SEARCH_STEPS):
         search = search.advance(block.terms(search.point))

@@ -41,6 +41,19 @@ REJECTED = ("no_date_column", "no_symbol_column", "bad_date")
 # Large files are parsed by many tasks, in chunks of this many records.
 RECORDS_PER_CHUNK = 2_000
 
+_RECORD_COLUMNS = (
+    "path",
+    "modified_at",
+    "universe",
+    "date_column",
+    "symbol_column",
+    "has_columns",
+    "is_record",
+    "bad_date",
+    "date",
+    "symbol",
+)
+
 
 class RejectedFilesError(ValueError):
     """The drop holds faulty files and the job was told to be strict."""
@@ -113,20 +126,6 @@ def predicted_keys(records: DataFrame) -> DataFrame:
     return _accepted(records).select("date", "symbol", "universe").distinct()
 
 
-_RECORD_COLUMNS = (
-    "path",
-    "modified_at",
-    "universe",
-    "date_column",
-    "symbol_column",
-    "has_columns",
-    "is_record",
-    "bad_date",
-    "date",
-    "symbol",
-)
-
-
 def _accepted(records: DataFrame) -> DataFrame:
     misdated = records.where("bad_date").select("path").distinct()
     return records.where("has_columns AND is_record").join(misdated, "path", "left_anti")
@@ -164,6 +163,7 @@ def _chunks(files: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame
         f"{field}_position": F.array_position("header", F.col(f"{field}_column")).cast("int") - 1
         for field in headers
     }
+    required = [f"{field}_column" for field in ("date", "symbol", "value") if field in headers]
     starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(RECORDS_PER_CHUNK))
     chunks = F.transform(starts, lambda start: F.slice("lines", start, RECORDS_PER_CHUNK))
     return (
@@ -180,7 +180,7 @@ def _chunks(files: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame
             folder.otherwise(UNKNOWN_UNIVERSE).alias("universe"),
             *names,
             *positions,
-            F.concat(*names).isNotNull().alias("has_columns"),
+            F.concat(*required).isNotNull().alias("has_columns"),
             F.posexplode(chunks).alias("chunk", "records"),
         )
     )
