@@ -1,6 +1,6 @@
 """Gaps in a symbol's prices. A close counts as observed only if it is positive."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import log_return
@@ -32,28 +32,29 @@ def filled_series(
     """One row per symbol, with three arrays that have an element for each trading day.
 
     ``returns`` holds the log returns of the :func:`forward_fill` closes, ``closes`` the observed
-    closes alone, and ``ages`` the trading days since the latest one, negative before the first.
+    closes alone, and ``ages`` the trading days since the latest one, -1 before the first. Working
+    on arrays from the start avoids sorting and regrouping a row for every day.
     """
-    history = Window.partitionBy("symbol").orderBy("day")
-    bridged = F.col("day") - F.lag("day").over(history) <= max_fill + 1
-    observed = calendar.number(_observed(closes)).withColumn(
-        "prev_close", F.when(bridged, F.lag("close").over(history))
-    )
 
-    age = F.col("age")
-    log_ret = F.when(age == 0, log_return("close", "prev_close")).when(age.between(1, max_fill), 0)
-    close = F.when(age == 0, F.col("close"))
-    entry = F.struct("day", "age", log_ret.alias("log_ret"), close.alias("close"))
+    def until_next(entry: Column, number: Column) -> Column:
+        next_day = F.coalesce(F.get("observed", number + 1)["day"], F.lit(len(calendar)))
+        return F.array_repeat(entry, next_day - entry["day"])
+
+    def close_within(days: int) -> Column:
+        return F.transform("latest", lambda e, day: F.when(day - e["day"] <= days, e["close"]))
+
+    unlisted = F.array_repeat(F.lit(None), F.col("observed")[0]["day"])
+    returns = F.transform("filled", lambda close, day: log_return(close, F.get("filled", day - 1)))
+    ages = F.transform("latest", lambda entry, day: F.coalesce(day - entry["day"], F.lit(-1)))
+    arrays = F.struct(returns.alias("returns"), close_within(0).alias("closes"), ages.alias("ages"))
+    # The one-row generator stops later filters from sinking below it and rebuilding the arrays.
     return (
-        calendar.pad(observed)
+        calendar.number(_observed(closes))
         .groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(entry)).alias("days"))
-        .select(
-            "symbol",
-            F.col("days.log_ret").alias("returns"),
-            F.col("days.close").alias("closes"),
-            F.col("days.age").alias("ages"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("day", "close"))).alias("observed"))
+        .withColumn("latest", F.concat(unlisted, F.flatten(F.transform("observed", until_next))))
+        .withColumn("filled", close_within(max_fill))
+        .select("symbol", F.inline(F.array(arrays)))
     )
 
 

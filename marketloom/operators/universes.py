@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketloom.operators.pages import newest_page_symbols
 from marketloom.operators.partitioning import fan_out, spread
 from marketloom.operators.trading_days import TradingCalendar
+from marketloom.sources.scratch import checkpoint
 
 
 def listed_members(constituents: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def letters_only(members: DataFrame) -> DataFrame:
 
 def resolve_members(constituents: DataFrame, pages: DataFrame) -> DataFrame:
     """Each universe's symbols from its newest usable page or, without one, from its list."""
-    from_pages = newest_page_symbols(pages)
+    from_pages = checkpoint(newest_page_symbols(pages))
     from_lists = (
         listed_members(constituents)
         .where(F.col("symbol") != "")

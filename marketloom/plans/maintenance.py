@@ -61,6 +61,7 @@ def compact_truth(warehouse: Warehouse) -> DataFrame:
 
     Returns the new rows with the number of copies that each had, and whether those conflicted.
     """
-    truth = warehouse.table(TRUTH)
-    warehouse.table(TRUTH_SET_ASIDE).append(reconciliation.without_key(truth.read()))
+    truth, set_aside = map(warehouse.table, (TRUTH, TRUTH_SET_ASIDE))
+    # A run that was stopped may have set some of these aside already.
+    set_aside.append(reconciliation.without_key(truth.read()).exceptAll(set_aside.read()))
     return truth.replace(reconciliation.best_copies(truth.read()))

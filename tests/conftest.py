@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Far from UTC and off the full hour, so that any dependence on the session's zone shows.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }

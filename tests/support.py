@@ -1,12 +1,16 @@
 """Building input tables and comparing results."""
 
-from contextlib import contextmanager
+import io
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, time
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,8 +60,8 @@ def run_sql(data_dir, name):
 def rows_of(result, *columns):
     """The rows as tuples in a fixed order, with timestamps in UTC."""
     table = result.select(*columns or "*").toArrow()
-    table = table.sort_by([(name, "ascending") for name in table.column_names])
-    return [tuple(row.values()) for row in table.to_pylist()]
+    rows = (tuple(row.values()) for row in table.to_pylist())
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
 def assert_same_rows(result, expected, rtol=1e-9, atol=1e-13):
@@ -84,6 +88,31 @@ def assert_same_rows(result, expected, rtol=1e-9, atol=1e-13):
         np.testing.assert_allclose(actual[name], expected[name], rtol, atol, err_msg=name)
 
 
+def physical_plan(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands in for a lost cluster."""
+
+
+@contextmanager
+def stopping_at(owner, method, call=1, before=lambda *_: None):
+    """Expect a job to stop at the given call of a method, optionally after doing some damage."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupted(*arguments, **keywords):
+        if next(calls) == call:
+            before(*arguments)
+            raise Stopped("stopped on purpose")
+        return original(*arguments, **keywords)
+
+    with patch.object(owner, method, interrupted), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change settings of the session for a while."""
