@@ -17,6 +17,12 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def as_lists(values: pa.Array, count: int) -> pa.ListArray:
+    """The values, cut into ``count`` equally long lists."""
+    offsets = np.arange(count + 1, dtype=np.int32) * (len(values) // count)
+    return pa.ListArray.from_arrays(offsets, values)
+
+
 def centred(returns: np.ndarray) -> np.ndarray:
     """Each row less its mean, and 0 where it has no return."""
     known = ~np.isnan(returns)

@@ -10,8 +10,8 @@ from marketloom.functions.numbers import finite
 from marketloom.functions.weights import BudgetBlock, BudgetSearch
 from marketloom.operators import blocks, networks
 from marketloom.operators.blocks import Block, Columns
+from marketloom.operators.panel import WINDOW, ReturnPanel
 from marketloom.operators.risk import SHRINKAGE
-from marketloom.operators.windows import WINDOW, ReturnPanel
 from marketloom.settings import PORTFOLIO_SIZE, vectors_per_task
 from marketloom.sources.scratch import checkpoint, saved
 

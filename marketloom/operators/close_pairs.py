@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import matrices
 from marketloom.operators.blocks import in_tiles
-from marketloom.operators.partitioning import spread
+from marketloom.operators.partitioning import shuffled, spread
 from marketloom.settings import vectors_per_task
 from marketloom.sources.scratch import checkpoint
 
@@ -57,7 +57,7 @@ def correlated_pairs(
     )
     for side in "ab":
         own = vectors.toDF("window_end", f"symbol_{side}", f"returns_{side}")
-        candidates = candidates.join(own.hint("merge"), ["window_end", f"symbol_{side}"])
+        candidates = candidates.join(shuffled(own), ["window_end", f"symbol_{side}"])
 
     # Marked non-deterministic only to keep Spark from evaluating it again for the filter.
     correlation = F.arrow_udf(_correlation, "double").asNondeterministic()("returns_a", "returns_b")
@@ -71,7 +71,7 @@ def _signatures(vectors: DataFrame, bits: int, bands: int, seed: int) -> DataFra
     def codes(returns: np.ndarray, rng: np.random.Generator, count: int, width: int) -> pa.Array:
         sides = (returns @ rng.standard_normal((returns.shape[1], width)) > 0 for _ in range(count))
         packed = np.column_stack([side @ (1 << np.arange(width)) for side in sides])
-        return pa.FixedSizeListArray.from_arrays(packed.ravel(), count).cast(pa.list_(pa.int64()))
+        return matrices.as_lists(pa.array(packed.ravel()), len(returns))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +104,7 @@ def _candidates(signatures: DataFrame, max_mismatches: float) -> DataFrame:
     )
     return (
         tiles.alias("a")
-        .join(tiles.alias("b").hint("merge"), [*bucket, "tile"])
+        .join(shuffled(tiles).alias("b"), [*bucket, "tile"])
         .where(mismatches <= max_mismatches)
         .where("a.partner = b.block AND a.symbol < b.symbol")
         .select("window_end", "a.symbol", "b.symbol")

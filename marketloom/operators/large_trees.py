@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import trees
 from marketloom.operators.blocks import Columns, map_groups
-from marketloom.operators.windows import WINDOW
+from marketloom.operators.panel import WINDOW
 from marketloom.settings import tree_nodes_per_task
 from marketloom.sources.scratch import saved
 

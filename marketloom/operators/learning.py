@@ -4,10 +4,11 @@ from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.operators.blocks import Columns, map_groups
 from marketloom.operators.predictions import MODEL
 from marketloom.operators.skill import side_by_side
 from marketloom.operators.trading_days import TradingCalendar
@@ -80,30 +81,31 @@ def blend_weights(pairs: DataFrame, penalty: float = 0.001) -> DataFrame:
     Spark sums the normal equations, so a task sees one row for every two models and no prediction.
     """
 
-    def solve(sums: pd.DataFrame) -> pd.DataFrame:
-        a, b = (pd.MultiIndex.from_frame(sums[[f"model_{s}", f"version_{s}"]]) for s in "ab")
-        own = a == b
-        models = a[own]
-        rows, columns = models.get_indexer(a), models.get_indexer(b)
-        gram = np.zeros((len(models), len(models)))
+    def solve(sums: pa.Table) -> Columns:
+        a, b = (
+            zip(sums[f"model_{side}"].to_pylist(), sums[f"version_{side}"].to_pylist())
+            for side in "ab"
+        )
+        numbers: dict[tuple[str, str], int] = {}
+        rows, columns = (np.array([numbers.setdefault(m, len(numbers)) for m in s]) for s in (a, b))
+        gram, moments = np.zeros((len(numbers), len(numbers))), np.zeros(len(numbers))
+        own = rows == columns
         gram[rows, columns] = gram[columns, rows] = sums["products"]
-        weights = np.linalg.solve(gram + penalty * np.eye(len(models)), sums["with_outcome"][own])
-        named = sums[own].rename(columns={"model_a": "model_name", "version_a": "version"})
-        return named[["universe", *MODEL, "n_pairs"]].assign(weight=weights)
+        moments[rows[own]] = sums["with_outcome"].filter(own)
+        weights = np.linalg.solve(gram + penalty * np.eye(len(gram)), moments)
+        return [*sums.filter(own).select(["model_a", "version_a", "n_pairs"]), weights[rows[own]]]
 
-    return (
-        side_by_side(pairs, "pred_log_ret", "log_ret", with_itself=True)
+    equations = (
+        side_by_side(pairs, "pred_log_ret", with_itself=True)
         .groupBy("universe", "model_a", "version_a", "model_b", "version_b")
         .agg(
             F.count("*").alias("n_pairs"),
             F.sum(F.col("pred_log_ret_a") * F.col("pred_log_ret_b")).alias("products"),
-            F.sum(F.col("pred_log_ret_a") * F.col("log_ret_b")).alias("with_outcome"),
-        )
-        .groupBy("universe")
-        .applyInPandas(
-            solve, "universe string, model_name string, version string, n_pairs long, weight double"
+            F.sum(F.col("pred_log_ret_a") * F.col("log_ret")).alias("with_outcome"),
         )
     )
+    schema = "model_name string, version string, n_pairs bigint, weight double"
+    return map_groups(equations, ["universe"], solve, schema)
 
 
 def _line_rmse(intercept: Column, slope: Column, x: Column, y: Column) -> Column:

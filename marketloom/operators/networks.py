@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from marketloom.functions import matrices, trees
 from marketloom.operators import large_trees
 from marketloom.operators.blocks import Columns, Tile, map_groups, map_tiles
+from marketloom.operators.panel import WINDOW, ReturnPanel, WindowRows
 from marketloom.operators.risk import MARKET
-from marketloom.operators.windows import WINDOW, ReturnPanel, WindowRows, WindowSchedule
+from marketloom.operators.windows import WindowSchedule
 from marketloom.settings import tree_nodes_per_task, vectors_per_task
 from marketloom.sources.scratch import checkpoint
 

@@ -1,16 +1,25 @@
 """Helpers that keep tasks evenly sized when rows are few but costly, or keys are skewed."""
 
 import math
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A million symbols make a broadcast table of some tens of megabytes.
-MAX_BROADCAST_SYMBOLS = 1_000_000
+# This many short keys make a broadcast table of some tens of megabytes.
+MAX_BROADCAST_KEYS = 500_000
 
 # Splitting a symbol's partners into smaller shards than this costs more than it saves.
 MIN_SHARD_ROWS = 100
 
+# The least that Spark hands to one task of a file scan, by default.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
+
+SYMBOLS_PER_BATCH = 128
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage needs to use the whole cluster."""
@@ -26,16 +35,52 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def only_symbols(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows whose symbol occurs in ``members``.
+def spread_if_small(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Spread an input that has too few bytes for its scan to use all cores; leave others alone."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return spread(rows, *keys) if int(size) < cores * MIN_SPLIT_BYTES else rows
+
+
+def map_symbols(
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Run the kernel on batches that hold all daily rows of a few symbols.
+
+    This is a grouped map that does not pay a call to Python for every single symbol. Rows are
+    brought together by the symbol's hash, because Spark sorts integers much faster than text.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            pending = pa.concat_batches([*unfinished, batch])
+            starts = [0, *pc.run_end_encode(pending["group"]).run_ends.to_pylist()[:-1]]
+            for first, end in pairwise([*starts[:-1:SYMBOLS_PER_BATCH], starts[-1]]):
+                yield kernel(pending[first:end])
+            unfinished = [pending[starts[-1] :]]
+        yield from map(kernel, unfinished)
 
-    A list found to be short is broadcast, which lets the filter sink down to the scan. A longer
-    one is joined with a shuffle.
+    grouped = spread(rows, "symbol").withColumn("group", F.hash("symbol"))
+    return grouped.sortWithinPartitions("group").mapInArrow(run, schema)
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that it is never broadcast.
+
+    Spark judges by file size, and daily keys compress so well that millions of rows look small.
     """
-    symbols = members.select("symbol").distinct()
-    if symbols.count() <= MAX_BROADCAST_SYMBOLS:
-        symbols = F.broadcast(symbols)
-    return rows.join(symbols, "symbol", "left_semi")
+    return rows.hint("merge")
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a join side of short keys; broadcast it if they are few, and shuffle it otherwise."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else shuffled(keys)
+
+
+def only_symbols(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows whose symbol occurs in ``members``. A short list filters right at the scan."""
+    return rows.join(broadcast_if_few(members.select("symbol").distinct()), "symbol", "left_semi")
 
 
 def hot_symbols(members: DataFrame) -> dict[str, int]:
@@ -70,6 +115,6 @@ def fan_out(facts: DataFrame, members: DataFrame, hot: dict[str, int] | None = N
     shards = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[F.col("symbol")]
     copies = facts.where(is_hot).withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     salted = members.where(is_hot).withColumn("shard", F.pmod(F.hash("universe"), shards))
-    sharded = spread(copies, "symbol", "shard").join(salted.hint("merge"), ["symbol", "shard"])
+    sharded = spread(copies, "symbol", "shard").join(shuffled(salted), ["symbol", "shard"])
     plain = facts.where(~is_hot).join(members.where(~is_hot), "symbol")
     return plain.unionByName(sharded.drop("shard"))

@@ -16,9 +16,10 @@ from marketloom.functions import matrices
 from marketloom.functions.times import utc_date
 from marketloom.operators import blocks
 from marketloom.operators.blocks import Block, Columns
+from marketloom.operators.panel import WINDOW, ReturnPanel
+from marketloom.operators.partitioning import shuffled
 from marketloom.operators.predictions import MODEL, latest_runs
 from marketloom.operators.risk import SHRINKAGE
-from marketloom.operators.windows import WINDOW, ReturnPanel
 from marketloom.settings import TRADING_DAYS_PER_YEAR, vectors_per_task
 from marketloom.sources.scratch import checkpoint
 
@@ -145,7 +146,7 @@ def predicted_returns(holdings: DataFrame, latest: DataFrame, holding_days: Data
     mean = F.sum(F.col("weight") * F.col("pred_log_ret")) / F.sum("weight")
     return (
         latest.join(holding_days, "date")
-        .join(holdings, ["universe", "window_end", "symbol"])
+        .join(shuffled(holdings), ["universe", "window_end", "symbol"])
         .groupBy(*STRATEGY, "date", *MODEL)
         .agg(
             F.count("*").cast("int").alias("n_predicted"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import finite
-from marketloom.operators.partitioning import fan_out
+from marketloom.operators.partitioning import fan_out, shuffled, spread_if_small
 from marketloom.operators.returns import daily_returns
 from marketloom.operators.trading_days import TradingCalendar, date_range
 
@@ -27,7 +27,8 @@ def latest_runs(predictions: DataFrame) -> DataFrame:
     ranking = ["run_timestamp", "pred_log_ret"]
     carried = [name for name in predictions.columns if name not in (*PREDICTION_KEY, *ranking)]
     return (
-        predictions.dropna(subset=["date", "universe", "symbol"])
+        spread_if_small(predictions, "date", "symbol")
+        .dropna(subset=["date", "universe", "symbol"])
         .where(finite(F.col("pred_log_ret")).isNotNull())
         .groupBy(*PREDICTION_KEY)
         .agg(F.max(F.struct(*ranking, *carried)).alias("winner"))
@@ -46,7 +47,7 @@ def returns_for(
 
 def with_outcomes(predictions: DataFrame, returns: DataFrame) -> DataFrame:
     """The predictions that have a realised return, with that return and their ``error``."""
-    paired = predictions.join(returns, ["date", "symbol"])
+    paired = predictions.join(shuffled(returns), ["date", "symbol"])
     return paired.withColumn("error", F.col("pred_log_ret") - F.col("log_ret"))
 
 
@@ -63,7 +64,7 @@ def overlay(returns: DataFrame, members: DataFrame, latest: DataFrame) -> DataFr
     error = F.col("pred_log_ret") - F.col("log_ret")
     return (
         fan_out(returns, members)
-        .join(latest, key, "left")
+        .join(shuffled(latest), key, "left")
         .select(*key, "log_ret", *MODEL, "pred_log_ret", error.alias("error"))
     )
 
@@ -72,7 +73,7 @@ def coverage(latest: DataFrame, members: DataFrame, returns: DataFrame) -> DataF
     """Per model and day, how much of its universe it predicted and how much can be scored."""
     realised = returns.select("date", "symbol", F.lit(True).alias("is_realised"))
     counts = (
-        latest.join(realised, ["date", "symbol"], "left")
+        latest.join(shuffled(realised), ["date", "symbol"], "left")
         .join(members.withColumn("is_member", F.lit(True)), ["universe", "symbol"], "left")
         .groupBy("universe", *MODEL, "date")
         .agg(

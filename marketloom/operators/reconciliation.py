@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import finite
+from marketloom.operators.partitioning import shuffled
 
 KEY = ["date", "universe", "symbol"]
 VALUES = ("close", "arith_ret", "log_ret")
@@ -33,7 +34,7 @@ def audit_store(truth: DataFrame, membership: DataFrame) -> DataFrame:
 def missing_membership(truth: DataFrame, membership: DataFrame) -> DataFrame:
     """The complete truth keys that have no membership row."""
     keys, known = (rows.select(*KEY).dropna().distinct() for rows in (truth, membership))
-    return keys.join(known, KEY, "left_anti")
+    return keys.join(shuffled(known), KEY, "left_anti")
 
 
 def without_key(truth: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketloom.functions import matrices
 from marketloom.operators import blocks
 from marketloom.operators.blocks import Block, Columns, Tile, WindowFit
-from marketloom.operators.windows import WINDOW, ReturnPanel
+from marketloom.operators.panel import WINDOW, ReturnPanel
 from marketloom.settings import vectors_per_task
 
 SHRINKAGE = WindowFit(prepare=np.asarray, solve=matrices.ledoit_wolf)

@@ -96,10 +96,11 @@ def quintile_returns(pairs: DataFrame) -> DataFrame:
 def side_by_side(pairs: DataFrame, *values: str, with_itself: bool = False) -> DataFrame:
     """Two named models at a time, on each date and symbol of a universe that both predicted.
 
-    The models and their ``values`` get the suffixes ``_a`` and ``_b``, the smaller model first. A
-    join key holds one row per model, so a large universe or a busy symbol makes no key large.
+    The models and their ``values`` get the suffixes ``_a`` and ``_b``, the smaller model first, and
+    share the realised ``log_ret``. A join key holds one row per model, so neither a large universe
+    nor a busy symbol makes a key large.
     """
-    case = ["universe", "date", "symbol"]
+    case = ["symbol", "date", "universe", "log_ret"]
 
     def side(suffix: str) -> DataFrame:
         return pairs.dropna(subset=list(MODEL)).select(

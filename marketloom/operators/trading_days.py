@@ -42,6 +42,13 @@ class TradingCalendar:
         listed = ",".join(day.isoformat() for day in self.days)
         return (F.split(F.lit(listed), ",") if listed else F.array()).cast("array<date>")
 
+    def covers(self) -> Column:
+        """Whether the row's ``date`` is one of the days."""
+        if not self.days:
+            return F.lit(False)
+        in_range = F.col("date").between(self.days[0], self.days[-1])
+        return in_range & F.array_contains(self.as_array(), F.col("date"))
+
     def date_of(self, day: Column | str) -> Column:
         """The date at a position; null outside the calendar."""
         return F.get(self.as_array(), day)

@@ -1,23 +1,23 @@
-"""Rolling windows: which symbols take part in each, and the panel of their returns."""
+"""Rolling windows, and which symbols have enough clean prices to take part in each."""
 
-from __future__ import annotations
-
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.operators.gaps import filled_series
-from marketloom.operators.partitioning import fan_out, hot_symbols
+from marketloom.functions import series
+from marketloom.functions.matrices import as_lists
+from marketloom.operators.partitioning import map_symbols
 from marketloom.operators.trading_days import TradingCalendar
-from marketloom.operators.universes import span_covers
 from marketloom.settings import MIN_NETWORK_SYMBOLS, TRADING_DAYS_PER_YEAR, WindowRules
-from marketloom.sources.scratch import checkpoint
 
-# One universe in one window. Its number of eligible symbols travels with the key.
-WINDOW = ("universe", "window_end", "n_symbols")
+_HISTORY_SCHEMA = (
+    "symbol string, returns array<double>, windows array<struct<n_closes_so_far int,"
+    " n_observed int, long_gap boolean, flat boolean, n_returns int, variance double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -42,25 +42,30 @@ class WindowSchedule:
         """Only the last window."""
         return replace(self, first_days=self.first_days[-1:])
 
+    def ends(self) -> TradingCalendar:
+        """The last day of every window."""
+        last_days = (first + self.rules.lookback - 1 for first in self.first_days)
+        return TradingCalendar(tuple(self.calendar.days[day] for day in last_days))
+
     def each_window(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows for every ``window_end``."""
-        return rows.withColumn("window_end", F.explode(self._ends()))
+        return rows.withColumn("window_end", F.explode(self.ends().as_array()))
 
     def index(self) -> Column:
         """The number, from 0, of the window that the row's ``window_end`` names."""
-        return (F.array_position(self._ends(), F.col("window_end")) - 1).cast("int")
+        return (F.array_position(self.ends().as_array(), F.col("window_end")) - 1).cast("int")
 
     def first_day(self) -> Column:
         """The position in the calendar at which the row's window starts."""
         return self.first_days.start + self.index() * self.first_days.step
 
-    def inside(self, series: str) -> Column:
+    def inside(self, daily: str) -> Column:
         """The part of a daily array that lies in the row's window."""
-        return F.slice(series, self.first_day() + 1, self.rules.lookback)
+        return F.slice(daily, self.first_day() + 1, self.rules.lookback)
 
-    def after(self, series: str) -> Column:
+    def after(self, daily: str) -> Column:
         """The part of a daily array during which the weights of the row's window are held."""
-        return F.slice(series, self.first_day() + self.rules.lookback + 1, self.rules.step)
+        return F.slice(daily, self.first_day() + self.rules.lookback + 1, self.rules.step)
 
     def holding_days(self, spark: SparkSession, calendar: TradingCalendar) -> DataFrame:
         """Each ``date`` on which the weights of a ``window_end`` are held, and its ``prev_date``.
@@ -71,49 +76,66 @@ class WindowSchedule:
         days = self.each_window(calendar.table(spark)).where(since_end.between(1, self.rules.step))
         return days.drop("day")
 
-    def _ends(self) -> Column:
-        last_days = (first + self.rules.lookback - 1 for first in self.first_days)
-        return TradingCalendar(tuple(self.calendar.days[day] for day in last_days)).as_array()
 
+def symbol_histories(closes: DataFrame, schedule: WindowSchedule) -> DataFrame:
+    """One row per symbol: its log ``returns`` by trading day, and statistics of all ``windows``.
 
-def member_series(closes: DataFrame, members: DataFrame, schedule: WindowSchedule) -> DataFrame:
-    """The ``gaps.filled_series`` of the symbols that belong to any universe."""
-    wanted = closes.join(members.select("symbol"), "symbol", "left_semi")
-    return filled_series(wanted, schedule.calendar, schedule.rules.max_fill)
+    Returns are taken on the closes of ``gaps.forward_fill``. Windows overlap twelvefold by default,
+    so they are measured as NumPy views on a symbol's series instead of as copies of its rows.
+    """
+    calendar, rules = schedule.calendar, schedule.rules
+
+    def measure(rows: pa.RecordBatch) -> pa.RecordBatch:
+        symbols = rows["symbol"].dictionary_encode()
+        grid = np.full((len(symbols.dictionary), len(calendar)), np.nan)
+        grid[symbols.indices.to_numpy(), rows["day"].to_numpy()] = rows["close"].to_numpy()
+        returns, unfilled = series.filled_log_returns(grid, rules.max_fill)
+        found = series.window_statistics(
+            grid, returns, unfilled, schedule.first_days, rules.lookback
+        )
+        windows = pa.StructArray.from_arrays([part.ravel() for part in found.values()], list(found))
+        return pa.record_batch(
+            {
+                "symbol": symbols.dictionary,
+                "returns": as_lists(pa.array(returns.ravel(), from_pandas=True), len(grid)),
+                "windows": as_lists(windows, len(grid)),
+            }
+        )
 
+    observed = closes.where((F.col("close") > 0) & F.lit(len(schedule.first_days) > 0))
+    return map_symbols(calendar.number(observed).drop("date"), measure, _HISTORY_SCHEMA)
 
-def symbol_windows(series: DataFrame, schedule: WindowSchedule) -> DataFrame:
-    """Each symbol in each window: its ``returns`` there, and whether it is ``eligible``.
 
-    It is if it has enough observed closes, no gap too long to fill, and a price that moves.
-    """
-    rules = schedule.rules
+def member_histories(closes: DataFrame, members: DataFrame, schedule: WindowSchedule) -> DataFrame:
+    """The :func:`symbol_histories` of the symbols that belong to any universe."""
+    return symbol_histories(closes.join(members.select("symbol"), "symbol", "left_semi"), schedule)
 
-    def observed(ages: Column) -> Column:
-        return F.size(ages) - F.size(F.array_remove(ages, 0))
 
-    eligible = (F.col("n_observed") >= rules.min_observed) & ~F.col("long_gap") & ~F.col("flat")
-    if rules.min_history:
-        so_far = F.slice("ages", 1, schedule.first_day() + rules.lookback)
-        eligible &= observed(so_far) >= rules.min_history
+def symbol_windows(histories: DataFrame, schedule: WindowSchedule) -> DataFrame:
+    """Each symbol in each window: its statistics and ``returns`` there, and if it is ``eligible``.
 
-    ages, closes = schedule.inside("ages"), schedule.inside("closes")
-    checks = {
-        "n_observed": observed(ages),
-        "long_gap": F.array_max(ages) > rules.max_fill,
-        "flat": F.array_min(closes).eqNullSafe(F.array_max(closes)),
-    }
-    checked = schedule.each_window(series).withColumns(checks)
-    returns = schedule.inside("returns").alias("returns")
-    return checked.select("window_end", "symbol", *checks, eligible.alias("eligible"), returns)
+    It is if it has enough observed closes, no gap too long to fill, and a price that moves.
+    """
+    eligible = (
+        (F.col("n_observed") >= schedule.rules.min_observed)
+        & (F.col("n_closes_so_far") >= schedule.rules.min_history)
+        & ~F.col("long_gap")
+        & ~F.col("flat")
+    )
+    window_end = schedule.ends().date_of("index").alias("window_end")
+    return (
+        histories.select("symbol", "returns", F.posexplode("windows").alias("index", "statistics"))
+        .select(window_end, "symbol", "statistics.*", "returns")
+        .withColumns({"eligible": eligible, "returns": schedule.inside("returns")})
+    )
 
 
-def member_windows(series: DataFrame, members: DataFrame, schedule: WindowSchedule) -> DataFrame:
+def member_windows(histories: DataFrame, members: DataFrame, schedule: WindowSchedule) -> DataFrame:
     """The checks of :func:`symbol_windows` for every member, even one without any close."""
     unpriced = {"n_observed": 0, "long_gap": False, "flat": True, "eligible": False}
     return (
         schedule.each_window(members)
-        .join(symbol_windows(series, schedule), ["symbol", "window_end"], "left")
+        .join(symbol_windows(histories, schedule), ["symbol", "window_end"], "left")
         .select("universe", "window_end", "symbol", *unpriced)
         .fillna(unpriced)
     )
@@ -142,102 +164,11 @@ def admission(checked: DataFrame, schedule: WindowSchedule) -> DataFrame:
     )
 
 
-def volatility(series: DataFrame, schedule: WindowSchedule) -> DataFrame:
+def volatility(histories: DataFrame, schedule: WindowSchedule) -> DataFrame:
     """Daily variance and annualised volatility of each eligible symbol in each window.
 
     A day without a return counts as a day at the mean, as it does in the covariances.
     """
-    squares = F.zeroifnull(F.var_pop("log_ret") * F.count("log_ret"))
-    return (
-        symbol_windows(series, schedule)
-        .where("eligible")
-        .select("window_end", "symbol", F.explode_outer("returns").alias("log_ret"))
-        .groupBy("window_end", "symbol")
-        .agg(
-            F.count("log_ret").cast("int").alias("n_returns"),
-            (squares / schedule.rules.lookback).alias("variance"),
-        )
-        .withColumn("volatility", F.sqrt(TRADING_DAYS_PER_YEAR * F.col("variance")))
-    )
-
-
-@dataclass(frozen=True)
-class WindowRows:
-    """Rows keyed by ``WINDOW``, together with the range that their ``n_symbols`` lie in.
-
-    Knowing the range up front lets operators leave the steps for very wide windows out of the plan
-    when there are none.
-    """
-
-    rows: DataFrame
-    narrowest: int
-    widest: int
-
-    def by_size(
-        self, limit: int, whole: Callable[[Self], DataFrame], split: Callable[[Self], DataFrame]
-    ) -> DataFrame:
-        """Apply ``whole`` to the windows of up to ``limit`` symbols and ``split`` to the rest."""
-        if self.widest <= limit:
-            return whole(self)
-        if self.narrowest > limit:
-            return split(self)
-        fits = F.col("n_symbols") <= limit
-        narrow = replace(self, rows=self.rows.where(fits), widest=limit)
-        wide = replace(self, rows=self.rows.where(~fits), narrowest=limit + 1)
-        return whole(narrow).unionByName(split(wide))
-
-    def same_windows(self, other: DataFrame) -> DataFrame:
-        """Narrow other rows keyed by ``WINDOW`` in the way :meth:`by_size` narrowed these."""
-        return other.where(F.col("n_symbols").between(self.narrowest, self.widest))
-
-
-@dataclass(frozen=True)
-class ReturnPanel(WindowRows):
-    """The eligible symbols of every analysed window, which all risk and network operators read.
-
-    ``rows`` holds only ``WINDOW`` and ``symbol``. Returns are kept once per symbol in ``series``,
-    however many universes and overlapping windows use them, and are attached as late as possible.
-    """
-
-    series: DataFrame
-    schedule: WindowSchedule
-    hot: dict[str, int]
-
-    @classmethod
-    def build(cls, closes: DataFrame, members: DataFrame, schedule: WindowSchedule) -> Self:
-        """Compute and checkpoint the panel.
-
-        ``members`` are distinct pairs of ``universe`` and ``symbol``. If they are merged spans
-        instead, a window takes the symbols that were members on its last day.
-        """
-        series = checkpoint(member_series(closes, members, schedule))
-        hot = hot_symbols(members)
-        eligible = symbol_windows(series, schedule).where("eligible").select("symbol", "window_end")
-        seats = fan_out(eligible, members, hot)
-        if "valid_from" in members.columns:
-            seats = seats.where(span_covers("window_end"))
-        size = F.count("*").over(Window.partitionBy("universe", "window_end")).cast("int")
-        rows = checkpoint(
-            seats.withColumn("n_symbols", size)
-            .where(F.col("n_symbols") >= MIN_NETWORK_SYMBOLS)
-            .select(*WINDOW, "symbol")
-        )
-        widest = rows.agg(F.max("n_symbols")).first()[0] or MIN_NETWORK_SYMBOLS
-        returns = series.select("symbol", "returns")
-        return cls(rows, MIN_NETWORK_SYMBOLS, widest, returns, schedule, hot)
-
-    def vectors(self) -> DataFrame:
-        """The panel's own rows with their ``returns``."""
-        return self.with_returns(self.rows)
-
-    def with_returns(self, rows: DataFrame) -> DataFrame:
-        """Attach the array of the symbol's log ``returns`` inside the window."""
-        return self._with_series(rows).withColumn("returns", self.schedule.inside("returns"))
-
-    def with_later_returns(self, rows: DataFrame) -> DataFrame:
-        """Attach the array of the symbol's log ``returns`` while the window's weights are held."""
-        return self._with_series(rows).withColumn("returns", self.schedule.after("returns"))
-
-    def _with_series(self, rows: DataFrame) -> DataFrame:
-        # Spark underestimates long arrays, and without the hint might broadcast the series.
-        return fan_out(self.series.hint("merge"), rows, self.hot)
+    annualised = F.sqrt(TRADING_DAYS_PER_YEAR * F.col("variance")).alias("volatility")
+    eligible = symbol_windows(histories, schedule).where("eligible")
+    return eligible.select("window_end", "symbol", "n_returns", "variance", annualised)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.times import ONE_DAY
 from marketloom.operators import bars, metrics, prediction_files, predictions, returns
-from marketloom.operators.partitioning import only_symbols
+from marketloom.operators.partitioning import only_symbols, shuffled
 from marketloom.sources.csv_files import write_truth_snapshot
 from marketloom.sources.drop_folder import read_drop
 from marketloom.sources.scratch import checkpoint
@@ -122,7 +122,8 @@ def backfill_prediction_truth(
 
     closes = only_symbols(bars.current_closes(in_range), index.rows)
     realised = returns.strict_returns(closes, bars.trading_calendar(in_range))
-    truth = checkpoint(index.rows.join(realised, ["date", "symbol"]).select(*TRUTH.columns))
+    matched = index.rows.join(shuffled(realised), ["date", "symbol"])
+    truth = checkpoint(matched.select(*TRUTH.columns))
     if warehouse is not None:
         warehouse.table(TRUTH).append(truth)
     write_truth_snapshot(truth, snapshot_folder)

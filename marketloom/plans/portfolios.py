@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from marketloom.functions.times import ONE_DAY
 from marketloom.operators import allocation, bars, universes
+from marketloom.operators.panel import ReturnPanel
 from marketloom.operators.partitioning import only_symbols
-from marketloom.operators.windows import ReturnPanel, WindowSchedule
+from marketloom.operators.windows import WindowSchedule
 from marketloom.settings import (
     HISTORY_START,
     MAIN_UNIVERSE,

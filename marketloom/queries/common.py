@@ -4,8 +4,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloom.operators.panel import ReturnPanel
 from marketloom.operators.universes import listed_members
-from marketloom.operators.windows import ReturnPanel
 from marketloom.plans.maintenance import load_history
 from marketloom.plans.portfolios import rolling_panel
 from marketloom.sources.inputs import Inputs, read_input

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.operators import allocation, bars, portfolios, predictions
-from marketloom.operators.windows import ReturnPanel
+from marketloom.operators.panel import ReturnPanel
 from marketloom.plans import portfolios as jobs
 from marketloom.queries.common import RUN_DATE, fetches_in, new_warehouse, panel_in
 from marketloom.sources.inputs import Inputs, read_input

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.operators import bars, close_pairs, gaps, networks, risk, windows
-from marketloom.operators.windows import WindowRows, WindowSchedule
+from marketloom.operators import bars, close_pairs, networks, risk, windows
+from marketloom.operators.panel import WindowRows
+from marketloom.operators.windows import WindowSchedule
 from marketloom.queries.common import RUN_DATE, fetches_in, members_in, panel_in
 from marketloom.settings import WindowRules
 
@@ -22,7 +23,7 @@ def window_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance and annualised volatility of every eligible member in each window."""
     schedule = _schedule(spark, data_dir)
-    return windows.volatility(_member_series(spark, data_dir, schedule), schedule)
+    return windows.volatility(_member_histories(spark, data_dir, schedule), schedule)
 
 
 def window_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +59,9 @@ def top_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlated_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs in the whole market that move almost as one in the latest window."""
     schedule = _schedule(spark, data_dir).latest()
-    series = gaps.filled_series(bars.current_closes(fetches_in(spark, data_dir)), schedule.calendar)
-    return close_pairs.correlated_pairs(windows.symbol_windows(series, schedule).where("eligible"))
+    histories = windows.symbol_histories(bars.current_closes(fetches_in(spark, data_dir)), schedule)
+    eligible = windows.symbol_windows(histories, schedule).where("eligible")
+    return close_pairs.correlated_pairs(eligible)
 
 
 def network_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +102,14 @@ def _schedule(spark: SparkSession, data_dir: str) -> WindowSchedule:
     return WindowSchedule.rolling(calendar.before(RUN_DATE), WindowRules())
 
 
-def _member_series(spark: SparkSession, data_dir: str, schedule: WindowSchedule) -> DataFrame:
+def _member_histories(spark: SparkSession, data_dir: str, schedule: WindowSchedule) -> DataFrame:
     closes = bars.current_closes(fetches_in(spark, data_dir))
-    return windows.member_series(closes, members_in(spark, data_dir), schedule)
+    return windows.member_histories(closes, members_in(spark, data_dir), schedule)
 
 
 def _member_windows(spark: SparkSession, data_dir: str, schedule: WindowSchedule) -> DataFrame:
-    series = _member_series(spark, data_dir, schedule)
-    return windows.member_windows(series, members_in(spark, data_dir), schedule)
+    histories = _member_histories(spark, data_dir, schedule)
+    return windows.member_windows(histories, members_in(spark, data_dir), schedule)
 
 
 def _network(spark: SparkSession, data_dir: str) -> WindowRows:

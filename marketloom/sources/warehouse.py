@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
@@ -21,12 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.times import dated
+from marketloom.operators.partitioning import broadcast_if_few, shuffled, task_count
 from marketloom.sources.locations import Location, NewFolder
 from marketloom.sources.scratch import checkpoint
 from marketloom.sources.tables import MEMBERSHIP, TRUTH, TableSpec
 
 PERIODS = ("month", "day")
 
+# Enough hash buckets that two partitions seldom have to share a writer.
+_MIN_WRITE_BUCKETS = 128
+
 _READY = "_READY"
 _DONE = "_DONE"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -67,9 +70,9 @@ class Warehouse:
         self.spark.sql(
             f"""
             CREATE OR REPLACE VIEW {view} AS
-            SELECT {", ".join(TRUTH.columns)}
+            SELECT /*+ MERGE(members) */ {", ".join(TRUTH.columns)}
             FROM {self.table(TRUTH).name}
-            JOIN {self.table(MEMBERSHIP).name} USING ({", ".join(MEMBERSHIP.key)})
+            JOIN {self.table(MEMBERSHIP).name} members USING ({", ".join(MEMBERSHIP.key)})
             WHERE universe = {_quoted(universe)}
             """
         )
@@ -113,11 +116,10 @@ class Table:
         """Add the rows, whether or not their keys are stored already."""
         self._arranged(self._conformed(rows)).write.insertInto(self.name)
 
-    def append_missing(
-        self, rows: DataFrame, first: date | None = None, last: date | None = None
-    ) -> None:
-        """Add the rows whose key is not stored. Give their date range to narrow the lookup."""
-        self.append(rows.join(self.read(first, last), list(self.spec.key), "left_anti"))
+    def append_missing(self, rows: DataFrame, among: DataFrame | None = None) -> None:
+        """Add the rows whose key is not stored. ``among`` narrows the stored rows to look at."""
+        stored = (self.read() if among is None else among).select(*self.spec.key)
+        self.append(rows.join(broadcast_if_few(stored), stored.columns, "left_anti"))
 
     def append_once(self, rows: DataFrame, batch: str) -> None:
         """Add the rows exactly once, however often the call is repeated for the same ``batch``.
@@ -157,7 +159,7 @@ class Table:
         stored_keys = checkpoint(self._stored().where(touched).select(*self.spec.key).distinct())
         self._commit(entry)
 
-        replaced = stored_keys.withColumn("outcome", F.lit("replaced"))
+        replaced = broadcast_if_few(stored_keys).withColumn("outcome", F.lit("replaced"))
         merged = self._join_on_key(incoming, replaced, "left").select(
             "left.*", F.coalesce("outcome", F.lit("inserted")).alias("outcome")
         )
@@ -215,7 +217,7 @@ class Table:
         """Group rows into files. Rebalancing splits a large partition over many writers."""
         return (
             rows.withColumn(self._period, self.period_of(F.col(self.spec.dated_by)))
-            .hint("rebalance", self._period)
+            .hint("rebalance", max(task_count(self._spark), _MIN_WRITE_BUCKETS), self._period)
             .sortWithinPartitions(self._period, *self.spec.key)
         )
 
@@ -230,8 +232,9 @@ class Table:
         periods = set(_periods_in(entry / "incoming"))
         touched = self._in_periods(periods)
         kept = incoming.limit(0)
-        if periods.intersection(self.periods()):
-            unmatched = self._join_on_key(self._stored().where(touched), incoming, "left_anti")
+        if occupied := periods.intersection(self.periods()):
+            rivals = shuffled(incoming.where(self._in_periods(occupied)))
+            unmatched = self._join_on_key(self._stored().where(touched), rivals, "left_anti")
             kept = self._stage(unmatched, entry / "kept")
         return incoming, kept, touched
 
@@ -253,7 +256,7 @@ class Table:
         self._spark.sql(f"INSERT OVERWRITE {partition} SELECT {nulls} WHERE false")
         self._spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
 
-    def _in_periods(self, periods: Iterable[date | None]) -> Column:
+    def _in_periods(self, periods: set[date | None]) -> Column:
         known = F.col(self._period).isin([period for period in periods if period is not None])
         return F.when(F.col(self._period).isNull(), None in periods).otherwise(known)
 

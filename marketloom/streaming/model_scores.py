@@ -45,7 +45,7 @@ def score_predictions(arriving: DataFrame, fetches: DataFrame, warehouse: Wareho
         first, last = touched.days[0], touched.days[-1]
         realised = returns.daily_returns(fetches, first, last, calendar)
         runs.append(predictions.with_outcomes(predictions.latest_runs(batch), realised))
-        known = touched.number(runs.read(first, last)).drop("day")
+        known = runs.read(first, last).where(touched.covers())
         scores.merge(skill.daily_skill(predictions.latest_runs(known)))
 
     process_available(arriving, warehouse, "model_scores", handle)

@@ -24,6 +24,20 @@ SESSION_SETTINGS = {
 }
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--data-sets",
+        default="awkward,sf0.01",
+        help="what to check the queries on: folders in TEST_DATA_DIR, or the hand-built 'awkward'",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "data_dir" in metafunc.fixturenames:
+        names = metafunc.config.getoption("--data-sets").split(",")
+        metafunc.parametrize("data_dir", names, indirect=True, scope="session")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = SparkSession.builder.config(conf=SparkConf().setAll(SESSION_SETTINGS.items()))
@@ -42,7 +56,7 @@ def awkward_dir(spark, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_market.tables())
 
 
-@pytest.fixture(scope="session", params=["awkward", "sf0.01"])
+@pytest.fixture(scope="session")
 def data_dir(request, data_root, awkward_dir):
     return awkward_dir if request.param == "awkward" else str(data_root / request.param)
 

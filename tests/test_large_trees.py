@@ -5,7 +5,7 @@ import random
 import pytest
 
 from marketloom.operators import large_trees, networks
-from marketloom.operators.windows import WindowRows
+from marketloom.operators.panel import WindowRows
 from marketloom.settings import TREE_NODES_PER_TASK
 from tests.support import assert_same_rows, day, frame, rows_of, session_settings
 

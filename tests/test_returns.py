@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from marketloom.operators import bars, downloads, gaps, returns
 from marketloom.operators.trading_days import TradingCalendar
+from marketloom.operators.windows import WindowSchedule, symbol_histories
+from marketloom.settings import WindowRules
 from marketloom.sources.inputs import SCHEMAS, read_input
 from tests.support import assert_same_rows, bar, day, frame, rows_of, utc
 
@@ -76,8 +78,10 @@ def test_filling_stops_after_the_limit(spark):
     closes = closes_of(spark, [None, 4.0, 0.0, None, 8.0])
     filled = gaps.forward_fill(closes, CALENDAR, max_fill=1)
     assert [row[2:] for row in rows_of(filled)] == [(4.0, 0), (4.0, 1), (None, 2), (8.0, 0)]
-    assert rows_of(gaps.filled_series(closes, CALENDAR, max_fill=1)) == [
-        ("AAA", [None, None, 0.0, None, None], [None, 4.0, None, None, 8.0], [-1, 0, 1, 2, 0])
+    schedule = WindowSchedule.rolling(CALENDAR, WindowRules(lookback=2, step=1, max_fill=1))
+    histories = symbol_histories(closes, schedule)
+    assert rows_of(histories, "returns", "windows.long_gap") == [
+        ([None, None, 0.0, None, None], [False, True, True])
     ]
 
 
