@@ -151,6 +151,13 @@ def repair_membership(run: Run) -> None:
     print("Rows appended:", maintenance.repair_membership(run.store).count())
 
 
+@_command("--drop")
+def audit_drop(run: Run) -> None:
+    """Check which files of the drop can be loaded, without loading them."""
+    files = drop.audit_drop(run.spark, run.drop, run.run_time)
+    run.report("Files", files.orderBy("status", "path"))
+
+
 @_command("--drop", "--warehouse", "--strict")
 def load_predictions(run: Run) -> None:
     """Append the drop to the predictions table."""
@@ -231,6 +238,15 @@ def allocate(run: Run) -> None:
     portfolios.allocate(run.tables, run.store, run.run_time.date(), config)
 
 
+@_command("--inputs", "--output", "--lookback", "--step", "--coverage")
+def meet_risk_budgets(run: Run) -> None:
+    """Write risk-budgeted weights of every rolling window as Parquet."""
+    rules = WindowRules(run.lookback, run.step, run.coverage)
+    result = portfolios.meet_risk_budgets(run.tables, run.run_time.date(), rules)
+    result.weights.write.parquet(run.output)
+    run.report("Windows without a solution", result.unsolved)
+
+
 @_command("--inputs", "--landing", "--warehouse", "--files-per-batch")
 def refresh_truth(run: Run) -> None:
     """Bring truth and membership up to date from newly landed bars."""

@@ -72,11 +72,22 @@ def shrunk_factors(returns: np.ndarray, shrinkage: np.ndarray) -> tuple[np.ndarr
     return returns * np.sqrt((1 - intensity) / returns.shape[1]), intensity * mean_variance
 
 
-def market_factor(unit_rows: np.ndarray) -> np.ndarray:
-    """The daily series of the first principal component; its squares sum to the eigenvalue."""
-    if len(unit_rows) < unit_rows.shape[1]:
-        return np.linalg.eigh(unit_rows @ unit_rows.T)[1][:, -1] @ unit_rows
-    return gram_root(unit_rows.T @ unit_rows)[-1]
+def market_rows(returns: np.ndarray) -> np.ndarray:
+    """The rows' directions and a column of ones, through which their Gram matrix has their sum."""
+    return np.column_stack([directions(returns), np.ones(len(returns))])
+
+
+def market_factor(rows: np.ndarray) -> np.ndarray:
+    """From :func:`market_rows`, the daily series of the first principal component.
+
+    Its squares sum to the eigenvalue, and its sign gives the loadings a positive sum.
+    """
+    unit, ones = rows[:, :-1], rows[:, -1]
+    if len(unit) < unit.shape[1]:
+        factor = np.linalg.eigh(unit @ unit.T)[1][:, -1] @ unit
+    else:
+        factor = gram_root(unit.T @ unit)[-1]
+    return -factor if ones @ unit @ factor < 0 else factor
 
 
 def loadings(unit_rows: np.ndarray, factor: np.ndarray) -> np.ndarray:

@@ -22,11 +22,16 @@ def utc_hour(instant: Column | str) -> Column:
     return F.timestamp_seconds(hours * _SECONDS_PER_HOUR)
 
 
+def date_constant(day: date) -> Column:
+    """A date as a column. Unlike ``lit``, it takes the placeholder years below 1000 as well."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def dated(first: date | None, last: date | None, column: str = "date") -> Column:
     """Whether the column lies from ``first`` through ``last``; a missing bound is open."""
     condition = F.lit(True)
     if first is not None:
-        condition &= F.col(column) >= first
+        condition &= F.col(column) >= date_constant(first)
     if last is not None:
-        condition &= F.col(column) <= last
+        condition &= F.col(column) <= date_constant(last)
     return condition

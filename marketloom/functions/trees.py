@@ -1,4 +1,4 @@
-"""Trees small enough for one task. Nodes are numbered from 0; edge i joins ``a[i]`` and ``b[i]``."""
+"""Trees small enough for one task. Nodes count from 0, and edge i joins ``a[i]`` and ``b[i]``."""
 
 from collections.abc import Iterator
 

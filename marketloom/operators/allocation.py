@@ -32,22 +32,26 @@ def network_portfolios(panel: ReturnPanel, size: int = PORTFOLIO_SIZE) -> DataFr
     Each takes ``size`` symbols, or half of a smaller window. ``meets_floor`` marks the windows that
     have the minimum number of symbols in the schedule's rules.
     """
-    n, position = F.col("n_symbols"), F.col("position")
+    n, rank, is_central = F.col("n_symbols"), F.col("rank"), F.col("portfolio") == "central"
     held = F.least(F.lit(size), F.floor(n / 2))
-    portfolio = F.when(position <= held, "central").when(position > n - held, "peripheral")
-    ranking = Window.partitionBy(*WINDOW).orderBy(F.desc("closeness"), F.desc("degree"), "symbol")
+    order = [-F.col("closeness"), -F.col("degree"), F.col("symbol")]
+    from_own_end = Window.partitionBy(*WINDOW, "portfolio").orderBy(
+        *(F.when(is_central, key) for key in order), *(key.desc() for key in order)
+    )
+    # With a constant limit on the rank, each task passes on only its own best for either end.
     return (
         networks.centrality(networks.spanning_trees(panel))
-        .withColumn("position", F.row_number().over(ranking))
+        .withColumn("portfolio", F.explode(F.lit(["central", "peripheral"])))
+        .withColumn("rank", F.row_number().over(from_own_end))
+        .where((rank <= size) & (rank <= held))
         .select(
             *WINDOW,
             "symbol",
-            portfolio.alias("portfolio"),
-            "position",
+            "portfolio",
+            F.when(is_central, rank).otherwise(n + 1 - rank).alias("position"),
             (1 / held).alias("weight"),
             (n >= panel.schedule.rules.min_symbols).alias("meets_floor"),
         )
-        .dropna(subset="portfolio")
     )
 
 
@@ -145,22 +149,27 @@ def cap_weights(
     )
 
 
-def tilt_weights(
-    holdings: DataFrame, signals: DataFrame, strength: float = 0.25, max_score: float = 3.0
-) -> DataFrame:
-    """Tilt the weights towards symbols with a higher ``pred_log_ret`` signal, and cap them.
+def signal_scores(panel: ReturnPanel, signals: DataFrame, max_score: float = 3.0) -> DataFrame:
+    """Each symbol's ``pred_log_ret`` signal as a ``score``, which is 0 without a signal.
 
-    A ``score`` is the signal in standard deviations from its window's mean, and 0 without one. Each
-    unit of it multiplies the ``base_weight`` by ``exp(strength)``, so weights stay positive.
+    A score counts standard deviations from the mean of the window, up to ``max_score``.
     """
-    peers = Window.partitionBy(*WINDOW)
     signal = F.col("pred_log_ret")
-    deviations = F.try_divide(signal - F.avg(signal).over(peers), F.stddev_pop(signal).over(peers))
-    score = F.greatest(F.lit(-max_score), F.least(F.lit(max_score), F.zeroifnull(deviations)))
+    known = checkpoint(panel.rows.join(signals, ["universe", "window_end", "symbol"], "left"))
+    deviations = F.zeroifnull(F.try_divide(signal - F.col("mean"), "deviation"))
+    score = F.greatest(F.lit(-max_score), F.least(F.lit(max_score), deviations)).alias("score")
+    compared = _with_totals(known, mean=F.avg(signal), deviation=F.stddev_pop(signal))
+    return compared.select(*WINDOW, "symbol", signal, score)
+
+
+def tilt_weights(holdings: DataFrame, scores: DataFrame, strength: float = 0.25) -> DataFrame:
+    """Tilt the weights towards the higher :func:`signal_scores`, and cap them.
+
+    Each unit of score multiplies the ``base_weight`` by ``exp(strength)``, so none turns negative.
+    """
     tilted = (
         holdings.withColumnRenamed("weight", "base_weight")
-        .join(signals, ["universe", "window_end", "symbol"], "left")
-        .withColumn("score", score)
+        .join(scores, [*WINDOW, "symbol"])
         .withColumn("weight", F.col("base_weight") * F.exp(strength * F.col("score")))
     )
     return cap_weights(tilted).drop("uncapped")
@@ -232,7 +241,7 @@ def _budgets_by_blocks(panel: ReturnPanel, budgeted: DataFrame) -> DataFrame:
         held = problem(block, window).holdings(search.point) * (1 if search.solved else np.nan)
         return block.symbols, block["budget"], held
 
-    vectors = checkpoint(panel.with_returns(budgeted.withColumn("budget", _share_of("budget"))))
+    vectors = checkpoint(panel.with_returns(_as_shares(budgeted, "budget")))
     origin = F.array_repeat(F.lit(0.0), panel.schedule.rules.lookback)
     start = {name: F.lit(value) for name, value in BudgetSearch(origin, origin)._asdict().items()}
     state = saved(SHRINKAGE.of_panel(panel).withColumns(start))
@@ -241,9 +250,15 @@ def _budgets_by_blocks(panel: ReturnPanel, budgeted: DataFrame) -> DataFrame:
         state = saved(blocks.map_groups(evaluated, WINDOW, advance, _SEARCH_SCHEMA))
         if state.where("NOT done").isEmpty():
             break
-    held = blocks.map_blocks(vectors, result, _BUDGET_SCHEMA, state)
-    return held.withColumn("weight", _share_of("weight"))
+    return _as_shares(blocks.map_blocks(vectors, result, _BUDGET_SCHEMA, state), "weight")
+
+
+def _as_shares(rows: DataFrame, column: str) -> DataFrame:
+    summed = _with_totals(rows, total=F.sum(column))
+    return summed.withColumn(column, F.col(column) / F.col("total")).drop("total")
 
 
-def _share_of(column: str) -> Column:
-    return F.col(column) / F.sum(column).over(Window.partitionBy(*WINDOW))
+def _with_totals(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's window, without bringing the window together in one task."""
+    totals = rows.groupBy(*WINDOW).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return rows.join(totals, list(WINDOW))

@@ -61,8 +61,11 @@ def correlated_pairs(
 
     # Marked non-deterministic only to keep Spark from evaluating it again for the filter.
     correlation = F.arrow_udf(_correlation, "double").asNondeterministic()("returns_a", "returns_b")
-    exact = candidates.select("window_end", "symbol_a", "symbol_b", correlation.alias("correlation"))
-    return exact.where(F.col("correlation") >= threshold)
+    return (
+        candidates.withColumn("correlation", correlation)
+        .where(F.col("correlation") >= threshold)
+        .select("window_end", "symbol_a", "symbol_b", "correlation")
+    )
 
 
 def _signatures(vectors: DataFrame, bits: int, bands: int, seed: int) -> DataFrame:

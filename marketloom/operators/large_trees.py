@@ -110,10 +110,11 @@ def leaf_positions(edges: DataFrame) -> DataFrame:
     lists = _pieces(nodes.withColumn("batch", batches), earlier, per_batch)
     links = nodes.dropna(subset="target").withColumnRenamed("own_batch", "batch")
     for end in ("node", "target"):
-        links = links.join(lists.toDF(*per_batch, end, f"{end}_head", f"{end}_size"), [*per_batch, end])
+        at_end = lists.toDF(*per_batch, end, f"{end}_head", f"{end}_size")
+        links = links.join(at_end, [*per_batch, end])
     links = links.withColumns({"a": F.least("node", "target"), "b": F.greatest("node", "target")})
 
-    appended = map_groups(links, per_batch, _append_lists, "node string, target string, offset long")
+    appended = map_groups(links, per_batch, _append_lists, "node string, target string, offset int")
     first = nodes.where(F.col("target").isNull()).select(*WINDOW, "node")
     placed = _follow(appended.unionByName(first, allowMissingColumns=True), F.col("offset"))
     position = (F.col("length") + 1).cast("int").alias("position")

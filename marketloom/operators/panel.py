@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.partitioning import fan_out, hot_symbols, shuffled
@@ -72,12 +72,12 @@ class ReturnPanel(WindowRows):
         seats = fan_out(eligible.select("symbol", "window_end"), members, hot)
         if "valid_from" in members.columns:
             seats = seats.where(span_covers("window_end"))
-        size = F.count("*").over(Window.partitionBy("universe", "window_end")).cast("int")
-        rows = checkpoint(
-            seats.withColumn("n_symbols", size)
+        sizes = (
+            seats.groupBy("universe", "window_end")
+            .agg(F.count("*").cast("int").alias("n_symbols"))
             .where(F.col("n_symbols") >= MIN_NETWORK_SYMBOLS)
-            .select(*WINDOW, "symbol")
         )
+        rows = checkpoint(seats.join(sizes, ["universe", "window_end"]).select(*WINDOW, "symbol"))
         widest = rows.agg(F.max("n_symbols")).first()[0] or MIN_NETWORK_SYMBOLS
         series = histories.select("symbol", "returns")
         return cls(rows, MIN_NETWORK_SYMBOLS, widest, series, schedule, hot)

@@ -25,6 +25,8 @@ from marketloom.sources.scratch import checkpoint
 
 STRATEGY = ("universe", "portfolio")
 
+_PART_SCHEMA = "symbol string, weight double, part double, variance double"
+
 
 def as_holdings(*portfolios: DataFrame, **named: DataFrame) -> DataFrame:
     """Stack frames that have a ``portfolio`` column, and weights named by their keyword."""
@@ -35,7 +37,7 @@ def as_holdings(*portfolios: DataFrame, **named: DataFrame) -> DataFrame:
 
 
 def variance_parts(panel: ReturnPanel, holdings: DataFrame) -> DataFrame:
-    """Add each holding's ``part`` of its portfolio's daily variance, under shrunk covariances.
+    """Add the portfolio's daily ``variance`` under shrunk covariances, and each holding's ``part``.
 
     The part is the holding's covariance with the portfolio's own daily series, so the work grows
     with the number of holdings and not with its square.
@@ -52,19 +54,18 @@ def variance_parts(panel: ReturnPanel, holdings: DataFrame) -> DataFrame:
 
 def risk_contributions(panel: ReturnPanel, holdings: DataFrame) -> DataFrame:
     """Each holding's share of the risk, and its contribution to the annualised volatility."""
-    variance = F.sum("part").over(Window.partitionBy(*WINDOW, "portfolio"))
-    share = F.try_divide("part", variance)
-    contribution = share * F.sqrt(TRADING_DAYS_PER_YEAR * F.abs(variance))
+    share = F.try_divide("part", "variance")
+    contribution = share * F.sqrt(TRADING_DAYS_PER_YEAR * F.col("variance"))
     return (
         variance_parts(panel, holdings)
         .withColumns({"risk_share": share, "volatility_contribution": contribution})
-        .drop("part")
+        .drop("part", "variance")
     )
 
 
 def diagnostics(panel: ReturnPanel, holdings: DataFrame) -> DataFrame:
     """Expected annualised volatility and concentration of every portfolio in every window."""
-    variance = F.greatest(F.sum("part"), F.lit(0.0))
+    variance = F.max("variance")
     return (
         variance_parts(panel, holdings)
         .groupBy(*WINDOW, "portfolio")
@@ -170,23 +171,22 @@ def rebalance_signals(predictions: DataFrame, holding_days: DataFrame) -> DataFr
     )
 
 
-def _parts(exposures: np.ndarray, ridge: float, weight: np.ndarray, series: np.ndarray) -> np.ndarray:
-    return weight * (exposures @ series + ridge * weight)
-
-
 def _parts_by_window(panel: ReturnPanel, holdings: DataFrame) -> DataFrame:
     def kernel(rows: pa.Table, held: pa.Table) -> Columns:
         block = Block(rows)
         exposures, ridge = matrices.shrunk_factors(block.returns, SHRINKAGE.of_block(block))
-        exposures = exposures[pc.index_in(held["symbol"], block.symbols).to_numpy()]
-        portfolio, weight = held["portfolio"].to_numpy(), held["weight"].to_numpy()
-        part = np.empty(len(held))
-        for name in set(portfolio):
-            own = portfolio == name
-            part[own] = _parts(exposures[own], ridge, weight[own], weight[own] @ exposures[own])
-        return held["portfolio"], held["symbol"], weight, part
-
-    schema = "portfolio string, symbol string, weight double, part double"
+        names = held["portfolio"].unique()
+        portfolio = pc.index_in(held["portfolio"], names).to_numpy()
+        symbol = pc.index_in(held["symbol"], block.symbols).to_numpy()
+        weights = np.zeros((len(names), len(exposures)))
+        weights[portfolio, symbol] = held["weight"]
+        series = weights @ exposures
+        parts = weights * (series @ exposures.T + ridge * weights)
+        variance = matrices.squared_norms(series) + ridge * matrices.squared_norms(weights)
+        given = held.select(["portfolio", "symbol", "weight"])
+        return [*given, parts[portfolio, symbol], variance[portfolio]]
+
+    schema = f"portfolio string, {_PART_SCHEMA}"
     return blocks.map_groups(panel.vectors(), WINDOW, kernel, schema, holdings)
 
 
@@ -194,12 +194,18 @@ def _parts_by_blocks(panel: ReturnPanel, holdings: DataFrame) -> DataFrame:
     def factors(block: Block) -> tuple[np.ndarray, float]:
         return matrices.shrunk_factors(block.returns, blocks.array_in(block.rows, "fit"))
 
+    def summand(block: Block) -> np.ndarray:
+        (exposures, ridge), weights = factors(block), block["weight"]
+        return np.append(weights @ exposures, ridge * weights @ weights)
+
     def kernel(block: Block, portfolio: pa.Table) -> Columns:
-        part = _parts(*factors(block), block["weight"], blocks.array_in(portfolio, "totals"))
-        return block.symbols, block["weight"], part
+        (exposures, ridge), weights = factors(block), block["weight"]
+        totals = blocks.array_in(portfolio, "totals")
+        series, ridge_variance = totals[:-1], totals[-1]
+        variance = np.full(len(weights), series @ series + ridge_variance)
+        return block.symbols, weights, weights * (exposures @ series + ridge * weights), variance
 
     keys = [*WINDOW, "portfolio"]
     vectors = panel.with_returns(holdings.join(SHRINKAGE.of_panel(panel), list(WINDOW)))
-    series = blocks.sum_blocks(vectors, lambda b: b["weight"] @ factors(b)[0], keys=keys)
-    schema = "symbol string, weight double, part double"
-    return blocks.map_blocks(vectors, kernel, schema, series, keys)
+    totals = blocks.sum_blocks(vectors, summand, keys=keys)
+    return blocks.map_blocks(vectors, kernel, _PART_SCHEMA, totals, keys)

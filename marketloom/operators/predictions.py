@@ -1,9 +1,12 @@
 """Stored predictions: the latest run of each, and how they line up with realised returns."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import finite
+from marketloom.functions.times import date_constant
 from marketloom.operators.partitioning import fan_out, shuffled, spread_if_small
 from marketloom.operators.returns import daily_returns
 from marketloom.operators.trading_days import TradingCalendar, date_range
@@ -125,7 +128,10 @@ def price_range(keys: DataFrame, *by: str, lookback_days: int = PRICE_LOOKBACK_D
 
     ``fetch_from`` is inclusive and ``fetch_until`` exclusive, as price feeds expect.
     """
+    start, end = F.date_sub(F.min("date"), lookback_days), F.date_add(F.max("date"), 1)
+    # Placeholders such as 9999-12-31 must not push the range beyond the dates that Python has.
+    earliest, latest = date_constant(date.min), date_constant(date.max)
     return keys.groupBy(*by).agg(
-        F.date_sub(F.min("date"), lookback_days).alias("fetch_from"),
-        F.date_add(F.max("date"), 1).alias("fetch_until"),
+        F.when(start < earliest, earliest).otherwise(start).alias("fetch_from"),
+        F.when(end > latest, latest).otherwise(end).alias("fetch_until"),
     )

@@ -18,7 +18,7 @@ from marketloom.operators.panel import WINDOW, ReturnPanel
 from marketloom.settings import vectors_per_task
 
 SHRINKAGE = WindowFit(prepare=np.asarray, solve=matrices.ledoit_wolf)
-MARKET = WindowFit(prepare=matrices.directions, solve=lambda rows, _: matrices.market_factor(rows))
+MARKET = WindowFit(prepare=matrices.market_rows, solve=lambda rows, _: matrices.market_factor(rows))
 
 
 def covariances(panel: ReturnPanel) -> DataFrame:
@@ -67,18 +67,12 @@ def market_mode(panel: ReturnPanel) -> DataFrame:
     def part(block: Block, window: pa.Table) -> Columns:
         return kernel(block, blocks.array_in(window, "fit"))
 
-    unsigned = panel.by_size(
+    loaded = panel.by_size(
         vectors_per_task(panel.rows.sparkSession),
         lambda narrow: blocks.map_windows(narrow, whole, schema),
         lambda wide: blocks.map_blocks(wide.vectors(), part, schema, MARKET.of_panel(wide)),
     )
-    sign = F.when(F.sum("loading").over(Window.partitionBy(*WINDOW)) < 0, -1).otherwise(1)
-    return unsigned.withColumns(
-        {
-            "loading": sign * F.col("loading"),
-            "explained_share": F.col("eigenvalue") / F.col("n_symbols"),
-        }
-    )
+    return loaded.withColumn("explained_share", F.col("eigenvalue") / F.col("n_symbols"))
 
 
 def detoned_correlations(panel: ReturnPanel) -> DataFrame:

@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketloom.functions.times import dated
+
 
 @dataclass(frozen=True)
 class TradingCalendar:
@@ -46,8 +48,7 @@ class TradingCalendar:
         """Whether the row's ``date`` is one of the days."""
         if not self.days:
             return F.lit(False)
-        in_range = F.col("date").between(self.days[0], self.days[-1])
-        return in_range & F.array_contains(self.as_array(), F.col("date"))
+        return dated(self.days[0], self.days[-1]) & F.array_contains(self.as_array(), F.col("date"))
 
     def date_of(self, day: Column | str) -> Column:
         """The date at a position; null outside the calendar."""

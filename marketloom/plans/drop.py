@@ -42,6 +42,12 @@ class IndexResult(DropResult):
     fetch_until: date | None
 
 
+def audit_drop(spark: SparkSession, drop: DataFrame | str, run_time: datetime) -> DataFrame:
+    """For every CSV file, the header names that were chosen and whether it can be loaded."""
+    records = prediction_files.prediction_records(read_drop(spark, drop), run_time)
+    return prediction_files.audit(records)
+
+
 def read_predictions(
     spark: SparkSession, drop: DataFrame | str, run_time: datetime, strict: bool = False
 ) -> DropResult:

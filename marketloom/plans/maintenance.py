@@ -64,4 +64,6 @@ def compact_truth(warehouse: Warehouse) -> DataFrame:
     truth, set_aside = map(warehouse.table, (TRUTH, TRUTH_SET_ASIDE))
     # A run that was stopped may have set some of these aside already.
     set_aside.append(reconciliation.without_key(truth.read()).exceptAll(set_aside.read()))
-    return truth.replace(reconciliation.best_copies(truth.read()))
+    compacted = checkpoint(reconciliation.best_copies(truth.read()))
+    truth.replace(compacted)
+    return compacted

@@ -10,6 +10,7 @@ from marketloom.functions.times import ONE_DAY
 from marketloom.operators import bars, learning, metrics, predictions, returns, skill
 from marketloom.operators.learning import ForecastModel
 from marketloom.sources.csv_files import write_prediction_files
+from marketloom.sources.locations import new_version
 from marketloom.sources.scratch import checkpoint
 from marketloom.sources.tables import METRICS
 from marketloom.sources.warehouse import Warehouse
@@ -31,7 +32,8 @@ def train_forecast(fetches: DataFrame, before: date, folder: str) -> ForecastMod
     if model is not None:
         coefficients = (F.lit(value).alias(name) for name, value in asdict(model).items())
         row = fetches.sparkSession.range(1, numPartitions=1).select(*coefficients)
-        row.write.json(f"{folder}/forecast_model", mode="overwrite")
+        with new_version(fetches.sparkSession, folder, "forecast_model") as path:
+            row.write.json(path)
     return model
 
 

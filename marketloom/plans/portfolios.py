@@ -97,11 +97,11 @@ def build_network_portfolios(
 ) -> dict[str, object]:
     """Store the central and peripheral portfolios of every window, and return the settings used.
 
-    A rerun replaces the partitions that its windows end in. A dry run reads and writes nothing.
+    A rerun replaces the whole table. A dry run reads and writes nothing.
     """
     if not dry_run:
         panel = rolling_panel(inputs, run_date, rules, start, timeline)
-        warehouse.table(NETWORK_PORTFOLIOS).overwrite_periods(allocation.network_portfolios(panel))
+        warehouse.table(NETWORK_PORTFOLIOS).replace(allocation.network_portfolios(panel))
     return {
         "start": start,
         "run_date": run_date,

@@ -12,8 +12,7 @@ from marketloom.sources.tables import METRICS, PREDICTIONS, TRUTH
 
 def prediction_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every CSV file, the header names that were chosen and whether it can be loaded."""
-    records = prediction_files.prediction_records(_files(spark, data_dir), RUN_TIME)
-    return prediction_files.audit(records).drop("modified_at")
+    return drop.audit_drop(spark, _files(spark, data_dir), RUN_TIME).drop("modified_at")
 
 
 def predictions_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ def prediction_tilted_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = panel_in(spark, data_dir)
     stored = read_input(spark, data_dir, "stored_predictions")
     signals = portfolios.rebalance_signals(stored, _holding_days(spark, data_dir, panel))
-    return allocation.tilt_weights(_hrp(panel), signals).drop("n_symbols")
+    scores = allocation.signal_scores(panel, signals)
+    return allocation.tilt_weights(_hrp(panel), scores).drop("n_symbols")
 
 
 def risk_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 -- uses: current_bars, trading_days
 WITH observed AS (
-    SELECT symbol, day, adj_close FROM current_bars JOIN trading_days USING (date) WHERE adj_close > 0
+    SELECT symbol, day, adj_close
+    FROM current_bars
+    JOIN trading_days USING (date)
+    WHERE adj_close > 0
 ),
 grid AS (
     SELECT symbol, date, day

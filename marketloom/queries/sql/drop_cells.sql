@@ -4,14 +4,19 @@ WITH lines AS (
     FROM (
         SELECT
             path,
-            content.regexp_replace('^\x{FEFF}', '').regexp_extract_all('("[^"]*"|[^"\r\n])+') AS found
+            content
+                .regexp_replace('^\x{FEFF}', '')
+                .regexp_extract_all('("[^"]*"|[^"\r\n])+') AS found
         FROM prediction_files
         WHERE ends_with(path, '.csv')
     )
 ),
 quoted AS (
     SELECT path, line, generate_subscripts(found, 1) AS place, unnest(found) AS cell
-    FROM (SELECT *, regexp_extract_all(record || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS found FROM lines)
+    FROM (
+        SELECT *, regexp_extract_all(record || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS found
+        FROM lines
+    )
 ),
 cells AS (
     SELECT

@@ -1,5 +1,8 @@
 -- uses: prediction_index
-SELECT symbol, min(date) - 2 AS fetch_from, max(date) + 1 AS fetch_until
+SELECT
+    symbol,
+    greatest(min(date) - 2, DATE '0001-01-01') AS fetch_from,
+    least(max(date) + 1, DATE '9999-12-31') AS fetch_until
 FROM prediction_index
 WHERE date IS NOT NULL AND symbol IS NOT NULL
 GROUP BY symbol

@@ -3,7 +3,9 @@ WITH snapshots AS (
     SELECT page_id, universe, timezone('UTC', fetched_at)::DATE AS day
     FROM constituent_pages
     SEMI JOIN constituents_from_html USING (page_id)
-    QUALIFY row_number() OVER (PARTITION BY universe, day ORDER BY fetched_at DESC, page_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY universe, day ORDER BY fetched_at DESC, page_id DESC
+    ) = 1
 ),
 listings AS (
     SELECT universe, symbol, day

@@ -1,7 +1,10 @@
-"""Paths on whichever file system the session is configured for."""
+"""Paths on whichever file system the session is configured for. Nothing here removes a file."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,8 +14,8 @@ class Location:
     """A file or folder, handled through Hadoop's file system interface."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._spark = spark
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._hadoop_path(path)
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
 
@@ -20,13 +23,19 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self}/{name}")
+        child = copy(self)
+        child._path = self._hadoop_path(f"{self}/{name}")
+        return child
 
     @property
     def bare_path(self) -> str:
         """The absolute path without scheme and host."""
         return self._path.toUri().getPath()
 
+    def new_child(self) -> Location:
+        """An unused name in this folder."""
+        return self / uuid4().hex
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
@@ -47,19 +56,25 @@ class Location:
         self._system.create(self._path).close()
 
     def move_to(self, target: Location) -> None:
-        """Rename this file, creating the folder of the target if needed."""
+        """Rename this file or folder to a path that is still free."""
         self._system.mkdirs(target._path.getParent())
-        if not self._system.rename(self._path, target._path):
+        if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
+    def take_place_of(self, target: Location, archive: Location) -> None:
+        """Move to the target. Whatever was there is kept, under the path ``archive``."""
+        if target.exists():
+            target.move_to(archive)
+        self.move_to(target)
 
-class NewFolder(Location):
-    """A folder under a fresh random name. It is the only kind of location that can be removed."""
 
-    def __init__(self, parent: Location) -> None:
-        super().__init__(parent._spark, f"{parent}/{uuid4().hex}")
-        self.make_folder()
+@contextmanager
+def new_version(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """Give a path to write to, which becomes ``name`` in the folder once writing has succeeded.
 
-    def discard(self) -> None:
-        """Remove the folder and what was put in it."""
-        self._system.delete(self._path, True)
+    A failed run thus leaves the earlier version in place, and a good one keeps it in ``_versions``.
+    """
+    parent = Location(spark, folder)
+    version = (parent / f"_versions/{name}").new_child()
+    yield str(version / "new")
+    (version / "new").take_place_of(parent / name, archive=version / "replaced")

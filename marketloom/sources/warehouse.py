@@ -4,9 +4,9 @@ Tables are partitioned by month or by day and sorted by their key within files,
 date, and skip row groups by universe and symbol. A table takes one writer at a time.
 
 Spark overwrites a partition by deleting it first, so a stop at the wrong moment would lose rows.
-Rewrites of stored rows therefore go through a journal: the new contents are written there in full
-and marked ready before the table is touched, and opening a table publishes any entry that is
-still marked ready.
+Rewrites therefore go through a journal entry instead: the new partitions are written there in full
+and marked ready, and only then trade places with the old ones. Opening a table finishes any entry
+that is still marked ready.
 """
 
 from __future__ import annotations
@@ -14,14 +14,13 @@ from __future__ import annotations
 import hashlib
 import re
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.times import dated
+from marketloom.functions.times import date_constant, dated
 from marketloom.operators.partitioning import broadcast_if_few, shuffled, task_count
-from marketloom.sources.locations import Location, NewFolder
+from marketloom.sources.locations import Location
 from marketloom.sources.scratch import checkpoint
 from marketloom.sources.tables import MEMBERSHIP, TRUTH, TableSpec
 
@@ -30,6 +29,7 @@ PERIODS = ("month", "day")
 # Enough hash buckets that two partitions seldom have to share a writer.
 _MIN_WRITE_BUCKETS = 128
 
+_STAGED = "staged"
 _READY = "_READY"
 _DONE = "_DONE"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -64,7 +64,7 @@ class Warehouse:
         return Table(self, spec)
 
     def create_universe_view(self, universe: str) -> str:
-        """Define the view of one universe's truth rows that have a membership row; give its name."""
+        """Define the view of a universe's truth rows that have a membership row; give its name."""
         suffix = re.sub(r"\W", "_", universe.lower(), flags=re.ASCII)
         view = f"`{self.database}`.`truth_{suffix}`"
         self.spark.sql(
@@ -105,16 +105,16 @@ class Table:
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The stored rows, or with a date range only those, from the partitions that hold them."""
-        rows = self._stored().where(dated(first, last, self.spec.dated_by))
-        if first is not None:
-            rows = rows.where(F.col(self._period) >= self.period_of(F.lit(first)))
-        if last is not None:
-            rows = rows.where(F.col(self._period) <= last)
-        return rows.drop(self._period)
+        first_period = first.replace(day=1) if first and self._period == "month" else first
+        return (
+            self._stored()
+            .where(dated(first_period, last, self._period) & dated(first, last, self.spec.dated_by))
+            .drop(self._period)
+        )
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, whether or not their keys are stored already."""
-        self._arranged(self._conformed(rows)).write.insertInto(self.name)
+        self._arranged(rows).write.insertInto(self.name)
 
     def append_missing(self, rows: DataFrame, among: DataFrame | None = None) -> None:
         """Add the rows whose key is not stored. ``among`` narrows the stored rows to look at."""
@@ -126,58 +126,56 @@ class Table:
 
         The files are written aside and then moved in, and a file can be moved only once.
         """
-        attempts = [self._batches / f"{batch}/{name}" for name in (self._batches / batch).names()]
-        attempt = next((folder for folder in attempts if (folder / _READY).exists()), None)
-        if attempt is None:
-            attempt = NewFolder(self._batches / batch)
-            self._stage(self._conformed(rows), attempt / "rows")
+        attempts = self._batches / batch
+        ready = [name for name in attempts.names() if (attempts / name / _READY).exists()]
+        attempt = attempts / ready[0] if ready else attempts.new_child()
+        if not ready:
+            self._stage(rows, attempt)
             (attempt / _READY).touch()
-        for partition in (attempt / "rows").names():
-            staged = attempt / f"rows/{partition}"
+        for partition in (attempt / _STAGED).names():
+            staged, stored = attempt / _STAGED / partition, self.location / partition
+            if not stored.exists():
+                staged.move_to(stored)
             for name in staged.names():
-                (staged / name).move_to(self.location / f"{partition}/{name}")
+                (staged / name).move_to(stored / name)
         self._register_partitions()
 
     def overwrite_periods(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in. For tables that a rerun can rebuild."""
-        self._arranged(self._conformed(rows)).write.insertInto(self.name, overwrite=True)
+        """Replace the partitions that the rows fall in, and leave the others."""
+        entry = self._journal.new_child()
+        self._stage(rows, entry)
+        self._commit(entry)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows, which may derive from this table, its whole contents."""
+        entry = self._journal.new_child()
+        self._stage(rows, entry)
+        for partition in self.location.names():
+            (entry / _STAGED / partition).make_folder()
+        self._commit(entry)
 
     def merge(self, rows: DataFrame) -> None:
         """Store the rows in place of all stored rows with the same key, null matching null."""
-        entry = NewFolder(self._journal)
-        self._stage_merge(rows, entry)
-        self._commit(entry)
-        entry.discard()
+        entry = self._journal.new_child()
+        self._stage(rows, entry)
+        self._finish_merge(entry)
 
     def merge_with_outcome(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`merge`, and return the table with each row's ``outcome``.
 
-        That is ``inserted``, ``replaced`` or ``kept``. The journal entry stays, to back the result.
-        """
-        entry = NewFolder(self._journal)
-        incoming, kept, touched = self._stage_merge(rows, entry)
-        stored_keys = checkpoint(self._stored().where(touched).select(*self.spec.key).distinct())
-        self._commit(entry)
-
-        replaced = broadcast_if_few(stored_keys).withColumn("outcome", F.lit("replaced"))
-        merged = self._join_on_key(incoming, replaced, "left").select(
-            "left.*", F.coalesce("outcome", F.lit("inserted")).alias("outcome")
-        )
-        unchanged = kept.unionByName(self._stored().where(~touched))
-        everything = merged.unionByName(unchanged.withColumn("outcome", F.lit("kept")))
-        return everything.drop(self._period)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows, which may derive from this table, its whole contents.
-
-        Returns them from the journal, with any columns that the table itself does not have.
+        That is ``inserted``, ``replaced`` or ``kept``. No two of the rows may have the same key.
         """
-        entry = NewFolder(self._journal)
-        staged = self._stage(rows, entry / "incoming")
-        self._commit(entry)
-        for period in set(self.periods()) - set(_periods_in(entry / "incoming")):
-            self._clear(period)
-        return staged.drop(self._period)
+        entry = self._journal.new_child()
+        self._stage(rows, entry)
+        touched = self._in_partitions_of(entry / _STAGED)
+        stored_keys = self._stored().where(touched).select(*self.spec.key).distinct()
+        incoming = self._rivals(entry).withColumn("outcome", F.lit("replaced"))
+        outcomes = checkpoint(self._with_outcome(stored_keys, incoming, otherwise=F.lit("kept")))
+        self._finish_merge(entry)
+
+        unmatched = F.when(touched, "inserted").otherwise("kept")
+        merged = self._with_outcome(self._stored(), broadcast_if_few(outcomes), unmatched)
+        return merged.drop(self._period)
 
     def _create(self) -> None:
         if any(not name.startswith(f"{self._period}=") for name in self.location.names()):
@@ -191,7 +189,6 @@ class Table:
             f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({", ".join(columns)}, {self._period} date)
             USING parquet
-            OPTIONS (partitionOverwriteMode 'dynamic')
             PARTITIONED BY ({self._period})
             LOCATION {_quoted(self.location)}
             """
@@ -206,64 +203,58 @@ class Table:
         self._spark.catalog.refreshTable(self.name)
         return self._spark.table(self.name)
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        omitted = self.spec.defaults.keys() - set(rows.columns)
-        completed = rows.withColumns({name: F.expr(self.spec.defaults[name]) for name in omitted})
-        return completed.select(
-            *(F.col(name).cast(kind) for name, kind in self.spec.columns.items())
-        )
-
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Group rows into files. Rebalancing splits a large partition over many writers."""
+        """The rows as the table stores them. Rebalancing gives a large partition many writers."""
+        omitted = self.spec.defaults.keys() - set(rows.columns)
         return (
-            rows.withColumn(self._period, self.period_of(F.col(self.spec.dated_by)))
+            rows.withColumns({name: F.expr(self.spec.defaults[name]) for name in omitted})
+            .select(*(F.col(name).cast(kind) for name, kind in self.spec.columns.items()))
+            .withColumn(self._period, self.period_of(F.col(self.spec.dated_by)))
             .hint("rebalance", max(task_count(self._spark), _MIN_WRITE_BUCKETS), self._period)
             .sortWithinPartitions(self._period, *self.spec.key)
         )
 
-    def _stage(self, rows: DataFrame, folder: Location) -> DataFrame:
-        arranged = self._arranged(rows)
-        arranged.write.partitionBy(self._period).parquet(str(folder))
-        return self._spark.read.schema(arranged.schema).parquet(str(folder))
-
-    def _stage_merge(self, rows: DataFrame, entry: Location) -> tuple[DataFrame, DataFrame, Column]:
-        """Journal the incoming rows and the stored ones that stay in the partitions they touch."""
-        incoming = self._stage(self._conformed(rows), entry / "incoming")
-        periods = set(_periods_in(entry / "incoming"))
-        touched = self._in_periods(periods)
-        kept = incoming.limit(0)
-        if occupied := periods.intersection(self.periods()):
-            rivals = shuffled(incoming.where(self._in_periods(occupied)))
-            unmatched = self._join_on_key(self._stored().where(touched), rivals, "left_anti")
-            kept = self._stage(unmatched, entry / "kept")
-        return incoming, kept, touched
+    def _stage(self, rows: DataFrame, entry: Location) -> None:
+        writer = self._arranged(rows).write.partitionBy(self._period)
+        writer.parquet(str(entry / _STAGED), mode="append")
+
+    def _rivals(self, entry: Location) -> DataFrame:
+        """The staged keys that lie in partitions with stored rows."""
+        reader = self._spark.read.schema(f"{self.spec.schema}, {self._period} date")
+        staged = reader.parquet(str(entry / _STAGED)).where(self._in_partitions_of(self.location))
+        return shuffled(staged.select(*self.spec.key))
+
+    def _finish_merge(self, entry: Location) -> None:
+        """Complete the staged partitions with the stored rows that stay, and commit them."""
+        if set((entry / _STAGED).names()) & set(self.location.names()):
+            touched = self._stored().where(self._in_partitions_of(entry / _STAGED))
+            self._stage(self._join_on_key(touched, self._rivals(entry), "left_anti"), entry)
+        self._commit(entry)
 
     def _commit(self, entry: Location) -> None:
         (entry / _READY).touch()
         self._publish(entry)
 
     def _publish(self, entry: Location) -> None:
-        reader = self._spark.read.schema(f"{self.spec.schema}, {self._period} date")
-        rows = reduce(DataFrame.union, (reader.parquet(str(entry / n)) for n in entry.names()))
-        ordered = rows.sortWithinPartitions(self._period, *self.spec.key)
-        ordered.write.insertInto(self.name, overwrite=True)
+        for partition in (entry / _STAGED).names():
+            staged = entry / _STAGED / partition
+            staged.take_place_of(self.location / partition, archive=entry / "replaced" / partition)
+        self._register_partitions()
         (entry / _READY).move_to(entry / _DONE)
 
-    def _clear(self, period: date | None) -> None:
-        value = "NULL" if period is None else _quoted(period)
-        nulls = ", ".join("NULL" for _ in self.spec.columns)
-        partition = f"{self.name} PARTITION ({self._period} = {value})"
-        self._spark.sql(f"INSERT OVERWRITE {partition} SELECT {nulls} WHERE false")
-        self._spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
-
-    def _in_periods(self, periods: set[date | None]) -> Column:
-        known = F.col(self._period).isin([period for period in periods if period is not None])
+    def _in_partitions_of(self, folder: Location) -> Column:
+        periods = _periods_in(folder)
+        known = F.col(self._period).isin([date_constant(period) for period in periods if period])
         return F.when(F.col(self._period).isNull(), None in periods).otherwise(known)
 
     def _join_on_key(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         same = [F.col(f"left.{name}").eqNullSafe(F.col(f"right.{name}")) for name in self.spec.key]
         return left.alias("left").join(right.alias("right"), same, how)
 
+    def _with_outcome(self, rows: DataFrame, outcomes: DataFrame, otherwise: Column) -> DataFrame:
+        outcome = F.coalesce("outcome", otherwise).alias("outcome")
+        return self._join_on_key(rows, outcomes, "left").select("left.*", outcome)
+
 
 def _periods_in(folder: Location) -> list[date | None]:
     values = (name.partition("=")[2] for name in folder.names())

@@ -45,7 +45,8 @@ def monitor_feed(landing: DataFrame, warehouse: Warehouse) -> None:
             return
         arrivals.append(landed)
         known = arrivals.read(first, last).select("*", hour)
-        hours.merge(_per_hour(known.join(landed.select(hour).distinct(), "hour_start", "left_semi")))
+        touched = landed.select(hour).distinct()
+        hours.merge(_per_hour(known.join(touched, "hour_start", "left_semi")))
 
     process_available(landing, warehouse, "feed_monitor", handle)
 

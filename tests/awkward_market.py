@@ -10,8 +10,9 @@ from tests.support import bar, day, utc
 
 DAYS = [stamp.date() for stamp in pd.bdate_range(end="2025-11-14", periods=325)]
 
-# The last two sort differently by code point than by UTF-16 unit.
-ORDINARY = ["AAA", "BBB", "CCC", "DDD", "NA", "BRK-B", " PAD ", 'Q"1,\n2', "", "Ａ", "\U0001f4c8"]
+ORDINARY = ["AAA", "BBB", "CCC", "DDD", "NA", "BRK-B", " PAD ", 'Q"1,\n2', ""]
+# These two sort differently by code point than by UTF-16 unit.
+ORDINARY += ["\uff21", "\U0001f4c8"]
 TROUBLED = ["GAPPY", "HALTED", "LATE", "GONE", "SPLIT", "TWIN", "FROZEN", "BLANK", "TODAY"]
 
 UNIVERSES = {
@@ -166,13 +167,14 @@ def _prediction_files():
     contents = {
         "SP500/a.csv": resent,
         "SP500/again/a.csv": resent.replace("0.5", "0.25"),
-        "DOW30/b.csv": '﻿"Ticker",y_hat,Date,note\r\naaa,.5,11/11/2025,"a,\n""b"""\r\n\nna,x\n',
+        "DOW30/b.csv": '\ufeff"Ticker",y_hat,Date,why\r\naaa,.5,11/11/2025,"a,\n""b"""\r\n\nna,x\n',
         "DOW30/c.csv": "as_of,SYM,y_pred,pred\n2025/11/12T23:00:00-04:00,ddd,9, -0.03 ,extra\n",
         "DOW30/d.csv": "date,symbol,score\n2025-11-12,gone,1\n2025-11-12,ccc,1\n,,\n",
         "DOW30/e.csv": "date,symbol,pred\n2025-11-12,aaa,1\n2025-02-30,aaa,1\n",
         "DOW30/f.csv": "date,name,pred\n2025-11-12,aaa,1\n",
         "DOW30/g.csv": "",
         "DOW30/h.csv": full,
+        "DOW30/k.csv": "date,symbol,pred\n0001-01-01,aaa,1\n9999-12-31,aaa,1\n",
         "DOW30/i.CSV": resent,
         "j.csv": full + "2025-11-13 09:00,ccc,+1,m,v,2025-11-13 01:02:03.5+02:00",
     }
@@ -203,6 +205,8 @@ def _stored_predictions(rng):
         (day("2025-11-10"), "SP500", "AAA", 0.7, "alpha", "1", utc("2025-11-09T22:00")),
         (day("2025-11-11"), "SP500", "BBB", None, None, "1", None),
         (None, "SP500", "AAA", 0.1, "alpha", "1", None),
+        (day("0001-01-01"), "SP500", "AAA", 0.1, "alpha", "1", None),
+        (day("9999-12-31"), "SP500", "AAA", 0.1, "alpha", "1", None),
         (DAYS[274], None, "AAA", 0.1, "alpha", "1", None),
         (DAYS[274], "SP500", None, 0.1, "alpha", "1", None),
     ]
@@ -219,6 +223,7 @@ def _stored_truth():
         (DAYS[1], "DOW30", "RETIRED", 3.0, math.nan, None),
         (DAYS[1], "DOW30", "RETIRED", 3.0, None, -math.inf),
         (day("2020-02-03"), "OTHER", "AAA", None, None, None),
+        (day("0001-01-01"), "OTHER", "AAA", None, None, None),
         (day("2019-05-06"), "SP500", None, 1.0, 1.0, 1.0),
         (None, "SP500", "AAA", 1.0, 1.0, 1.0),
         (DAYS[1], None, "AAA", 1.0, 1.0, 1.0),

@@ -12,7 +12,7 @@ from tests.support import write_inputs
 
 SESSION_SETTINGS = {
     "spark.master": "local[*]",
-    "spark.driver.memory": "4g",
+    "spark.driver.memory": "8g",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

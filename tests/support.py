@@ -1,6 +1,7 @@
 """Building input tables and comparing results."""
 
 import io
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, time
 from itertools import count
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketloom.queries import sql
+from marketloom.queries.catalog import all_queries
 from marketloom.sources.inputs import SCHEMAS
 
 
@@ -34,7 +36,10 @@ def bar(on, symbol, adj_close, fetched_at=None, close=None):
 
 
 def as_table(rows, ddl):
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return _with_schema(rows, to_arrow_schema(StructType.fromDDL(ddl)))
+
+
+def _with_schema(rows, schema):
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
@@ -57,6 +62,18 @@ def run_sql(data_dir, name):
         return connection.sql(sql.statement(name)).to_arrow_table()
 
 
+def run_selected_queries(request, spark, data_dir):
+    """For a fixture: run the queries that its tests name, side by side because planning is slow."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+
+    def run(name):
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        names = sorted({item.callspec.params["name"] for item in users})
+        return {name: pool.submit(run, name) for name in names}
+
+
 def rows_of(result, *columns):
     """The rows as tuples in a fixed order, with timestamps in UTC."""
     table = result.select(*columns or "*").toArrow()
@@ -65,16 +82,16 @@ def rows_of(result, *columns):
 
 
 def assert_same_rows(result, expected, rtol=1e-9, atol=1e-13):
-    """Compare a DataFrame with an Arrow table or a list of tuples, in any order of rows.
+    """Compare a result with an Arrow table or a list of tuples, in any order of rows.
 
     Null and NaN are different values. An Arrow table must have the same names and types too.
     """
-    actual = result.toArrow()
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
     if isinstance(expected, pa.Table):
         assert actual.column_names == expected.column_names
         assert [kind.id for kind in actual.schema.types] == [k.id for k in expected.schema.types]
     else:
-        expected = as_table(expected, result.schema.simpleString())
+        expected = _with_schema(expected, pa.schema(zip(actual.column_names, actual.schema.types)))
     assert actual.num_rows == expected.num_rows
 
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
@@ -82,7 +99,8 @@ def assert_same_rows(result, expected, rtol=1e-9, atol=1e-13):
     order = [(name, "ascending") for name in exact + inexact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in exact:
-        np.testing.assert_array_equal(actual[name].to_pylist(), expected[name].to_pylist(), name)
+        if not actual[name].equals(expected[name]):
+            assert actual[name].to_pylist() == expected[name].to_pylist(), name
     for name in inexact:
         np.testing.assert_array_equal(actual[name].is_null(), expected[name].is_null(), name)
         np.testing.assert_allclose(actual[name], expected[name], rtol, atol, err_msg=name)
@@ -99,13 +117,12 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_at(owner, method, call=1, before=lambda *_: None):
-    """Expect a job to stop at the given call of a method, optionally after doing some damage."""
+def stopping_at(owner, method, call=1):
+    """Expect a job to stop at the given call of a method."""
     original, calls = getattr(owner, method), count(1)
 
     def interrupted(*arguments, **keywords):
         if next(calls) == call:
-            before(*arguments)
             raise Stopped("stopped on purpose")
         return original(*arguments, **keywords)
 

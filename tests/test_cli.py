@@ -19,6 +19,7 @@ SESSION = [
     ("point-in-time-truth {inputs} {warehouse}", "point_in_time_truth"),
     ("export-years {inputs} {output}", "|33"),
     ("forecast {inputs} {output} {drop} --first 2025-11-13", "made 6 predictions"),
+    ("audit-drop {drop}", "|ok"),
     ("track-models {drop} --strict", "Total predictions: 6"),
     ("prediction-truth {inputs} {drop} {output} {warehouse}", "Rows found: 6"),
     ("repair-membership {warehouse}", "Rows appended: 6"),
@@ -28,6 +29,7 @@ SESSION = [
     ("build-networks {inputs} {warehouse} --dry-run", "lookback: 252"),
     ("build-networks {inputs} {warehouse} --lookback 6 --step 3", "network_portfolios"),
     ("allocate {inputs} {warehouse} --lookback 6 --min-history 6", "allocations"),
+    ("meet-risk-budgets {inputs} {output}/budgets --lookback 6", "without a solution"),
     ("refresh-truth {inputs} {warehouse} {landing}/price_bars", "carried_closes"),
     ("monitor-feed {warehouse} {landing}/price_bars", "feed_hours"),
     ("score-predictions {inputs} {warehouse} {landing}/stored_predictions", "model_scores"),
@@ -51,7 +53,8 @@ def test_a_working_day(make_inputs, tmp_path, capsys):
         (tmp_path / "landing" / table).mkdir(parents=True)
         shutil.copy(f"{inputs.folder}/{table}.parquet", tmp_path / "landing" / table)
     folders = {name: tmp_path / name for name in ("warehouse", "output", "drop", "landing")}
-    options = {name: f"--{name} {path}" for name, path in (folders | {"inputs": inputs.folder}).items()}
+    folders["inputs"] = inputs.folder
+    options = {name: f"--{name} {path}" for name, path in folders.items()}
 
     for line, evidence in SESSION:
         cli.main([*line.format(**options).split(), "--run-time", "2025-11-14T23:00"])

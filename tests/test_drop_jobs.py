@@ -15,7 +15,7 @@ NOW = utc("2025-01-09T19:23:29.784816")
 FRIDAY, MONDAY, TUESDAY = day("2025-01-03"), day("2025-01-06"), day("2025-01-07")
 
 MIXED = {
-    "SP500/a.csv": "﻿date,symbol,pred_log_ret\n2025-01-06,aaa,0.01\n2025-01-06,aaa,0.01\r\n",
+    "SP500/a.csv": "\ufeffdate,symbol,pred_log_ret\n2025-01-06,aaa,0.01\n2025-01-06,aaa,0.01\r\n",
     "SP500/deep/b.csv": "Ticker,y_hat,Date\nbbb,0.02,2025-01-06\nccc,oops,2025-01-06\n",
     "É 1+%41/c.csv": "as_of,SYM,y_pred,pred,pred,universe\n2025-01-06T22:45-04:00,d,9,0.03,8,X\n",
     "DOW30/d.csv": "date,symbol,score\n2025-01-06,eee,1\n",
@@ -122,6 +122,11 @@ def test_the_snapshot_is_replaced_unless_there_is_nothing(spark, make_drop, fetc
     assert_same_rows(read_truth_snapshot(spark, str(tmp_path)), expected)
 
 
+def test_placeholder_dates_do_not_break_the_price_range(make_drop, fetches, tmp_path):
+    files = make_drop({"U/a.csv": "date,symbol\n0001-01-01,aaa\n9999-12-31,aaa\n2025-01-06,aaa\n"})
+    assert drop.backfill_prediction_truth(fetches, files, str(tmp_path)).rows.count() == 1
+
+
 def test_the_index_has_its_own_header_names_and_reports_the_price_range(spark, make_drop):
     index = drop.index_predictions(spark, make_drop(MIXED))
     assert rows_of(index.problems, "path", "status") == [("É 1+%41/c.csv", "no_date_column")]

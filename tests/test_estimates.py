@@ -4,7 +4,6 @@ import math
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from marketloom.operators import close_pairs
@@ -68,7 +67,8 @@ def test_reach_is_within_five_percent(spark, data_dir):
     for name, version, on, symbol in rows_of(stored, "model_name", "version", "date", "symbol"):
         for month in (on.replace(day=1), None):
             exact.setdefault((name, version, month), []).append((symbol, on))
-    estimated = {row[:3]: row[3:] for row in rows_of(models.prediction_reach_approx(spark, data_dir))}
+    rows = rows_of(models.prediction_reach_approx(spark, data_dir))
+    estimated = {row[:3]: row[3:] for row in rows}
     assert estimated.keys() == exact.keys()
     for key, (n_rows, *distinct) in estimated.items():
         assert n_rows == len(exact[key])

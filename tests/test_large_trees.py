@@ -31,7 +31,9 @@ def edge_rows(strengths, seed):
 TREES = edge_rows([0.3, 0.5, 0.6, 0.7, 0.9], seed=1)
 
 
-@pytest.mark.parametrize("measure", [networks.centrality, networks.clusters, networks.leaf_positions])
+@pytest.mark.parametrize(
+    "measure", [networks.centrality, networks.clusters, networks.leaf_positions]
+)
 def test_measures_of_each_symbol(spark, measure):
     network = WindowRows(frame(spark, TREES, SCHEMA), SIZE, SIZE)
     expected = measure(network).toArrow()

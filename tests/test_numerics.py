@@ -30,7 +30,7 @@ def test_shrinkage_of_a_solved_case():
 
 def test_detoning_of_a_solved_case():
     unit = matrices.directions(RETURNS)
-    factor = matrices.market_factor(unit)
+    factor = matrices.market_factor(matrices.market_rows(RETURNS))
     residuals = matrices.detoned(unit, factor)
     assert factor @ factor == pytest.approx(1.977589, abs=1e-6)
     expected = [-0.935521, -0.843753, 0.599736]
@@ -39,7 +39,7 @@ def test_detoning_of_a_solved_case():
 
 def test_nothing_is_left_of_symbols_that_are_the_market():
     unit = matrices.directions(np.outer([1, 2, -3], RETURNS[0]))
-    assert not matrices.detoned(unit, matrices.market_factor(unit)).any()
+    assert not matrices.detoned(unit, matrices.market_factor(matrices.market_rows(unit))).any()
 
 
 @generated
@@ -55,7 +55,8 @@ def test_risk_shares_equal_the_budgets(rng, n_symbols, n_days, spread, log_inten
     held = weights.budget_holdings(returns, shrinkage, budgets)
     exposures, ridge = matrices.shrunk_factors(returns, shrinkage)
     assert held.min() > 0
-    assert held * (exposures @ (held @ exposures) + ridge * held) == pytest.approx(budgets, rel=1e-6)
+    shares = held * (exposures @ (held @ exposures) + ridge * held)
+    assert shares == pytest.approx(budgets, rel=1e-6)
 
 
 def test_budgets_cannot_be_met_if_a_long_portfolio_is_free_of_risk():

@@ -4,24 +4,27 @@ import pytest
 
 from marketloom.queries import sql
 from marketloom.queries.catalog import all_queries
-from tests.support import assert_same_rows, run_sql, write_inputs
+from tests.support import assert_same_rows, run_selected_queries, run_sql, write_inputs
 
-QUERIES = all_queries()
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    return run_selected_queries(request, spark, data_dir)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+def empty_results(request, spark, tmp_path_factory):
+    return run_selected_queries(request, spark, write_inputs(tmp_path_factory.mktemp("empty")))
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql.names()))
-def test_query_matches_its_sql(spark, data_dir, name):
+@pytest.mark.parametrize("name", sorted(all_queries().keys() & sql.names()))
+def test_query_matches_its_sql(results, data_dir, name):
     expected = run_sql(data_dir, name)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_takes_empty_tables(spark, empty_dir, name):
+@pytest.mark.parametrize("name", sorted(all_queries()))
+def test_query_takes_empty_tables(empty_results, name):
     only_total = [(None, "total", 0, 0, 0)] if name == "backfill_run_summary" else []
-    assert_same_rows(QUERIES[name](spark, empty_dir), only_total)
+    assert_same_rows(empty_results[name].result(), only_total)

@@ -88,7 +88,10 @@ def test_filling_stops_after_the_limit(spark):
 def test_frames_with_a_column_per_ticker_become_long_bars(spark):
     wide = frame(
         spark,
-        [(datetime(2025, 1, 2, 16), (1.0, 2.0, 30, 0.5), 7.0), (datetime(2025, 1, 3), None, math.nan)],
+        [
+            (datetime(2025, 1, 2, 16), (1.0, 2.0, 30, 0.5), 7.0),
+            (datetime(2025, 1, 3), None, math.nan),
+        ],
         "Date timestamp_ntz,"
         " `BRK.B` struct<Open double, Close double, Volume long, Dividends double>, NA double",
     )

@@ -33,7 +33,7 @@ def test_csv_text_survives_a_trip_through_the_standard_writer(spark):
             quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
             ending = rng.choice(["\n", "\r\n", "\n\r\n"])
             csv.writer(text, quoting=quoting, lineterminator=ending).writerow(row)
-        marked = rng.choice(["", "﻿"]) + text.getvalue()
+        marked = rng.choice(["", "\ufeff"]) + text.getvalue()
         cases[marked] = [[value or None for value in row] for row in rows]
 
     def table(text):
@@ -46,7 +46,7 @@ def test_csv_text_survives_a_trip_through_the_standard_writer(spark):
 
 
 def test_dates_are_read_as_written(spark):
-    readable = ["2024-02-29", "2024/02/29", "02/29/2024", "2024-02-29T23:45:00-04:00", "02/29/2024 ?"]
+    readable = ["2024-02-29", "2024/02/29", "02/29/2024", "2024-02-29T23:45-04:00", "02/29/2024 ?"]
     unreadable = ["2025-02-29", "2024-2-9", "2024-02/29", "29/02/2024", "29.02.2024", "2024-02-290"]
     unreadable += [" 2024-02-29", "2024-02-29\n", "0000-01-01", "2024-02", "today"]
     cases = dict.fromkeys(readable, day("2024-02-29")) | dict.fromkeys(unreadable)
@@ -76,10 +76,10 @@ def test_tables_are_read_whatever_the_markup_around_them(spark):
         """<table><tr><td title="a>b" x='<td>'><a href=o'neil>N</a><br/>A</td></tr></table>""": [
             [["NA"]]
         ],
-        "<table><tr><td>&nbsp;&lt;b&gt;&#x2E;&period;&amp;amp;　</td><td>1 < 2</td></table>": [
+        "<table><tr><td>&nbsp;&lt;b&gt;&#x2E;&period;&amp;amp;\u3000</td><td>1 < 2</td></table>": [
             [["<b>..&amp;", "1 < 2"]]
         ],
-        "<!-- <table><tr><td>x</td></tr></table> --><script>'<table>'</script><table></table>": [[]],
+        "<!-- <table><tr></tr></table> --><script>'<table>'</script><table></table>": [[]],
         "<tablet><track>no table</track></tablet>": [],
     }
     assert_parses(spark, html_tables, cases)
@@ -90,9 +90,10 @@ def test_symbols_come_from_the_first_matching_table_and_column(spark):
         lines = ("".join(f"<td>{cell}</td>" for cell in row) for row in rows)
         return "<table>" + "".join(f"<tr>{line}</tr>" for line in lines) + "</table>"
 
+    listed = (["", symbol, "no"] for symbol in ("ZZZ", "BRK.B", " é ", "ZZZ"))
     html = (
         table(["Year", "Top picker"], ["symbol", "x"])
-        + table(["Name", "Sticker", "Symbol"], *(["", s, "no"] for s in ("ZZZ", "BRK.B", " é ", "ZZZ")))
+        + table(["Name", "Sticker", "Symbol"], *listed)
         + table(["Ticker"], ["LATER"])
     )
     stored = frame(spark, [(1, "U", utc("2025-01-01T00:00"), html)], SCHEMAS["constituent_pages"])

@@ -1,4 +1,3 @@
-import shutil
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -33,15 +32,9 @@ def data_files(table):
     return sorted(Path(table.location.bare_path).rglob("*.parquet"))
 
 
-def lose_partitions(table, *_):
-    """What an overwrite leaves if it stops between deleting and renaming."""
-    for name in table.location.names():
-        shutil.rmtree(Path(table.location.bare_path, name))
-
-
 def test_rows_are_appended_by_name_and_cast(spark, truth):
-    shuffled = "log_ret float, arith_ret double, close int, symbol string, universe string, date date"
-    truth.append(frame(spark, [(0.25, 0.5, 1, "A", "SP500", JANUARY)], shuffled))
+    ddl = "log_ret float, arith_ret double, close int, symbol string, universe string, date date"
+    truth.append(frame(spark, [(0.25, 0.5, 1, "A", "SP500", JANUARY)], ddl))
     assert rows_of(truth.read()) == [row(JANUARY, "A")]
     assert dict(truth.read().dtypes) == TRUTH.columns
     with pytest.raises(AnalysisException):
@@ -76,7 +69,8 @@ def test_a_new_catalog_finds_the_stored_rows(spark, warehouse):
 
 
 def test_files_are_sorted_by_key_and_reads_are_pruned_by_date(spark, truth):
-    truth.append(truth_rows(spark, *(row(on, s) for s in "CAB" for on in (JANUARY, FEBRUARY, MARCH))))
+    rows = [row(on, symbol) for symbol in "CAB" for on in (JANUARY, FEBRUARY, MARCH)]
+    truth.append(truth_rows(spark, *rows))
     files = data_files(truth)
     assert [pq.read_table(file)["symbol"].to_pylist() for file in files] == [["A", "B", "C"]] * 3
     # Corrupted on purpose: the read succeeds only if it never opens these.
@@ -120,23 +114,26 @@ def test_a_merge_stopped_while_staging_changes_nothing(spark, warehouse):
     assert rows_of(warehouse.table(TRUTH).read()) == stored
 
 
-def test_a_merge_stopped_while_publishing_loses_no_row(spark, warehouse):
-    warehouse.table(TRUTH).append(truth_rows(spark, row(JANUARY, "A"), row(JANUARY, "B")))
-    with stopping_at(Table, "_publish", before=lose_partitions):
-        warehouse.table(TRUTH).merge(truth_rows(spark, row(JANUARY, "A", 2.0)))
+@pytest.mark.parametrize("move", range(1, 6))
+def test_a_merge_stopped_while_publishing_loses_no_row(spark, warehouse, move):
+    kept = [row(JANUARY, "B"), row(MARCH, "B")]
+    incoming = [row(JANUARY, "A", 2.0), row(MARCH, "A", 2.0)]
+    warehouse.table(TRUTH).append(truth_rows(spark, row(JANUARY, "A"), *kept))
+    with stopping_at(Location, "move_to", move):
+        warehouse.table(TRUTH).merge(truth_rows(spark, *incoming))
     warehouse.table(TRUTH).append(truth_rows(spark, row(JANUARY, "C")))
-    expected = [row(JANUARY, "A", 2.0), row(JANUARY, "B"), row(JANUARY, "C")]
-    assert rows_of(warehouse.table(TRUTH).read()) == expected
+    assert_same_rows(warehouse.table(TRUTH).read(), [*kept, *incoming, row(JANUARY, "C")])
 
 
 @pytest.mark.parametrize("method, call", [("touch", 1), ("move_to", 2)])
 def test_a_batch_is_appended_once_wherever_it_stops(spark, truth, method, call):
     rows = [row(JANUARY, "A"), row(JANUARY, "A"), row(FEBRUARY, "A")]
+    truth.append(truth_rows(spark, row(FEBRUARY, "Z")))
     with stopping_at(Location, method, call):
         truth.append_once(truth_rows(spark, *rows), batch="b")
     for _ in range(2):
         truth.append_once(truth_rows(spark, *rows), batch="b")
-        assert rows_of(truth.read()) == rows
+        assert rows_of(truth.read()) == [*rows, row(FEBRUARY, "Z")]
 
 
 def test_setting_up_again_keeps_the_rows(spark, awkward_dir, warehouse):
@@ -147,7 +144,8 @@ def test_setting_up_again_keeps_the_rows(spark, awkward_dir, warehouse):
 
 def test_a_second_repair_adds_nothing(spark, awkward_dir, warehouse):
     maintenance.load_history(Inputs(spark, awkward_dir), warehouse, TRUTH, MEMBERSHIP)
-    assert maintenance.repair_membership(warehouse).count() == 2
+    added = maintenance.repair_membership(warehouse)
+    assert_same_rows(added, run_sql(awkward_dir, "membership_repair"))
     files = data_files(warehouse.table(MEMBERSHIP))
     assert maintenance.repair_membership(warehouse).count() == 0
     assert data_files(warehouse.table(MEMBERSHIP)) == files
@@ -161,7 +159,7 @@ def test_compaction_survives_a_stop_and_sets_keyless_rows_aside(spark, awkward_d
     maintenance.compact_truth(warehouse)
     assert_same_rows(warehouse.table(TRUTH).read(), expected)
 
-    with stopping_at(Table, "_publish", before=lose_partitions):
+    with stopping_at(Location, "move_to", call=2):
         maintenance.compact_truth(warehouse)
     assert_same_rows(warehouse.table(TRUTH).read(), expected)
     assert warehouse.table(maintenance.TRUTH_SET_ASIDE).read().count() == 3
