@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import finite
 
-# Possessive quantifiers keep matching linear and off the stack, however long a record is.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n|\z))++'
-_CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+# Possessive groups keep matching linear and off the stack, however long a record is.
+_RECORD = r'(?:[^"\r\n]+|"[^"]*"|"|\r(?!\n|\z))++'
+_CELL_AND_COMMA = r'("(?:[^"]+|"")*+"|[^,]*),'
+_BYTE_ORDER_MARK = "\ufeff"
 
 # yyyy-MM-dd, yyyy/MM/dd or MM/dd/yyyy, then the end of the text or the start of a time of day.
 _DATE = r"\A(?:(?!0000)\d{4}([-/])\d\d\1\d\d|\d\d/\d\d/(?!0000)\d{4})(?:\z|[T ])"
@@ -22,7 +22,7 @@ _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 def split_records(text: Column) -> Column:
     """The non-empty records of RFC 4180 text. Line breaks inside quotes stay in their record."""
-    unmarked = F.regexp_replace(text, _LEADING_BYTE_ORDER_MARK, "")
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     return F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)
 
 

@@ -10,10 +10,11 @@ from marketloom.functions.numbers import finite
 from marketloom.functions.weights import BudgetBlock, BudgetSearch
 from marketloom.operators import blocks, networks
 from marketloom.operators.blocks import Block, Columns
+from marketloom.operators.groups import Groups
 from marketloom.operators.panel import WINDOW, ReturnPanel
 from marketloom.operators.risk import SHRINKAGE
+from marketloom.scratch import checkpoint, saved
 from marketloom.settings import PORTFOLIO_SIZE, vectors_per_task
-from marketloom.sources.scratch import checkpoint, saved
 
 # The default cap, as a multiple of the equal weight.
 CAP_MULTIPLE = 1.5
@@ -123,30 +124,27 @@ def cap_weights(
 
     The limit is the absolute ``cap`` or, without one, a ``multiple`` of the equal weight. A limit
     below the equal weight cannot be met and is an error. The old weight stays as ``uncapped``.
+    ``holdings`` must have a row for each of a window's symbols.
 
     Supposing that exactly the holdings above some row are capped gives a factor by which the rest
     must grow. Every wrong guess gives too small a factor, so the greatest is the right one.
     """
     if multiple < 1:
         raise ValueError("A cap below the equal weight cannot be met")
-    rising = Window.partitionBy(*WINDOW).orderBy("uncapped", "symbol")
-    so_far = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    n = F.count("*").over(everything)
-    limit = multiple / n
-    if cap is not None:
-        message = F.format_string(f"The cap {cap} is below 1/%d in %s on %s", n, *WINDOW[:2])
-        limit = F.when(1 / n <= cap, float(cap)).otherwise(F.raise_error(message))
-    left_over = 1 - (n - F.row_number().over(rising)) * F.col("cap")
-    factor = F.max("factor").over(everything)
-    return (
-        holdings.withColumnRenamed("weight", "uncapped")
-        .withColumn("cap", limit)
-        .withColumn("factor", F.try_divide(left_over, F.sum("uncapped").over(so_far)))
-        .withColumn("weight", F.least("cap", factor * F.col("uncapped")))
-        .drop("factor")
-    )
+    rows = checkpoint(holdings.withColumnRenamed("weight", "uncapped"))
+    windows = Groups.measure(rows, WINDOW)
+    n = F.col("n_symbols")
+    if cap is not None and (short := rows.where(1 / n > cap).first()):
+        raise ValueError(
+            f"The cap {cap} is below 1/{short.n_symbols} in {short.universe} on {short.window_end}"
+        )
+
+    limit = multiple / n if cap is None else F.lit(float(cap))
+    rising = windows.ranked(rows.withColumn("cap", limit), "uncapped", "symbol", amount="uncapped")
+    left_over = 1 - (n - F.col("last_rank")) * F.col("cap")
+    scaled = windows.with_totals(rising, factor=F.max(F.try_divide(left_over, "running_amount")))
+    weight = F.least("cap", F.col("factor") * F.col("uncapped"))
+    return scaled.select(*rows.columns, "cap", weight.alias("weight"))
 
 
 def signal_scores(panel: ReturnPanel, signals: DataFrame, max_score: float = 3.0) -> DataFrame:
@@ -158,7 +156,8 @@ def signal_scores(panel: ReturnPanel, signals: DataFrame, max_score: float = 3.0
     known = checkpoint(panel.rows.join(signals, ["universe", "window_end", "symbol"], "left"))
     deviations = F.zeroifnull(F.try_divide(signal - F.col("mean"), "deviation"))
     score = F.greatest(F.lit(-max_score), F.least(F.lit(max_score), deviations)).alias("score")
-    compared = _with_totals(known, mean=F.avg(signal), deviation=F.stddev_pop(signal))
+    windows = Groups.measure(known, WINDOW)
+    compared = windows.with_totals(known, mean=F.avg(signal), deviation=F.stddev_pop(signal))
     return compared.select(*WINDOW, "symbol", signal, score)
 
 
@@ -254,11 +253,5 @@ def _budgets_by_blocks(panel: ReturnPanel, budgeted: DataFrame) -> DataFrame:
 
 
 def _as_shares(rows: DataFrame, column: str) -> DataFrame:
-    summed = _with_totals(rows, total=F.sum(column))
+    summed = Groups(WINDOW, split=True).with_totals(rows, total=F.sum(column))
     return summed.withColumn(column, F.col(column) / F.col("total")).drop("total")
-
-
-def _with_totals(rows: DataFrame, **aggregates: Column) -> DataFrame:
-    """Add aggregates of each row's window, without bringing the window together in one task."""
-    totals = rows.groupBy(*WINDOW).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return rows.join(totals, list(WINDOW))

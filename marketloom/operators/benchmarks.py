@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.operators.partitioning import fan_out
 from marketloom.operators.universes import merged_spans, span_covers
+from marketloom.partitioning import fan_out
+from marketloom.scratch import checkpoint
 from marketloom.settings import MAIN_UNIVERSE
-from marketloom.sources.scratch import checkpoint
 
 # An estimated percentile is off by at most one in this many positions.
 PERCENTILE_ACCURACY = 2_000

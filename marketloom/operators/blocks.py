@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from marketloom.functions import matrices
 from marketloom.operators.panel import WINDOW, ReturnPanel
-from marketloom.operators.partitioning import spread
+from marketloom.partitioning import spread
 from marketloom.settings import vectors_per_task
 
 # The columns of a result, in the order of its schema. NaN stands for null.

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import matrices
 from marketloom.operators.blocks import in_tiles
-from marketloom.operators.partitioning import shuffled, spread
+from marketloom.partitioning import shuffled, spread
+from marketloom.scratch import checkpoint
 from marketloom.settings import vectors_per_task
-from marketloom.sources.scratch import checkpoint
 
 SKETCH_WORDS = 4
 

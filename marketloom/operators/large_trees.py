@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import trees
 from marketloom.operators.blocks import Columns, map_groups
+from marketloom.operators.groups import Groups
 from marketloom.operators.panel import WINDOW
+from marketloom.scratch import saved
 from marketloom.settings import tree_nodes_per_task
-from marketloom.sources.scratch import saved
 
 
 def spanning_trees(edges: DataFrame) -> DataFrame:
@@ -98,11 +99,10 @@ def leaf_positions(edges: DataFrame) -> DataFrame:
     at once. A symbol's place is the sum of the offsets at which its lists were appended.
     """
     batch_size = tree_nodes_per_task(edges.sparkSession)
-    strongest = Window.partitionBy(*WINDOW).orderBy(
-        F.desc_nulls_last("correlation"), F.least("node", "target"), F.greatest("node", "target")
-    )
-    own_batch = F.floor((F.row_number().over(strongest) - 1) / batch_size)
-    nodes = saved(_rooted(edges).withColumn("own_batch", own_batch))
+    ends = F.least("node", "target"), F.greatest("node", "target")
+    ranked = Groups(WINDOW, split=True).ranked(_rooted(edges), F.desc("correlation"), *ends)
+    own_batch = F.floor((F.col("first_rank") - 1) / batch_size).alias("own_batch")
+    nodes = saved(ranked.select(*WINDOW, "node", "target", "correlation", own_batch))
 
     per_batch = [*WINDOW, "batch"]
     batches = F.explode(F.sequence(F.lit(0), F.floor((F.col("n_symbols") - 2) / batch_size)))
@@ -112,7 +112,7 @@ def leaf_positions(edges: DataFrame) -> DataFrame:
     for end in ("node", "target"):
         at_end = lists.toDF(*per_batch, end, f"{end}_head", f"{end}_size")
         links = links.join(at_end, [*per_batch, end])
-    links = links.withColumns({"a": F.least("node", "target"), "b": F.greatest("node", "target")})
+    links = links.withColumns(dict(zip("ab", ends)))
 
     appended = map_groups(links, per_batch, _append_lists, "node string, target string, offset int")
     first = nodes.where(F.col("target").isNull()).select(*WINDOW, "node")

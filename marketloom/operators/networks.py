@@ -20,8 +20,8 @@ from marketloom.operators.blocks import Columns, Tile, map_groups, map_tiles
 from marketloom.operators.panel import WINDOW, ReturnPanel, WindowRows
 from marketloom.operators.risk import MARKET
 from marketloom.operators.windows import WindowSchedule
+from marketloom.scratch import checkpoint
 from marketloom.settings import tree_nodes_per_task, vectors_per_task
-from marketloom.sources.scratch import checkpoint
 
 _EDGE_SCHEMA = "symbol_a string, symbol_b string, correlation double"
 

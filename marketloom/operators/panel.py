@@ -7,11 +7,11 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.partitioning import fan_out, hot_symbols, shuffled
 from marketloom.operators.universes import span_covers
 from marketloom.operators.windows import WindowSchedule, member_histories, symbol_windows
+from marketloom.partitioning import fan_out, hot_symbols, shuffled
+from marketloom.scratch import checkpoint
 from marketloom.settings import MIN_NETWORK_SYMBOLS
-from marketloom.sources.scratch import checkpoint
 
 # One universe in one window. Its number of eligible symbols travels with the key.
 WINDOW = ("universe", "window_end", "n_symbols")

@@ -17,11 +17,11 @@ from marketloom.functions.times import utc_date
 from marketloom.operators import blocks
 from marketloom.operators.blocks import Block, Columns
 from marketloom.operators.panel import WINDOW, ReturnPanel
-from marketloom.operators.partitioning import shuffled
 from marketloom.operators.predictions import MODEL, latest_runs
 from marketloom.operators.risk import SHRINKAGE
+from marketloom.partitioning import shuffled
+from marketloom.scratch import checkpoint
 from marketloom.settings import TRADING_DAYS_PER_YEAR, vectors_per_task
-from marketloom.sources.scratch import checkpoint
 
 STRATEGY = ("universe", "portfolio")
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions import csv_text
-from marketloom.operators.partitioning import spread, spread_if_small
+from marketloom.partitioning import ROW_GROUP_BYTES, spread, spread_if_small
 from marketloom.sources.tables import PREDICTIONS
 
 # The header names accepted for each field, most preferred first, when loading predictions ...
@@ -167,7 +167,7 @@ def _chunks(files: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame
     starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(RECORDS_PER_CHUNK))
     chunks = F.transform(starts, lambda start: F.slice("lines", start, RECORDS_PER_CHUNK))
     return (
-        spread_if_small(files, "path")
+        spread_if_small(files, "path", bytes_per_core=ROW_GROUP_BYTES)
         .where(path.endswith(".csv"))
         .withColumn("lines", csv_text.split_records(F.col("content")))
         .withColumn(

@@ -2,14 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import finite
-from marketloom.functions.times import date_constant
-from marketloom.operators.partitioning import fan_out, shuffled, spread_if_small
+from marketloom.functions.times import ONE_DAY, date_constant
+from marketloom.operators.bars import trading_calendar
 from marketloom.operators.returns import daily_returns
 from marketloom.operators.trading_days import TradingCalendar, date_range
+from marketloom.partitioning import fan_out, hot_symbols, shuffled, spread_if_small
+from marketloom.settings import HISTORY_START
 
 MODEL = ("model_name", "version")
 PREDICTION_KEY = ("symbol", "date", "universe", *MODEL)
@@ -30,7 +32,7 @@ def latest_runs(predictions: DataFrame) -> DataFrame:
     ranking = ["run_timestamp", "pred_log_ret"]
     carried = [name for name in predictions.columns if name not in (*PREDICTION_KEY, *ranking)]
     return (
-        spread_if_small(predictions, "date", "symbol")
+        spread_if_small(predictions, "symbol", "date")
         .dropna(subset=["date", "universe", "symbol"])
         .where(finite(F.col("pred_log_ret")).isNotNull())
         .groupBy(*PREDICTION_KEY)
@@ -50,8 +52,7 @@ def returns_for(
 
 def with_outcomes(predictions: DataFrame, returns: DataFrame) -> DataFrame:
     """The predictions that have a realised return, with that return and their ``error``."""
-    paired = predictions.join(shuffled(returns), ["date", "symbol"])
-    return paired.withColumn("error", F.col("pred_log_ret") - F.col("log_ret"))
+    return predictions.join(shuffled(returns), ["symbol", "date"]).select("*", _error())
 
 
 def scored_pairs(
@@ -61,22 +62,32 @@ def scored_pairs(
     return with_outcomes(latest_runs(predictions), returns_for(predictions, fetches, calendar))
 
 
-def overlay(returns: DataFrame, members: DataFrame, latest: DataFrame) -> DataFrame:
-    """Every member's daily log returns, each with the predictions made for it, if any."""
-    key = ["date", "universe", "symbol"]
-    error = F.col("pred_log_ret") - F.col("log_ret")
-    return (
-        fan_out(returns, members)
-        .join(shuffled(latest), key, "left")
-        .select(*key, "log_ret", *MODEL, "pred_log_ret", error.alias("error"))
+def overlay(predictions: DataFrame, fetches: DataFrame, members: DataFrame) -> DataFrame:
+    """Every member's daily log returns, each with the latest predictions made for it, if any.
+
+    Most of history lies before the first prediction, and so stays out of the join.
+    """
+    calendar, hot = trading_calendar(fetches), hot_symbols(members)
+
+    def realised(first: date | None, last: date | None) -> DataFrame:
+        rows = fan_out(daily_returns(fetches, first, last, calendar), members, hot)
+        return rows.select("date", "universe", "symbol", "log_ret")
+
+    first_predicted = max(date_range(predictions)[0] or HISTORY_START, HISTORY_START)
+    earlier = realised(None, first_predicted - ONE_DAY)
+    later = (
+        realised(first_predicted, None)
+        .join(shuffled(latest_runs(predictions)), ["symbol", "date", "universe"], "left")
+        .select(*earlier.columns, *MODEL, "pred_log_ret", _error())
     )
+    return later.unionByName(earlier, allowMissingColumns=True)
 
 
 def coverage(latest: DataFrame, members: DataFrame, returns: DataFrame) -> DataFrame:
     """Per model and day, how much of its universe it predicted and how much can be scored."""
     realised = returns.select("date", "symbol", F.lit(True).alias("is_realised"))
     counts = (
-        latest.join(shuffled(realised), ["date", "symbol"], "left")
+        latest.join(shuffled(realised), ["symbol", "date"], "left")
         .join(members.withColumn("is_member", F.lit(True)), ["universe", "symbol"], "left")
         .groupBy("universe", *MODEL, "date")
         .agg(
@@ -135,3 +146,7 @@ def price_range(keys: DataFrame, *by: str, lookback_days: int = PRICE_LOOKBACK_D
         F.when(start < earliest, earliest).otherwise(start).alias("fetch_from"),
         F.when(end > latest, latest).otherwise(end).alias("fetch_until"),
     )
+
+
+def _error() -> Column:
+    return (F.col("pred_log_ret") - F.col("log_ret")).alias("error")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import finite
-from marketloom.operators.partitioning import shuffled
+from marketloom.partitioning import shuffled
 
 KEY = ["date", "universe", "symbol"]
 VALUES = ("close", "arith_ret", "log_ret")

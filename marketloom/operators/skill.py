@@ -3,12 +3,14 @@
 ``pairs`` are latest predictions with their outcomes, from ``predictions.with_outcomes``.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import same_sign
+from marketloom.operators.groups import Groups
 from marketloom.operators.predictions import MODEL
 from marketloom.operators.trading_days import TradingCalendar
+from marketloom.scratch import checkpoint
 
 SERIES = ("universe", *MODEL)
 
@@ -55,14 +57,12 @@ def rolling_skill(pairs: DataFrame, calendar: TradingCalendar, days: int = 21) -
 
 def rank_correlation(pairs: DataFrame, min_pairs: int = 3) -> DataFrame:
     """Spearman's correlation of predicted and realised returns per universe, model and date."""
-
-    def mean_rank(value: str) -> Column:
-        ordered = Window.partitionBy(*SERIES, "date").orderBy(value)
-        return (F.rank().over(ordered) + F.count("*").over(ordered)) / 2
-
-    ranked = pairs.withColumn("growth", F.col("close") / F.col("prev_close")).withColumns(
-        {"predicted": mean_rank("pred_log_ret"), "realised": mean_rank("growth")}
-    )
+    growth = (F.col("close") / F.col("prev_close")).alias("growth")
+    ranked = checkpoint(pairs.select(*SERIES, "date", "pred_log_ret", growth))
+    days = Groups.measure(ranked, [*SERIES, "date"])
+    mean_rank = (F.col("first_rank") + F.col("last_rank")) / 2
+    for name, value in (("predicted", "pred_log_ret"), ("realised", "growth")):
+        ranked = days.ranked(ranked, value).withColumn(name, mean_rank)
     # The built-in correlation raises on a constant side.
     scale = F.sqrt(F.var_pop("predicted") * F.var_pop("realised"))
     correlation = F.try_divide(F.covar_pop("predicted", "realised"), scale)
@@ -75,13 +75,11 @@ def rank_correlation(pairs: DataFrame, min_pairs: int = 3) -> DataFrame:
 
 def quintile_returns(pairs: DataFrame) -> DataFrame:
     """Mean daily return of five equal-weight baskets, from the lowest prediction to the highest."""
-    ordered = Window.partitionBy(*SERIES, "date").orderBy("pred_log_ret", "symbol")
-    whole_day = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    quintile = (1 + F.floor((F.col("position") - 1) * 5.0 / F.col("n"))).cast("int")
+    rows = checkpoint(pairs.select(*SERIES, "date", "symbol", "pred_log_ret", "arith_ret"))
+    days = Groups.measure(rows, [*SERIES, "date"])
+    quintile = (1 + F.floor((F.col("first_rank") - 1) * 5 / F.col("n"))).cast("int")
     daily = (
-        pairs.withColumns(
-            {"position": F.row_number().over(ordered), "n": F.count("*").over(whole_day)}
-        )
+        days.with_totals(days.ranked(rows, "pred_log_ret", "symbol"), n=F.count("*"))
         .where(F.col("n") >= 5)
         .groupBy(*SERIES, "date", quintile.alias("quintile"))
         .agg(F.count("*").alias("n_pairs"), F.avg("arith_ret").alias("mean_ret"))

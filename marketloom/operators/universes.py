@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.operators.pages import newest_page_symbols
-from marketloom.operators.partitioning import fan_out, spread
 from marketloom.operators.trading_days import TradingCalendar
-from marketloom.sources.scratch import checkpoint
+from marketloom.partitioning import fan_out, spread
+from marketloom.scratch import checkpoint
 
 
 def listed_members(constituents: DataFrame) -> DataFrame:

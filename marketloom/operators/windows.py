@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import series
 from marketloom.functions.matrices import as_lists
-from marketloom.operators.partitioning import map_symbols
 from marketloom.operators.trading_days import TradingCalendar
+from marketloom.partitioning import map_symbols
 from marketloom.settings import MIN_NETWORK_SYMBOLS, TRADING_DAYS_PER_YEAR, WindowRules
 
 _HISTORY_SCHEMA = (

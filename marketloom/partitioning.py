@@ -15,15 +15,17 @@ MAX_BROADCAST_KEYS = 500_000
 # Splitting a symbol's partners into smaller shards than this costs more than it saves.
 MIN_SHARD_ROWS = 100
 
-# The least that Spark hands to one task of a file scan, by default.
-MIN_SPLIT_BYTES = 4 * 1024 * 1024
+# By default, the least that Spark hands to one task of a scan, and the most that Parquet writers
+# put in one row group, which cannot be divided.
+MIN_SPLIT_BYTES = 4 * 2**20
+ROW_GROUP_BYTES = 128 * 2**20
 
 SYMBOLS_PER_BATCH = 128
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage needs to use the whole cluster."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """One task per core, or more if the session explicitly asks for more shuffle partitions."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
@@ -35,11 +37,13 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def spread_if_small(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Spread an input that has too few bytes for its scan to use all cores; leave others alone."""
+def spread_if_small(
+    rows: DataFrame, *keys: Column | str, bytes_per_core: int = MIN_SPLIT_BYTES
+) -> DataFrame:
+    """Spread an input that may be too small for its scan to use all cores; leave others alone."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return spread(rows, *keys) if int(size) < cores * MIN_SPLIT_BYTES else rows
+    return rows.repartition(cores, *keys) if int(size) < cores * bytes_per_core else rows
 
 
 def map_symbols(

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.times import ONE_DAY
 from marketloom.operators import bars, metrics, prediction_files, predictions, returns
-from marketloom.operators.partitioning import only_symbols, shuffled
+from marketloom.partitioning import only_symbols, shuffled
+from marketloom.scratch import checkpoint
 from marketloom.sources.csv_files import write_truth_snapshot
 from marketloom.sources.drop_folder import read_drop
-from marketloom.sources.scratch import checkpoint
 from marketloom.sources.tables import METRICS, PREDICTIONS, TRUTH
 from marketloom.sources.warehouse import Warehouse
 
@@ -128,7 +128,7 @@ def backfill_prediction_truth(
 
     closes = only_symbols(bars.current_closes(in_range), index.rows)
     realised = returns.strict_returns(closes, bars.trading_calendar(in_range))
-    matched = index.rows.join(shuffled(realised), ["date", "symbol"])
+    matched = index.rows.join(shuffled(realised), ["symbol", "date"])
     truth = checkpoint(matched.select(*TRUTH.columns))
     if warehouse is not None:
         warehouse.table(TRUTH).append(truth)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators import reconciliation
+from marketloom.scratch import checkpoint
 from marketloom.settings import INDEX_UNIVERSES
 from marketloom.sources.inputs import Inputs
-from marketloom.sources.scratch import checkpoint
 from marketloom.sources.tables import MEMBERSHIP, METRICS, PREDICTIONS, TRUTH, TableSpec
 from marketloom.sources.warehouse import Warehouse
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from marketloom.functions.times import ONE_DAY
 from marketloom.operators import bars, learning, metrics, predictions, returns, skill
 from marketloom.operators.learning import ForecastModel
+from marketloom.scratch import checkpoint
 from marketloom.sources.csv_files import write_prediction_files
 from marketloom.sources.locations import new_version
-from marketloom.sources.scratch import checkpoint
 from marketloom.sources.tables import METRICS
 from marketloom.sources.warehouse import Warehouse
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from marketloom.functions.times import ONE_DAY
 from marketloom.operators import allocation, bars, universes
 from marketloom.operators.panel import ReturnPanel
-from marketloom.operators.partitioning import only_symbols
 from marketloom.operators.windows import WindowSchedule
+from marketloom.partitioning import only_symbols
+from marketloom.scratch import checkpoint
 from marketloom.settings import (
     HISTORY_START,
     MAIN_UNIVERSE,
@@ -19,7 +20,6 @@ from marketloom.settings import (
     WindowRules,
 )
 from marketloom.sources.inputs import Inputs
-from marketloom.sources.scratch import checkpoint
 from marketloom.sources.tables import TableSpec
 from marketloom.sources.warehouse import Warehouse
 

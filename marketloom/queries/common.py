@@ -8,8 +8,8 @@ from marketloom.operators.panel import ReturnPanel
 from marketloom.operators.universes import listed_members
 from marketloom.plans.maintenance import load_history
 from marketloom.plans.portfolios import rolling_panel
+from marketloom.scratch import new_folder
 from marketloom.sources.inputs import Inputs, read_input
-from marketloom.sources.scratch import new_folder
 from marketloom.sources.tables import TableSpec
 from marketloom.sources.warehouse import Warehouse
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.operators import prediction_files, predictions
 from marketloom.plans import drop
 from marketloom.queries.common import RUN_TIME, fetches_in, loaded_warehouse, new_warehouse
+from marketloom.scratch import checkpoint, new_folder
 from marketloom.sources.inputs import read_input
-from marketloom.sources.scratch import checkpoint, new_folder
 from marketloom.sources.tables import METRICS, PREDICTIONS, TRUTH
 
 

@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.operators import bars, learning, predictions, returns, skill
+from marketloom.operators import bars, learning, predictions, skill
 from marketloom.plans import models
 from marketloom.queries.common import RUN_TIME, fetches_in, members_in, new_warehouse
+from marketloom.scratch import new_folder
 from marketloom.sources.inputs import read_input
-from marketloom.sources.scratch import new_folder
 from marketloom.sources.tables import METRICS
 
 # The first dates that are held out from fitting.
@@ -23,9 +23,8 @@ def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest predictions laid over the realised returns of all members."""
-    daily = returns.daily_returns(fetches_in(spark, data_dir))
-    latest = latest_predictions(spark, data_dir)
-    return predictions.overlay(daily, members_in(spark, data_dir), latest)
+    stored, fetches = _stored(spark, data_dir), fetches_in(spark, data_dir)
+    return predictions.overlay(stored, fetches, members_in(spark, data_dir))
 
 
 def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.times import ONE_DAY
 from marketloom.operators import bars, downloads, gaps, return_audits, returns
-from marketloom.operators.partitioning import fan_out
+from marketloom.partitioning import fan_out
 from marketloom.queries.common import RUN_DATE, RUN_TIME, fetches_in, members_in
 from marketloom.settings import STUDY_START
 from marketloom.sources.inputs import read_input

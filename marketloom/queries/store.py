@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.operators import metrics, reconciliation
 from marketloom.plans import backfill, export, maintenance
 from marketloom.queries.common import RUN_DATE, loaded_warehouse, new_warehouse
+from marketloom.scratch import new_folder
 from marketloom.settings import MAIN_UNIVERSE
 from marketloom.sources.csv_files import read_yearly_files
 from marketloom.sources.inputs import Inputs, read_input
-from marketloom.sources.scratch import new_folder
 from marketloom.sources.tables import MEMBERSHIP, TRUTH
 
 RECENT_START = date(2025, 10, 1)

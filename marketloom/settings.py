@@ -26,6 +26,7 @@ MIN_NETWORK_SYMBOLS = 3
 
 VECTORS_PER_TASK = "spark.marketloom.vectorsPerTask"
 TREE_NODES_PER_TASK = "spark.marketloom.treeNodesPerTask"
+ROWS_PER_SORT = "spark.marketloom.rowsPerSort"
 
 
 @dataclass(frozen=True)
@@ -68,3 +69,8 @@ def vectors_per_task(spark: SparkSession) -> int:
 def tree_nodes_per_task(spark: SparkSession) -> int:
     """The largest tree that one task may walk; larger ones are walked with joins."""
     return int(spark.conf.get(TREE_NODES_PER_TASK, "50000"))
+
+
+def rows_per_sort(spark: SparkSession) -> int:
+    """The largest group that one task may rank; larger ones are cut into ranges."""
+    return int(spark.conf.get(ROWS_PER_SORT, "1000000"))

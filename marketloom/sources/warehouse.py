@@ -14,14 +14,15 @@ from __future__ import annotations
 import hashlib
 import re
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.times import date_constant, dated
-from marketloom.operators.partitioning import broadcast_if_few, shuffled, task_count
+from marketloom.partitioning import broadcast_if_few, shuffled, task_count
+from marketloom.scratch import checkpoint
 from marketloom.sources.locations import Location
-from marketloom.sources.scratch import checkpoint
 from marketloom.sources.tables import MEMBERSHIP, TRUTH, TableSpec
 
 PERIODS = ("month", "day")
@@ -61,6 +62,9 @@ class Warehouse:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root)}"
         )
+        registered = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
+        if str(Location(self.spark, registered)) != str(self.root):
+            raise ValueError(f"The database {self.database} belongs to {registered}")
         return Table(self, spec)
 
     def create_universe_view(self, universe: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.times import utc_date
 from marketloom.operators import prediction_files
-from marketloom.sources.scratch import checkpoint
+from marketloom.scratch import checkpoint
 from marketloom.sources.tables import PREDICTIONS, TableSpec
 from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming.runner import process_available

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.errors import PySparkException
 
 from marketloom.operators import allocation, risk
 from marketloom.plans import portfolios
@@ -39,8 +38,8 @@ def test_a_holding_lifted_over_the_cap_is_capped_too(spark):
 def test_a_cap_below_the_equal_weight_is_refused(spark):
     holdings = holdings_of(spark, [0.5, 0.3, 0.2])
     assert_same_rows(allocation.cap_weights(holdings, cap=1 / 3).select("weight"), [(1 / 3,)] * 3)
-    with pytest.raises(PySparkException, match="below 1/3"):
-        allocation.cap_weights(holdings, cap=0.33).collect()
+    with pytest.raises(ValueError, match="below 1/3"):
+        allocation.cap_weights(holdings, cap=0.33)
     with pytest.raises(ValueError, match="cannot be met"):
         allocation.cap_weights(holdings, multiple=0.99)
 

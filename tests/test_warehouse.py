@@ -66,6 +66,8 @@ def test_a_new_catalog_finds_the_stored_rows(spark, warehouse):
     assert rows_of(reopened.table(TRUTH).read()) == stored
     with pytest.raises(ValueError, match="not partitioned by day"):
         Warehouse(spark, str(warehouse.root), period="day").table(TRUTH)
+    with pytest.raises(ValueError, match="belongs to"):
+        Warehouse(spark, f"{warehouse.root}-other", warehouse.database).table(TRUTH)
 
 
 def test_files_are_sorted_by_key_and_reads_are_pruned_by_date(spark, truth):
