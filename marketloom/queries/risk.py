@@ -87,7 +87,7 @@ def network_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def network_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each universe's tree contracts and rewires from window to window."""
+    """How each universe's tree tightens and rewires from window to window."""
     panel = panel_in(spark, data_dir)
     return networks.stability(networks.spanning_trees(panel), panel.schedule).drop("n_symbols")
 
