@@ -62,8 +62,8 @@ def remove_repeated_windows(
         spans = _count_by_anchor(runs, window)
     else:
         crowded = broadcast_if_few(crowded)
-        calm_spans = _count_by_anchor(runs.join(crowded, "anchor", "left_anti"), window)
-        spans = calm_spans.union(_count_singly(runs.join(crowded, "anchor", "left_semi"), window))
+        calm, hot = (runs.join(crowded, "anchor", how) for how in ("left_anti", "left_semi"))
+        spans = _count_by_anchor(calm, window).union(saved(_count_singly(saved(hot), window)))
     schema = f"n_words bigint, n_removed bigint, spans {anchors.SPANS_TYPE}, kept string"
     return map_texts(anchors.with_spans(docs, spans), lambda: _cut, schema, using=["found"])
 
