@@ -11,7 +11,16 @@ from marketloom.llm.batches import map_texts
 
 UNDETERMINED = "und"
 
-COMPRESSION_LEVEL = 3
+# With a target length, the fast strategy leaves unmatched bytes uncompressed. Sizes then reflect how
+# much of a text the dictionary covers, and a dictionary that matches nothing cannot win.
+COMPRESSION = {
+    "strategy": zstandard.STRATEGY_FAST,
+    "target_length": 1,
+    "min_match": 5,
+    "hash_log": 17,
+    "window_log": 20,
+    "write_content_size": False,
+}
 
 # A long text would soon be its own best dictionary, so it is compressed in pieces of this size.
 PIECE_BYTES = 4096
@@ -97,7 +106,9 @@ def _words_of(text: str) -> bytes:
 def _size_with(content: bytes) -> Callable[[list[bytes]], int]:
     """A function that gives the compressed size of some pieces, without their frames."""
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, dictionary, write_content_size=False)
+    settings = zstandard.ZstdCompressionParameters(**COMPRESSION)
+    dictionary.precompute_compress(compression_params=settings)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
     frame = len(compressor.compress(b""))
     return lambda pieces: sum(len(compressor.compress(piece)) - frame for piece in pieces)
 
