@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm import anchors
@@ -52,13 +52,15 @@ def remove_repeated_bytes(
         F.sum("sightings").alias("seen"), (F.count("*") > runs_per_bucket).alias("crowded")
     )
     buckets = saved(sizes.where("seen > 1").drop("seen"))
-    segments = _segments(docs, runs.join(buckets, "anchor"), min_length)
+    shared = saved(runs.drop("sightings").join(buckets, "anchor"))
 
+    # Nothing is saved from here on, so that all joins with the texts share one shuffle of them.
     kernel = partial(_repeated_suffixes, min_length=min_length)
-    calm = segments.where("NOT crowded").drop("crowded")
-    spans = map_groups(calm, "anchor", kernel, anchors.SPAN_SCHEMA, SEGMENTS_PER_CALL)
+    segments = _segments(docs, shared.where("NOT crowded"), min_length)
+    spans = map_groups(segments, "anchor", kernel, anchors.SPAN_SCHEMA, SEGMENTS_PER_CALL)
     if not buckets.where("crowded").isEmpty():
-        spans = spans.union(_crowded_spans(segments.where("crowded"), min_length))
+        crowded = _segments(docs, shared.where("crowded"), min_length)
+        spans = spans.union(_crowded_spans(crowded, min_length))
     schema = f"n_bytes bigint, n_removed bigint, spans {anchors.SPANS_TYPE}, kept binary"
     return map_texts(anchors.with_spans(docs, spans), lambda: _cut, schema, using=["found"])
 
@@ -77,14 +79,14 @@ def _runs(docs: DataFrame, min_length: int) -> DataFrame:
 
 def _segments(docs: DataFrame, runs: DataFrame, min_length: int) -> DataFrame:
     """Fetch for each run the bytes that hold the first ``min_length`` of all its suffixes."""
-    run = F.struct("anchor", "crowded", "start", "n_suffixes")
+    run = F.struct("anchor", "start", "n_suffixes")
     wanted = runs.groupBy(*ROW_KEY).agg(F.collect_set(run).alias("runs"))
     segment = F.substring("data", F.col("start") + 1, F.col("n_suffixes") + min_length - 1)
     return (
         join_on_row(docs, wanted, "inner")
         .withColumn("data", F.col("text").cast("binary"))
         .select(*ROW_KEY, "data", F.inline("runs"))
-        .select(*ROW_KEY, "anchor", "crowded", "start", segment.alias("segment"))
+        .select(*ROW_KEY, "anchor", "start", segment.alias("segment"))
     )
 
 
@@ -109,20 +111,24 @@ def _repeated_suffixes(runs: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
 
 
 def _crowded_spans(segments: DataFrame, min_length: int) -> DataFrame:
-    """The repeats in buckets too large for a task. Strings are shuffled as their SHA-256."""
-    digest = F.unhex(F.sha2("segment", 256)).alias("digest")
+    """The repeats in buckets too large for a task. Strings are shuffled as 128-bit digests."""
+
+    def digest_of(data: Column | str) -> Column:
+        return F.unhex(F.substring(F.sha2(data, 256), 1, 32))
+
+    digest = digest_of("segment").alias("digest")
     steps = F.explode(F.sequence(F.lit(0), F.length("segment") - min_length)).alias("step")
-    prefix = F.unhex(F.sha2(F.substring("segment", F.col("step") + 1, F.lit(min_length)), 256))
-    suffixes = saved(
-        segments.groupBy("segment")
+    prefix = digest_of(F.substring("segment", F.col("step") + 1, F.lit(min_length)))
+    suffixes = (
+        segments.groupBy("anchor", "segment")
         .agg(digest, F.count("*").alias("copies"))
         .select("*", steps)
-        .select("digest", "copies", "step", prefix.alias("prefix"))
+        .withColumn("prefix", prefix)
     )
-    repeated = saved(suffixes.groupBy("prefix").agg(F.sum("copies").alias("seen")).where("seen > 1"))
+    repeated = suffixes.groupBy("anchor", "prefix").agg(F.sum("copies").alias("seen"))
     # Repeats that start less than their length apart overlap, so their ends describe them all.
-    stretches = saved(
-        suffixes.join(repeated, "prefix", "left_semi")
+    stretches = (
+        suffixes.join(repeated.where("seen > 1"), "prefix", "left_semi")
         .groupBy("digest", F.floor(F.col("step") / min_length).alias("stretch"))
         .agg(F.min("step").alias("first"), F.max("step").alias("last"))
     )
