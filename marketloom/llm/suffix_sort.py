@@ -2,6 +2,8 @@
 
 Suffixes are not moved. Each has a *rank*, the place in the suffix array at which its group begins,
 and sorting splits groups until only suffixes that are equal up to the depth limit share a rank.
+Groups are split by their leading bytes, then by multikey quicksort to a shallow depth, and those
+that remain, with long common prefixes, by blind tries.
 """
 
 import numpy as np
@@ -9,8 +11,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from marketloom.llm.batches import run_starts
 
+LEADING_BYTES = 4
 KEY_BYTES = 8
-SHALLOW_DEPTH = 24
+SHALLOW_KEYS = 2
+
+# So many pairs of suffixes stay in a core's cache.
+PAIRS_PER_STEP = 512
 
 
 def suffix_ranks(data: bytes, starts: np.ndarray, buckets: np.ndarray, depth: int) -> np.ndarray:
@@ -22,72 +28,89 @@ def suffix_ranks(data: bytes, starts: np.ndarray, buckets: np.ndarray, depth: in
         buckets: The bucket of each suffix. Buckets are adjacent and keep their order.
         depth: Suffixes that agree this far count as equal and get the same rank.
     """
-    ranks = _group_heads(buckets)
-    shallow = min(SHALLOW_DEPTH, depth - 1) // KEY_BYTES * KEY_BYTES
-    tied = _multikey_quicksort(data, starts, ranks, shallow) if shallow else np.arange(len(starts))
-    tails = sliding_window_view(np.frombuffer(data, np.uint8), depth - shallow)
-    _sort_in_blind_tries(tails, starts + shallow, ranks, tied)
+    keys_at = np.ndarray(len(data), ">u8", data + bytes(KEY_BYTES), strides=1)
+    leading = min(LEADING_BYTES, depth - 1)
+    n_keys = min(SHALLOW_KEYS, (depth - 1 - leading) // KEY_BYTES)
+    shallow = leading + n_keys * KEY_BYTES
+
+    first_bytes = (keys_at[starts] >> 8 * (KEY_BYTES - leading)).astype(np.int64)
+    ranks = _ranks_by(_group_heads(buckets) << 8 * leading | first_bytes)
+    tied = np.flatnonzero(np.bincount(ranks)[ranks] > 1)
+    tied = _multikey_quicksort(keys_at[leading:], starts, ranks, tied, n_keys)
+    tails = sliding_window_view(np.frombuffer(data, np.uint8, offset=shallow), depth - shallow)
+    _sort_in_blind_tries(tails, starts, ranks, tied)
     return ranks
 
 
 def _multikey_quicksort(
-    data: bytes, starts: np.ndarray, ranks: np.ndarray, shallow: int
+    keys_at: np.ndarray, starts: np.ndarray, ranks: np.ndarray, members: np.ndarray, n_keys: int
 ) -> np.ndarray:
-    """Refine the ranks by the first ``shallow`` bytes, and return the suffixes that still tie.
+    """Refine the members' ranks by their next keys, and return those that still tie.
 
     Each pass parts every group three ways around a pivot, and the equal part moves on to its next
     key. A key is eight bytes, read as one big-endian number.
     """
-    keys_at = np.ndarray(len(data) - KEY_BYTES + 1, ">u8", data, strides=1).astype(np.uint64)
-    pivots = np.empty(len(starts), np.uint64)
     # A group's last member becomes its pivot, so shuffling guards against sorted input.
-    active = np.random.default_rng(0).permutation(len(starts))
-    groups, depths = ranks[active], np.zeros(len(starts), np.int8)
+    members = np.random.default_rng(0).permutation(members)
+    depths = np.zeros(len(members), np.int64)
+    pivot_of = np.empty(len(starts), np.int64)
     tied = []
-    while len(active):
-        keys = keys_at[starts[active] + depths]
-        pivots[groups] = keys
-        pivot = pivots[groups]
-        parts = 3 * groups + (keys >= pivot) + (keys > pivot)
+    while True:
+        tied.append(members[depths == n_keys])
+        members, depths = members[depths < n_keys], depths[depths < n_keys]
+        if not len(members):
+            return np.concatenate(tied)
+        groups, keys = ranks[members], keys_at[starts[members] + KEY_BYTES * depths]
+        pivot_of[groups] = np.arange(len(members))
+        pivots = pivot_of[groups]
+        equal, above = keys == keys[pivots], keys > keys[pivots]
+        parts = 3 * pivots + equal + 2 * above
         sizes = np.bincount(parts)
-        equal = keys == pivot
-        groups += (keys >= pivot) * sizes[3 * groups] + (keys > pivot) * sizes[parts - 1]
-        depths += equal * np.int8(KEY_BYTES)
-        ranks[active] = groups
-
+        ranks[members] = groups + (equal | above) * sizes[3 * pivots] + above * sizes[3 * pivots + 1]
         shared = sizes[parts] > 1
-        tied.append(active[shared & (depths == shallow)])
-        going = np.flatnonzero(shared & (depths < shallow))
-        active, groups, depths = active[going], groups[going], depths[going]
-    return np.concatenate(tied)
+        members, depths = members[shared], (depths + equal)[shared]
 
 
 def _sort_in_blind_tries(
     tails: np.ndarray, starts: np.ndarray, ranks: np.ndarray, members: np.ndarray
 ) -> None:
-    """Order each group of members through its blind trie, all tries growing a level per pass.
+    """Order each group of members through its blind trie, all tries growing by one path per pass.
 
-    A node keeps no label, only the offset at which its suffixes first differ, and has a child for
-    each byte at that offset. A long common prefix thus costs one step. Leaves are ranked in order.
+    A blind trie keeps no labels, only the offsets at which its suffixes part and their bytes there.
+    One comparison with a leaf therefore shows where a suffix branches off the path to that leaf,
+    however long their common prefix. The branches are ranked in order, and grow in the next pass.
     """
-    witnesses = np.empty(len(starts), np.int64)
-    skips = np.empty(len(starts), np.int64)
-    length = tails.shape[1]
+    leaf_of, length = np.empty(len(starts), np.int64), tails.shape[1]
     while len(members):
-        nodes = ranks[members]
-        witnesses[nodes], skips[nodes] = members, length
-        others = members[witnesses[nodes] != members]
-        differs = tails[starts[others]] != tails[starts[witnesses[ranks[others]]]]
-        offsets = differs.argmax(axis=1)
-        unequal = differs[np.arange(len(others)), offsets]
-        np.minimum.at(skips, ranks[others[unequal]], offsets[unequal])
-
-        members = members[skips[nodes] < length]
-        nodes = ranks[members]
-        children = nodes * 256 + tails[starts[members], skips[nodes]]
-        order = np.argsort(children)
-        members = members[order]
-        ranks[members] += _group_heads(children[order]) - _group_heads(nodes[order])
+        tries, own = ranks[members], starts[members]
+        leaf_of[tries] = own
+        leaves = leaf_of[tries]
+        offsets = _first_differences(tails, own, leaves)
+        byte, on_path = tails[own, offsets], tails[leaves, offsets]
+        # Lesser branches are met on the way down to the leaf, and greater ones on the way back.
+        turn = np.select([byte < on_path, byte > on_path], [offsets, 2 * length - offsets], length)
+        branches = (tries * (2 * length + 1) + turn) * 256 + byte
+
+        order = np.argsort(branches)
+        members, heads = members[order], _group_heads(branches[order])
+        ranks[members] += heads - _group_heads(tries[order])
+        members = members[(np.bincount(heads)[heads] > 1) & (turn[order] != length)]
+
+
+def _first_differences(tails: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The offset at which each pair of tails first differs, or zero if they are equal."""
+    offsets, pairs = np.zeros(len(left), np.int64), np.flatnonzero(left != right)
+    for first in range(0, len(pairs), PAIRS_PER_STEP):
+        some = pairs[first : first + PAIRS_PER_STEP]
+        offsets[some] = (tails[left[some]] != tails[right[some]]).argmax(axis=1)
+    return offsets
+
+
+def _ranks_by(values: np.ndarray) -> np.ndarray:
+    """For each value, how many are less."""
+    order, ranks = np.argsort(values), np.empty(len(values), np.int64)
+    ranks[order] = _group_heads(values[order])
+    return ranks
 
 
 def _group_heads(groups: np.ndarray) -> np.ndarray:
