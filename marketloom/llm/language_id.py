@@ -1,7 +1,9 @@
 """Language identification by compression: a text is shortest with its own language's dictionary."""
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from string import ascii_lowercase
+from zlib import crc32
 
 import zstandard
 from pyspark.sql import DataFrame, Window
@@ -25,6 +27,9 @@ COMPRESSION = {
 # A long text would soon be its own best dictionary, so it is compressed in pieces of this size.
 PIECE_BYTES = 4096
 
+# The compressor seeks no match in the last bytes of its input, and none at all in a short one.
+_FILLER = bytes(32)
+
 _ONLY_LETTERS = bytes(
     byte if byte > 127 or chr(byte) in ascii_lowercase else ord(" ") for byte in range(256)
 )
@@ -39,7 +44,8 @@ def fit_dictionaries(
     """The content of a raw zstandard dictionary for each language, from a bounded sample.
 
     The sample is the distinct texts with the least hashes, so it depends neither on the order of
-    the rows nor on how often one is repeated. Rows without a ``lang`` or a letter teach nothing.
+    the rows nor on how often one is repeated. Rows without a ``lang`` or a letter teach nothing. A
+    dictionary lists the sample's words, the most widespread last, where they are cheapest to cite.
 
     Args:
         labelled: Rows with ``text`` and ``lang``; other columns are ignored.
@@ -65,10 +71,13 @@ def fit_dictionaries(
         .select("lang", "draw", F.substring("text", skipped + 1, F.lit(chars_per_row)))
         .distinct()
     )
-    contents = {}
-    for lang, _, excerpt in sorted(excerpts.collect()):
-        contents.setdefault(lang, []).append(_words_of(excerpt))
-    return {lang: b" ".join(parts) for lang, parts in contents.items()}
+    spreads = defaultdict(Counter)
+    for lang, _, excerpt in excerpts.collect():
+        spreads[lang].update(set(_words_of(excerpt)))
+    return {
+        lang: _framed(b" ".join(sorted(words, key=lambda word: (words[word], crc32(word), word))))
+        for lang, words in spreads.items()
+    }
 
 
 def identify_languages(
@@ -99,8 +108,12 @@ def identify_languages(
     return map_texts(docs, lambda: _classifier(shared.value, min_margin), schema, carry)
 
 
-def _words_of(text: str) -> bytes:
-    return b" ".join(text.lower().encode().translate(_ONLY_LETTERS).split())
+def _words_of(text: str) -> list[bytes]:
+    return text.lower().encode().translate(_ONLY_LETTERS).split()
+
+
+def _framed(words: bytes) -> bytes:
+    return b" " + words + b" " + _FILLER
 
 
 def _size_with(content: bytes) -> Callable[[list[bytes]], int]:
@@ -120,8 +133,8 @@ def _classifier(dictionaries: Mapping[str, bytes], min_margin: float) -> Callabl
         text = data.decode(errors="replace")
         if not measures or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0.0, True
-        words = _words_of(text)
-        pieces = [words[at : at + PIECE_BYTES] for at in range(0, len(words), PIECE_BYTES)]
+        words = b" ".join(_words_of(text))
+        pieces = [_framed(words[at : at + PIECE_BYTES]) for at in range(0, len(words), PIECE_BYTES)]
         (best, lang), *others = sorted((size(pieces), lang) for lang, size in measures.items())
         score = 1 / (1 + sum(256.0 ** (best - size) for size, _ in others))
         margin = 1 - best / others[0][0] if others else 1.0
