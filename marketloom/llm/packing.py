@@ -138,7 +138,7 @@ def _pack_shard(shard: pa.RecordBatch, costs: Mapping[int, float]) -> pa.RecordB
     numbers, positions, capacities = zip(*best_fit(pieces["n_tokens"].to_pylist(), costs))
     first_id = shard["shard"][0].as_py() << 32
     return (
-        pieces.append_column("sequence_id", [first_id + number for number in numbers])
-        .append_column("position", positions)
-        .append_column("capacity", capacities)
+        pieces.append_column("sequence_id", pa.array(first_id + number for number in numbers))
+        .append_column("position", pa.array(positions))
+        .append_column("capacity", pa.array(capacities))
     )
