@@ -120,7 +120,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def marked_spans(
     runs: pa.RecordBatch, n_windows: np.ndarray, marked: np.ndarray, window: int
 ) -> pa.RecordBatch:
-    """Rows of ``SPAN_SCHEMA`` that cover the marked windows, given one mark per window of the runs."""
+    """Rows of ``SPAN_SCHEMA`` that cover the marked windows, given a mark for each window."""
     rows = np.repeat(np.arange(len(runs)), n_windows)[marked]
     starts = ranges(runs["start"].to_numpy(), n_windows)[marked].astype(np.int32)
     heads = run_starts(rows, starts - np.arange(len(starts)))

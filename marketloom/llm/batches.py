@@ -20,7 +20,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
-    """The positions at which any of the columns differs from its value before, the first included."""
+    """The first position, and those at which any of the columns differs from its value before."""
     changed = np.zeros(len(columns[0]), dtype=bool)
     changed[:1] = True
     for values in columns:

@@ -69,9 +69,9 @@ def _mix(grams: DataFrame, depth: int, at_leaves: bool) -> DataFrame:
     deep = weighed.withColumn("parent", _shortened(F.col("gram"), levels))
     sums = (F.sum(name).alias(name) for name in ("count", *(f"evidence{bit}" for bit in BITS)))
     parents = deep.groupBy(F.col("parent").alias("gram")).agg(*sums)
-    shallow = _mix(parents, depth - levels, at_leaves=False).select(
-        F.col("gram").alias("parent"),
-        *(F.col(f"{name}{bit}").alias(f"top_{name}{bit}") for name in ("mixed", "rest") for bit in BITS),
+    shallow = _mix(parents, depth - levels, at_leaves=False).selectExpr(
+        "gram AS parent",
+        *(f"{name}{bit} AS top_{name}{bit}" for name in ("mixed", "rest") for bit in BITS),
     )
     return deep.join(shallow, "parent").selectExpr(
         "gram",

@@ -16,7 +16,8 @@ ROW_KEY_SCHEMA = "doc_id bigint, text_hash bigint"
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table ``documents.parquet`` of a folder."""
-    return spread_if_small(spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{folder}/documents.parquet"))
+    reader = spark.read.schema(DOCUMENT_SCHEMA)
+    return spread_if_small(reader.parquet(f"{folder}/documents.parquet"))
 
 
 def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:

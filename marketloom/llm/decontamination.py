@@ -65,7 +65,10 @@ def find_contamination(
     passes = math.ceil((windows.agg(F.sum(size)).first()[0] or 1) / automaton_bytes)
 
     with_text = list(dict.fromkeys([*carry, "text"]))
-    so_far = {"item_ids": F.array().cast("array<string>"), "word_spans": F.array().cast("array<array<int>>")}
+    so_far = {
+        "item_ids": F.array().cast("array<string>"),
+        "word_spans": F.array().cast("array<array<int>>"),
+    }
     found = docs.select(with_text).withColumns(so_far)
     for number in range(passes):
         share = windows.where(F.pmod(F.xxhash64("pattern", "item_id"), passes) == number)

@@ -13,8 +13,8 @@ from marketloom.llm.batches import map_texts
 
 UNDETERMINED = "und"
 
-# With a target length, the fast strategy leaves unmatched bytes uncompressed. Sizes then reflect how
-# much of a text the dictionary covers, and a dictionary that matches nothing cannot win.
+# With a target length, the fast strategy leaves unmatched bytes uncompressed. Sizes then reflect
+# how much of a text the dictionary covers, and a dictionary that matches nothing cannot win.
 COMPRESSION = {
     "strategy": zstandard.STRATEGY_FAST,
     "target_length": 1,
@@ -101,7 +101,7 @@ def identify_languages(
 
     Returns:
         The carried columns, ``lang_pred``, ``score`` (its share of the probability that the code
-        lengths imply), ``margin`` (the part of the runner-up's size that it saves) and ``rejected``.
+        lengths imply), ``margin`` (the share of the runner-up's size saved) and ``rejected``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
     schema = "lang_pred string, score double, margin double, rejected boolean"

@@ -1,4 +1,4 @@
-"""The wording of common licences, by SPDX identifier: short notices, headers and opening clauses."""
+"""The wording of common licences, by SPDX identifier: notices, headers and opening clauses."""
 
 _GNU_LICENCES = {
     "GPL-2.0": ("GNU General Public License", "2"),

@@ -36,8 +36,8 @@ def scan_licences(
 
     Notices are sought in the whole text, as they may close a file as well as head it; a licence
     file is also compared whole. The most similar template wins, ties going to the first licence by
-    name, but a bare reservation of rights yields to any licence. A directory is licensed by the best
-    of its licence files. If none is recognised it is ``NOASSERTION``, and inherits nothing.
+    name, but a bare reservation of rights yields to any licence. A directory is licensed by the
+    best of its licence files. If none is recognised it is ``NOASSERTION``, and inherits nothing.
 
     A null text states nothing, and a file with a null path has no directory. Empty steps in a path
     are skipped. Repeated rows and paths are each returned.
@@ -71,7 +71,8 @@ def scan_licences(
     passages = spread(distinct.select("notices", F.posexplode("passages")), "notices")
     similar = _similarities(passages.toDF("notices", "place", "passage"), templates)
     best = F.min(_match(F.col("licence"), F.col("similarity"))).alias("match")
-    matches = saved(similar.where(F.col("similarity") >= min_similarity).groupBy("notices").agg(best))
+    close = similar.where(F.col("similarity") >= min_similarity)
+    matches = saved(close.groupBy("notices").agg(best))
 
     unknown = F.when(F.col("is_licence_file"), _match(F.lit(UNRECOGNISED), F.lit(0.0)))
     match = F.coalesce("match", unknown).alias("match")
@@ -94,13 +95,11 @@ def _passages(text: Column, is_licence_file: Column) -> Column:
     """The distinct runs of lines that begin with a cue, and the whole text of a licence file."""
 
     def runs(lines: Column) -> Column:
-        cued = F.array_compact(F.transform(lines, lambda line, at: F.when(line.rlike(CUE), at + 1)))
-        return F.flatten(
-            F.transform(
-                cued,
-                lambda at: F.array(*(F.concat_ws(" ", F.slice(lines, at, n)) for n in NOTICE_LINES)),
-            )
-        )
+        def runs_from(first: Column) -> Column:
+            return F.array(*(F.concat_ws(" ", F.slice(lines, first, n)) for n in NOTICE_LINES))
+
+        cued = F.transform(lines, lambda line, at: F.when(line.rlike(CUE), runs_from(at + 1)))
+        return F.flatten(F.array_compact(cued))
 
     # Sentences count as lines, so that a notice is also found in the middle of a paragraph.
     notices = F.when(text.rlike(CUE), let(F.split(text, r"\n|\. (?=\p{Lu})"), runs))
@@ -128,8 +127,10 @@ def _similarities(passages: DataFrame, templates: Sequence[tuple[str, str]]) ->
     index, rarest = _inverted_index(passages.sparkSession, templates)
 
     def terms(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(F.get(words, at - 1), F.lit(" "), word))
-        return F.concat(words, F.array_compact(pairs))
+        def with_previous(word: Column, at: Column) -> Column:
+            return F.concat(F.get(words, at - 1), F.lit(" "), word)
+
+        return F.concat(words, F.array_compact(F.transform(words, with_previous)))
 
     words = F.regexp_extract_all(F.lower("passage"), F.lit(_WORD), 0)
     counts = passages.select("notices", "place", F.explode(let(words, terms)).alias("term"))
@@ -162,8 +163,8 @@ def _inverted_index(
         norm = math.hypot(*weights.values())
         for term, weight in weights.items():
             postings[term].append({"template": number, "licence": licence, "weight": weight / norm})
-    table = pa.table({"term": list(idf), "idf": list(idf.values()), "postings": list(postings.values())})
-    return spark.createDataFrame(table), max(idf.values())
+    columns = {"term": list(idf), "idf": list(idf.values()), "postings": list(postings.values())}
+    return spark.createDataFrame(pa.table(columns)), max(idf.values())
 
 
 def _inherited(stated: DataFrame) -> DataFrame:

@@ -121,7 +121,8 @@ def _block_rows(slices: Iterable[pa.RecordBatch], depth: int) -> Batches:
         lines = [b" ".join(text.lower().split()) for text in as_bytes(batch["text"])]
         weights = 1 - batch["held_out"].cast(pa.int64()).to_numpy()
         for name, (units, sizes) in (("token", _tokens(lines)), ("gram", _grams(lines, depth))):
-            rows = pa.concat_tables([tallies[name], pa.table({name: units, "count": weights.repeat(sizes)})])
+            added = pa.table({name: units, "count": weights.repeat(sizes)})
+            rows = pa.concat_tables([tallies[name], added])
             summed = rows.group_by(name, use_threads=False).aggregate([("count", "sum")])
             tallies[name] = summed.rename_columns({"count_sum": "count"})
         yield pa.record_batch(

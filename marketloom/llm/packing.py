@@ -52,7 +52,7 @@ def pack_documents(
     Args:
         docs: Rows with ``doc_id`` and ``text``; other columns are ignored.
         tokenizer: What counts the tokens.
-        costs: The permitted lengths and what a sequence of each costs; see :func:`transformer_costs`.
+        costs: The permitted lengths and the cost of each; by default :func:`transformer_costs`.
         pieces_per_shard: About how many pieces one task packs together.
 
     Returns:
@@ -113,7 +113,7 @@ def token_sequences(docs: DataFrame, placements: DataFrame, tokenizer: Tokenizer
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int, int, int]]:
-    """The bin, the position in it and its final capacity for each size, placed in the given order."""
+    """Place the sizes in order, and give each its bin, its position and the bin's capacity."""
     by_rate = sorted(costs, key=lambda length: (costs[length] / length, -length))
     by_cost = sorted(costs, key=lambda length: (costs[length], length))
     rooms, loads, places = [], [], []

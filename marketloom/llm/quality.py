@@ -35,7 +35,7 @@ def mask_of(rules: Iterable[str]) -> int:
 
 @dataclass(frozen=True)
 class Policy:
-    """A named choice of rules. Publish a change under a new version, so that runs can be compared."""
+    """A named choice of rules. Give a changed one a new version, so that runs can be compared."""
 
     version: str
     rules: tuple[str, ...]
@@ -57,8 +57,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """The ledger of some documents: ``doc_id``, the measurements and ``failed_bits``.
 
     Words are separated by ASCII white space, and lines by line feeds. A null or empty text measures
-    zero throughout and is too short. A value exactly on a threshold passes. Rows are measured singly
-    and whole, without a shuffle, so ids may be null and rows repeated. Other columns are ignored.
+    zero throughout and is too short. A value on a threshold passes. Rows are measured singly and
+    whole, without a shuffle, so ids may be null and rows repeated. Other columns are ignored.
 
     The measurements are ``n_words``; the code points in words (``word_chars``), of which some are
     ``n_letters``, ``n_capitals`` and ``n_symbols`` (``#*$%&|<>``); ``n_lines`` that have a word, of
@@ -98,7 +98,7 @@ def store_ledger(docs: DataFrame, folder: str) -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = PROSE_POLICY) -> DataFrame:
-    """The ledger with the ``policy`` version, whether a row is ``kept``, and its ``reasons`` if not."""
+    """The ledger with the ``policy``, whether each row is ``kept``, and the ``reasons`` if not."""
     failed = (F.when(~Policy(name, (name,)).keeps(), name) for name in policy.rules)
     reasons = F.array_compact(F.array(*failed).cast("array<string>"))
     return ledger.withColumns(
@@ -147,15 +147,17 @@ def _count_chars(pattern: str) -> Column:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in windows that occur twice. Most texts have none, and are not sorted."""
     n_windows = F.size(words) - (REPEAT_WINDOW - 1)
-    shifted = (F.slice(words, skip + 1, n_windows).alias(f"w{skip}") for skip in range(REPEAT_WINDOW))
+    places = [f"word{skip}" for skip in range(REPEAT_WINDOW)]
+    shifted = (F.slice(words, skip + 1, n_windows).alias(name) for skip, name in enumerate(places))
     phrases = F.transform(
-        F.arrays_zip(*shifted),
-        lambda window: F.concat_ws(" ", *(window[f"w{skip}"] for skip in range(REPEAT_WINDOW))),
+        F.arrays_zip(*shifted), lambda window: F.concat_ws(" ", *(window[name] for name in places))
     )
 
+    def numbered(phrase: Column, at: Column) -> Column:
+        return F.struct(phrase.alias("phrase"), at.alias("at"))
+
     def covered(phrases: Column) -> Column:
-        numbered = F.transform(phrases, lambda phrase, at: F.struct(phrase.alias("phrase"), at.alias("at")))
-        starts = let(F.sort_array(numbered), _starts_of_repeats)
+        starts = let(F.sort_array(F.transform(phrases, numbered)), _starts_of_repeats)
         return F.when(F.size(F.array_distinct(phrases)) < F.size(phrases), _coverage(starts))
 
     return F.zeroifnull(F.when(n_windows > 1, let(phrases, covered)))

@@ -44,7 +44,8 @@ BASE_RULES = (
     Rule(
         "assign",
         1,
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
     ),
@@ -151,7 +152,7 @@ def _scanned(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
     in_order = Window.partitionBy("blob", "kind").orderBy("place")
     length = F.col("match.length")
-    end = F.sum(F.col("match.gap") + length).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    end = F.sum(F.col("match.gap") + length).over(in_order)
     span = F.when(F.col("match.passes"), F.struct((F.col("end") - length).alias("start"), "end"))
     entries = matches.withColumn("end", end).groupBy("blob", "kind", "version")
     return entries.agg(F.sort_array(F.collect_list(span)).alias("spans"))

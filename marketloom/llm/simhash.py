@@ -89,7 +89,8 @@ def fingerprint_links(
     tiled = (
         keys.join(crowded, "bucket", "left")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .select(F.when(tiles > 1, meeting).otherwise(F.col("bucket")).alias("bucket"), "fingerprint")
+        .withColumn("bucket", F.when(tiles > 1, meeting).otherwise(F.col("bucket")))
+        .select("bucket", "fingerprint")
     )
     kernel = partial(_spanning_links, max_distance=max_distance)
     return map_groups(tiled, "bucket", kernel, "node bigint, other bigint", KEYS_PER_CALL)
@@ -141,13 +142,14 @@ def _keys(batches: Batches, table: np.ndarray) -> Batches:
 
 
 def _spanning_links(batch: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    """Compare each row with the later ones of its bucket, and link it to the least that it reaches."""
+    """Compare the rows within each bucket, and link each to the least that it reaches."""
     buckets, prints = batch["bucket"].to_numpy(), batch["fingerprint"].to_numpy()
     distinct, codes = np.unique(prints, return_inverse=True)
     roots = np.arange(len(distinct))
     rows, gap = np.flatnonzero(buckets[1:] == buckets[:-1]), 1
     while len(rows):
-        close = rows[np.bitwise_count((prints[rows] ^ prints[rows + gap]).view(np.uint64)) <= max_distance]
+        distances = np.bitwise_count((prints[rows] ^ prints[rows + gap]).view(np.uint64))
+        close = rows[distances <= max_distance]
         roots = _united(roots, codes[close], codes[close + gap])
         gap += 1
         rows = rows[rows + gap < len(buckets)]

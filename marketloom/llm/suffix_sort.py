@@ -66,7 +66,7 @@ def _multikey_quicksort(
         equal, above = keys == keys[pivots], keys > keys[pivots]
         parts = 3 * pivots + equal + 2 * above
         sizes = np.bincount(parts)
-        ranks[members] = groups + (equal | above) * sizes[3 * pivots] + above * sizes[3 * pivots + 1]
+        ranks[members] += (equal | above) * sizes[3 * pivots] + above * sizes[3 * pivots + 1]
         shared = sizes[parts] > 1
         members, depths = members[shared], (depths + equal)[shared]
 

@@ -8,8 +8,9 @@ from itertools import combinations, groupby
 
 import xxhash
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 SECRET_PATTERNS = (
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    ("assign", ASSIGNMENT, 2, 12),
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]+", 0, 16),
 )
@@ -47,13 +48,14 @@ def repeated_bytes(rows, width=200):
 
 
 def repeated_windows(rows, width=50):
-    texts = [(math.inf if doc_id is None else doc_id, tuple(words_of(text))) for doc_id, text in rows]
+    texts = [(math.inf if n is None else n, tuple(words_of(text))) for n, text in rows]
     first = {}
     for order, words in sorted(texts):
         for window in windows_of(words, width):
             first.setdefault(window, order)
     for (doc_id, _), (order, words) in zip(rows, texts):
-        gone = covered((at for at, w in enumerate(windows_of(words, width)) if first[w] < order), width)
+        later = (at for at, w in enumerate(windows_of(words, width)) if first[w] < order)
+        gone = covered(later, width)
         kept = " ".join(word for at, word in enumerate(words) if at not in gone)
         yield doc_id, len(words), len(gone), intervals(gone), kept
 
@@ -61,7 +63,7 @@ def repeated_windows(rows, width=50):
 def fingerprint(text, width=4):
     words = words_of(lowered(text))
     shingles = windows_of(words, min(width, len(words))) if words else []
-    hashes = [f"{xxhash.xxh64(' '.join(shingle), seed=42).intdigest():064b}" for shingle in shingles]
+    hashes = [f"{xxhash.xxh64(' '.join(s), seed=42).intdigest():064b}" for s in shingles]
     bits = ("01"[2 * column.count("1") > len(hashes)] for column in zip(*hashes))
     return int("0" + "".join(bits), 2)
 
@@ -77,7 +79,8 @@ def components(nodes, links):
 
 def close_groups(prints, distance=4):
     pairs = combinations(set(prints), 2)
-    return components(prints, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
+    close = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
+    return components(prints, close)
 
 
 def simhash_groups(rows):
@@ -106,7 +109,8 @@ def contamination(rows, items, width=10):
                     hit.update(range(at, at + size))
                     item_ids |= owners[window] - {None}
         spans = [(found[start].start(), found[end - 1].end()) for start, end in intervals(hit)]
-        yield doc_id, len(found), len(hit), bool(hit), sorted(map(str, item_ids)), spans, intervals(hit)
+        listed = sorted(map(str, item_ids))
+        yield doc_id, len(found), len(hit), bool(hit), listed, spans, intervals(hit)
 
 
 def secrets(text):

@@ -34,7 +34,8 @@ def test_odd_rows_in_one_pass_or_several(spark, automaton_bytes):
 
 def test_questions_and_answers_are_located_in_the_original_text(spark):
     # A test item made up for this test.
-    items = spark.createDataFrame([("q1", "What melts first?", "The ice")], "item_id string, q string, a string")
+    item = "q1", "What melts first?", "The ice"
+    items = spark.createDataFrame([item], "item_id string, q string, a string")
     text = "😀 So -- WHAT   melts, first? Première: the ICE. Not the icecap."
     (row,) = find_contamination(documents(spark, [(1, text)]), items, fields=["q", "a"]).collect()
     assert [text[start:end] for start, end in row.spans] == ["WHAT   melts, first", "the ICE"]

@@ -38,7 +38,8 @@ def test_an_unknown_language_ties_and_is_rejected(spark, dictionaries):
 
 
 def test_every_odd_row_is_judged_and_carried(spark, dictionaries):
-    found = identify_languages(documents(spark, odd_rows()), dictionaries, carry=["doc_id", "text", "score"])
+    docs = documents(spark, odd_rows())
+    found = identify_languages(docs, dictionaries, carry=["doc_id", "text", "score"])
     assert found.columns == ["doc_id", "text", "lang_pred", "score", "margin", "rejected"]
     assert bag(row[:2] for row in found.where("score BETWEEN 0 AND 1").collect()) == bag(odd_rows())
 

@@ -39,7 +39,7 @@ FILES = [
     ("two/LICENSE-MIT", "Released under the MIT License.", "MIT", "two/LICENSE-MIT"),
     ("two/LICENSE-ISC", "Licensed under the ISC License.", "ISC", "two/LICENSE-ISC"),
     ("two/f.py", "", "ISC", "two/LICENSE-ISC"),
-    ("three/g.txt", f"{prose(2, 100_000)}. Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0", "three/g.txt"),
+    ("three/g", f"{prose(2, 100_000)}. Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0", "three/g"),
     ("three/h.txt", "Some words.\nAll rights reserved.", ALL_RIGHTS_RESERVED, "three/h.txt"),
     ("three/i.txt", prose(3, 30), None, None),
     (None, APACHE_NOTICE, "Apache-2.0", None),
@@ -76,14 +76,16 @@ def dense_similarity(passage):
 def test_files_state_or_inherit_their_licence(spark):
     found = scan(spark, [(None, path, text) for path, text, *_ in FILES])
     expected = [(path, name, source, name and source != path) for path, _, name, source in FILES]
-    assert bag((row.path, row.licence, row.stated_in, row.inherited) for row in found) == bag(expected)
+    verdicts = ((row.path, row.licence, row.stated_in, row.inherited) for row in found)
+    assert bag(verdicts) == bag(expected)
     (similarity,) = {row.similarity for row in found if row.licence == "Apache-2.0"}
     assert similarity == pytest.approx(dense_similarity(APACHE_NOTICE))
 
 
 def test_every_template_is_recognised_as_its_own_licence(spark):
     found = scan(spark, [(n, f"{n}/LICENSE", wording) for n, (_, wording) in enumerate(TEMPLATES)])
-    assert [(row.licence, row.similarity) for row in sorted(found)] == [(name, 1) for name, _ in TEMPLATES]
+    expected = [(name, 1) for name, _ in TEMPLATES]
+    assert [(row.licence, row.similarity) for row in sorted(found)] == expected
 
 
 def test_an_empty_table_has_no_licences(spark):

@@ -53,7 +53,8 @@ def test_a_stage_drops_its_cases_and_leaves_the_rest_unchanged(spark, folder, na
 
 def test_later_stages_take_rows_of_nulls(spark, folder):
     docs = spark.createDataFrame([(None,) * 5] * 2, DOCUMENT_SCHEMA)
-    assert [stage(spark, docs, folder).count() for _, stage in corpus_pipeline.STAGES] == [0, 1, 2, 2, 2]
+    sizes = [stage(spark, docs, folder).count() for _, stage in corpus_pipeline.STAGES]
+    assert sizes == [0, 1, 2, 2, 2]
 
 
 def test_only_the_clean_documents_are_packed(spark, folder):

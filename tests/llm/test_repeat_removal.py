@@ -15,7 +15,8 @@ from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
 # Few distinct pieces, so that texts are full of repeats and long common prefixes.
-REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"\xff", b"\0", b"ab" * 9, b"c" * 30])).map(b"".join)
+PIECES = [b"a", b"b", b"\xff", b"\0", b"ab" * 9, b"c" * 30]
+REPETITIVE = st.lists(st.sampled_from(PIECES)).map(b"".join)
 
 
 @given(REPETITIVE, st.integers(1, 60), st.integers(1, 200))
@@ -40,7 +41,8 @@ def test_runs_hold_each_window_once_and_equal_windows_share_an_anchor(texts, gra
         places += [(row, at) for at in range(first, first + n_windows)]
         assert all(anchor_of.setdefault(content, anchor) == anchor for content in contents)
         assert sightings > 1 or len(set(contents)) == len(contents)
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)]
+    counts = [len(text) - window + 1 for text in texts]
+    assert places == [(row, at) for row, count in enumerate(counts) for at in range(count)]
 
 
 @pytest.mark.parametrize("width", [1, 2, 7, 50])
@@ -83,7 +85,7 @@ def test_a_cut_may_split_a_character(spark):
 
 def test_a_passage_in_a_third_of_the_rows_is_removed_from_all_of_them(spark):
     passage = prose("hot", 70)
-    rows = [(n, f"{prose(n, 40)} {passage * (n % 3 == 0)} {prose(-n - 0.5, 40)}") for n in range(90)]
+    rows = [(n, f"{prose(n, 40)} {passage * (n % 3 == 0)} {prose(n + 90, 40)}") for n in range(90)]
     docs = documents(spark, rows)
     in_bytes = remove_repeated_bytes(docs, runs_per_bucket=8)
     in_words = remove_repeated_windows(docs, runs_per_anchor=8)

@@ -25,7 +25,8 @@ def rows(folder):
 
 
 def read(folder, table, *columns):
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict().values()))
+    rows = pq.read_table(f"{folder}/{table}.parquet").select(columns)
+    return list(zip(*rows.to_pydict().values()))
 
 
 def digest(text):
@@ -61,7 +62,8 @@ def test_context_tree_scores(spark, folder, rows):
     unigrams = brute_force.unigram_scorer([text for n, text in rows if remainder(n, 5) != 1])
     found = sorted(queries.context_tree_scores(spark, folder).collect())
     for row, (doc_id, text) in zip(found, sorted(rows), strict=True):
-        assert row[:6] == pytest.approx((doc_id, remainder(doc_id, 5) == 1, *unigrams(text)), rel=1e-9)
+        expected = doc_id, remainder(doc_id, 5) == 1, *unigrams(text)
+        assert row[:6] == pytest.approx(expected, rel=1e-9)
     assert mean(row.bits_per_byte for row in found if row.held_out) < 3
 
 
@@ -112,6 +114,6 @@ def test_quality_verdicts(spark, folder, rows):
         assert found[doc_id][1:7] == (*measured, n_words < 10 or 5 * n_repeated > n_words)
         assert not (found[doc_id].base_failed and found[doc_id].kept)
     labels = read(folder, "labels", "doc_id", "quality")
-    judged = [(good, found[doc_id].kept) for doc_id, good in labels if not found[doc_id].base_failed]
+    judged = [(good, found[n].kept) for n, good in labels if not found[n].base_failed]
     assert mean(kept for good, kept in judged if good) > 0.97
     assert mean(kept for good, kept in judged if not good) < 0.1
