@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: that with the smallest id, null coming last."""
+    """Keep from each group of near duplicates the row with the smallest id, null coming last."""
     return drop_near_duplicates(docs, DOCUMENT_COLUMNS, shingle_words=4, max_distance=4)
 
 
