@@ -1,5 +1,6 @@
 """Date and time expressions that do not depend on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -35,3 +36,9 @@ def dated(first: date | None, last: date | None, column: str = "date") -> Column
     if last is not None:
         condition &= F.col(column) <= date_constant(last)
     return condition
+
+
+def dated_on(days: Iterable[date], column: str = "date") -> Column:
+    """Whether the column is one of the days."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)

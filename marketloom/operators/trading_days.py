@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.times import dated
+from marketloom.functions.times import dated_on
 
 
 @dataclass(frozen=True)
@@ -39,16 +40,31 @@ class TradingCalendar:
         """The last trading day before ``day``, or ``day`` itself if there is none."""
         return max(self.before(day).days, default=day)
 
+    def with_previous(self, days: Iterable[date]) -> TradingCalendar:
+        """The given days and the trading day before each: all whose closes their returns need."""
+        return self._with_days_at({day: bisect_left(self.days, day) - 1 for day in days})
+
+    def with_next(self, days: Iterable[date]) -> TradingCalendar:
+        """The given days and the trading day after each: all whose returns need their closes."""
+        return self._with_days_at({day: bisect_right(self.days, day) for day in days})
+
     def as_array(self) -> Column:
         """The days as an array constant."""
         listed = ",".join(day.isoformat() for day in self.days)
         return (F.split(F.lit(listed), ",") if listed else F.array()).cast("array<date>")
 
-    def covers(self) -> Column:
-        """Whether the row's ``date`` is one of the days."""
-        if not self.days:
-            return F.lit(False)
-        return dated(self.days[0], self.days[-1]) & F.array_contains(self.as_array(), F.col("date"))
+    def covers(self, column: str = "date") -> Column:
+        """Whether the column holds one of the days."""
+        return dated_on(self.days, column)
+
+    def count_before(self, end: Column) -> Column:
+        """How many of the days lie before a date, found by binary search."""
+
+        def advance(count: Column, step: Column) -> Column:
+            return F.when(self.date_of(count + step - 1) < end, count + step).otherwise(count)
+
+        steps = [2**power for power in range(len(self).bit_length(), -1, -1)]
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
 
     def date_of(self, day: Column | str) -> Column:
         """The date at a position; null outside the calendar."""
@@ -85,6 +101,10 @@ class TradingCalendar:
             .drop(*reach)
         )
 
+    def _with_days_at(self, positions: dict[date, int]) -> TradingCalendar:
+        found = (self.days[at] for at in positions.values() if 0 <= at < len(self))
+        return TradingCalendar(tuple(sorted({*positions, *found})))
+
 
 def date_range(rows: DataFrame, column: str = "date") -> tuple[date | None, date | None]:
     """The earliest and the latest date of the rows; both are None if they have no date."""

@@ -10,10 +10,16 @@ from marketloom.operators import reconciliation
 from marketloom.scratch import checkpoint
 from marketloom.settings import INDEX_UNIVERSES
 from marketloom.sources.inputs import Inputs
-from marketloom.sources.tables import MEMBERSHIP, METRICS, PREDICTIONS, TRUTH, TableSpec
+from marketloom.sources.tables import (
+    CORE_TABLES,
+    MEMBERSHIP,
+    METRICS,
+    PREDICTIONS,
+    TRUTH,
+    TableSpec,
+)
 from marketloom.sources.warehouse import Warehouse
 
-CORE_TABLES = (TRUTH, MEMBERSHIP, PREDICTIONS, METRICS)
 TRUTH_SET_ASIDE = replace(TRUTH, name="truth_set_aside")
 
 # The input table that holds the earlier contents of each core table.

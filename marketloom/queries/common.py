@@ -32,13 +32,15 @@ def panel_in(spark: SparkSession, data_dir: str) -> ReturnPanel:
     return rolling_panel(Inputs(spark, data_dir), RUN_DATE)
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse of its own."""
-    return Warehouse(spark, new_folder(spark, "warehouse"))
+def new_warehouse(spark: SparkSession, period: str = "month") -> Warehouse:
+    """An empty warehouse of its own. Months suit it, as it is read only once and in full."""
+    return Warehouse(spark, new_folder(spark, "warehouse"), period=period)
 
 
-def loaded_warehouse(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Warehouse:
+def loaded_warehouse(
+    spark: SparkSession, data_dir: str, *specs: TableSpec, period: str = "month"
+) -> Warehouse:
     """A new warehouse with a writable copy of the earlier contents of the given tables."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, period)
     load_history(Inputs(spark, data_dir), warehouse, *specs)
     return warehouse

@@ -1,6 +1,7 @@
 """The input tables and their declared schemas."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,13 +31,20 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder with one Parquet file or dataset, ``<table>.parquet``, per input table."""
+    """A folder with one Parquet file or dataset, ``<table>.parquet``, per input table.
+
+    With ``fetched_before``, the price feed is seen as it stood at that instant.
+    """
 
     spark: SparkSession
     folder: str
+    fetched_before: datetime | None = None
 
     def __getitem__(self, table: str) -> DataFrame:
-        return read_input(self.spark, self.folder, table)
+        rows = read_input(self.spark, self.folder, table)
+        if table == "price_bars" and self.fetched_before is not None:
+            return rows.where(rows["fetched_at"] < self.fetched_before)
+        return rows
 
 
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -32,6 +32,11 @@ class Location:
         """The absolute path without scheme and host."""
         return self._path.toUri().getPath()
 
+    @property
+    def uri(self) -> str:
+        """The path as an encoded URI, for use outside the JVM."""
+        return self._path.toUri().toASCIIString()
+
     def new_child(self) -> Location:
         """An unused name in this folder."""
         return self / uuid4().hex

@@ -1,53 +1,58 @@
 """Parquet tables in Spark's catalog, with writes that are safe to stop and repeat.
 
-Tables are partitioned by month or by day and sorted by their key within files, so reads prune by
-date, and skip row groups by universe and symbol. A table takes one writer at a time.
+Tables are partitioned by their date column and sorted by their key within files, so any reader
+prunes by date, and skips row groups by universe and symbol. Where days are too small to be files,
+tables can be partitioned by an added column ``month`` instead. A writer that leaves that column out
+fills the null partition, which reads include and merges refile. A table takes one writer at a time.
 
 Spark overwrites a partition by deleting it first, so a stop at the wrong moment would lose rows.
 Rewrites therefore go through a journal entry instead: the new partitions are written there in full
 and marked ready, and only then trade places with the old ones. Opening a table finishes any entry
-that is still marked ready.
+that is still marked ready, and a finished entry moves to the archive.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Collection
 from datetime import date
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.times import date_constant, dated
+from marketloom.functions.times import dated, dated_on
 from marketloom.partitioning import broadcast_if_few, shuffled, task_count
 from marketloom.scratch import checkpoint
 from marketloom.sources.locations import Location
-from marketloom.sources.tables import MEMBERSHIP, TRUTH, TableSpec
+from marketloom.sources.tables import CORE_TABLES, MEMBERSHIP, TRUTH, TableSpec
 
-PERIODS = ("month", "day")
+PERIODS = ("day", "month")
 
 # Enough hash buckets that two partitions seldom have to share a writer.
 _MIN_WRITE_BUCKETS = 128
 
 _STAGED = "staged"
 _READY = "_READY"
-_DONE = "_DONE"
+_VIEW_MARK = "universe="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
     """A database of tables below one root folder.
 
+    Opening a warehouse that the catalog does not know registers its core tables and its views.
+
     Args:
         spark: The session in whose catalog the tables are registered.
         root: A folder that all executors can reach.
         database: The name in the catalog; by default one derived from ``root``.
-        period: What one partition holds. Choose ``day`` once a day's rows fill a file or more.
+        period: What one partition holds. Choose ``month`` if a day's rows do not fill a file.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, database: str | None = None, period: str = "month"
+        self, spark: SparkSession, root: str, database: str | None = None, period: str = "day"
     ) -> None:
         if period not in PERIODS:
             raise ValueError(f"period must be one of {PERIODS}")
@@ -56,21 +61,27 @@ class Warehouse:
         self.period = period
         fingerprint = hashlib.sha256(str(self.root).encode()).hexdigest()[:12]
         self.database = database or f"marketloom_{fingerprint}"
+        self._views = self.root / "_views"
+        self._opened: dict[str, Table] = {}
+        if self.root.exists() and not spark.catalog.databaseExists(self.database):
+            self._register_contents()
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table for writing: create it if absent, and finish any interrupted rewrite."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root)}"
-        )
-        registered = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
-        if str(Location(self.spark, registered)) != str(self.root):
-            raise ValueError(f"The database {self.database} belongs to {registered}")
-        return Table(self, spec)
+        if spec.name not in self._opened:
+            self._create_database()
+            self._opened[spec.name] = Table(self, spec)
+        self._opened[spec.name].finish_rewrites()
+        return self._opened[spec.name]
+
+    def view_name(self, universe: str) -> str:
+        """The full name of a universe's view."""
+        suffix = re.sub(r"\W", "_", universe.lower(), flags=re.ASCII)
+        return f"`{self.database}`.`truth_{suffix}`"
 
     def create_universe_view(self, universe: str) -> str:
         """Define the view of a universe's truth rows that have a membership row; give its name."""
-        suffix = re.sub(r"\W", "_", universe.lower(), flags=re.ASCII)
-        view = f"`{self.database}`.`truth_{suffix}`"
+        view = self.view_name(universe)
         self.spark.sql(
             f"""
             CREATE OR REPLACE VIEW {view} AS
@@ -80,8 +91,24 @@ class Warehouse:
             WHERE universe = {_quoted(universe)}
             """
         )
+        (self._views / f"{_VIEW_MARK}{quote(universe, safe='')}").make_folder()
         return view
 
+    def _create_database(self) -> None:
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root)}"
+        )
+        registered = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
+        if str(Location(self.spark, registered)) != str(self.root):
+            raise ValueError(f"The database {self.database} belongs to {registered}")
+
+    def _register_contents(self) -> None:
+        for spec in CORE_TABLES:
+            if (self.root / spec.name).exists():
+                self.table(spec)
+        for mark in self._views.names():
+            self.create_universe_view(unquote(mark.removeprefix(_VIEW_MARK)))
+
 
 class Table:
     """One table of a :class:`Warehouse`. Rows are matched to its columns by name."""
@@ -91,30 +118,39 @@ class Table:
         self.name = f"`{warehouse.database}`.`{spec.name}`"
         self.location = warehouse.root / spec.name
         self._spark = warehouse.spark
-        self._period = warehouse.period
+        self._by_month = warehouse.period == "month"
+        self._partition = "month" if self._by_month else spec.dated_by
         self._journal = warehouse.root / f"_journal/{spec.name}"
+        self._archive = warehouse.root / f"_archive/{spec.name}"
         self._batches = warehouse.root / f"_batches/{spec.name}"
+        if any(not name.startswith(f"{self._partition}=") for name in self.location.names()):
+            raise ValueError(f"{self.location} is not partitioned by {warehouse.period}")
         self._create()
+
+    def finish_rewrites(self) -> None:
+        """Complete any rewrite that was stopped after it had been marked ready."""
         for entry in self._journal.names():
             if (self._journal / f"{entry}/{_READY}").exists():
                 self._publish(self._journal / entry)
+                self._register_all()
 
     def periods(self) -> list[date | None]:
         """The first days of the stored partitions, in order. None stands for undated rows."""
         return _periods_in(self.location)
 
-    def period_of(self, day: Column) -> Column:
+    def period_start(self, day: date | None) -> date | None:
         """The first day of the partition that a date belongs to."""
-        return F.trunc(day, "month") if self._period == "month" else day
+        return day.replace(day=1) if day and self._by_month else day
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The stored rows, or with a date range only those, from the partitions that hold them."""
-        first_period = first.replace(day=1) if first and self._period == "month" else first
-        return (
-            self._stored()
-            .where(dated(first_period, last, self._period) & dated(first, last, self.spec.dated_by))
-            .drop(self._period)
-        )
+        in_periods = dated(self.period_start(first), last, self._partition)
+        return self._read(in_periods, dated(first, last, self.spec.dated_by))
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The stored rows of some days, from the partitions that hold them."""
+        in_periods = dated_on(set(map(self.period_start, days)), self._partition)
+        return self._read(in_periods, dated_on(days, self.spec.dated_by))
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, whether or not their keys are stored already."""
@@ -136,13 +172,14 @@ class Table:
         if not ready:
             self._stage(rows, attempt)
             (attempt / _READY).touch()
-        for partition in (attempt / _STAGED).names():
+        partitions = (attempt / _STAGED).names()
+        for partition in partitions:
             staged, stored = attempt / _STAGED / partition, self.location / partition
             if not stored.exists():
                 staged.move_to(stored)
             for name in staged.names():
                 (staged / name).move_to(stored / name)
-        self._register_partitions()
+        self._register(self.location.names() if ready else partitions)
 
     def overwrite_periods(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in, and leave the others."""
@@ -158,9 +195,18 @@ class Table:
             (entry / _STAGED / partition).make_folder()
         self._commit(entry)
 
+    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Make the rows, which may derive from this table, all that it holds on these days."""
+        entry = self._start_rewrite(days)
+        elsewhen = ~dated_on(days, self.spec.dated_by).eqNullSafe(True)
+        staying = self._stored().where(self._in_partitions_of(entry / _STAGED)).where(elsewhen)
+        columns = list(self.spec.columns)
+        self._stage(rows.select(columns).union(staying.select(columns)), entry)
+        self._commit(entry)
+
     def merge(self, rows: DataFrame) -> None:
         """Store the rows in place of all stored rows with the same key, null matching null."""
-        entry = self._journal.new_child()
+        entry = self._start_rewrite()
         self._stage(rows, entry)
         self._finish_merge(entry)
 
@@ -169,7 +215,7 @@ class Table:
 
         That is ``inserted``, ``replaced`` or ``kept``. No two of the rows may have the same key.
         """
-        entry = self._journal.new_child()
+        entry = self._start_rewrite()
         self._stage(rows, entry)
         touched = self._in_partitions_of(entry / _STAGED)
         stored_keys = self._stored().where(touched).select(*self.spec.key).distinct()
@@ -179,30 +225,48 @@ class Table:
 
         unmatched = F.when(touched, "inserted").otherwise("kept")
         merged = self._with_outcome(self._stored(), broadcast_if_few(outcomes), unmatched)
-        return merged.drop(self._period)
+        return merged.select(*self.spec.columns, "outcome")
 
     def _create(self) -> None:
-        if any(not name.startswith(f"{self._period}=") for name in self.location.names()):
-            raise ValueError(f"{self.location} is not partitioned by {self._period}")
         self.location.make_folder()
+        kinds = {**self.spec.columns, self._partition: "date"}
         defaults = {name: f" DEFAULT {value}" for name, value in self.spec.defaults.items()}
-        columns = [
-            f"`{name}` {kind}{defaults.get(name, '')}" for name, kind in self.spec.columns.items()
-        ]
+        columns = (f"`{name}` {kind}{defaults.get(name, '')}" for name, kind in kinds.items())
         self._spark.sql(
             f"""
-            CREATE TABLE IF NOT EXISTS {self.name} ({", ".join(columns)}, {self._period} date)
+            CREATE TABLE IF NOT EXISTS {self.name} ({", ".join(columns)})
             USING parquet
-            PARTITIONED BY ({self._period})
+            PARTITIONED BY ({self._partition})
             LOCATION {_quoted(self.location)}
             """
         )
-        self._register_partitions()
+        self._register_all()
 
-    def _register_partitions(self) -> None:
+    def _register_all(self) -> None:
         if self.location.names():
             self._spark.catalog.recoverPartitions(self.name)
 
+    def _register(self, partitions: list[str]) -> None:
+        values = (f"'{period}'" if period else "NULL" for period in map(_period_named, partitions))
+        if clauses := " ".join(f"PARTITION ({self._partition} = {value})" for value in values):
+            self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+
+    def _read(self, in_periods: Column, on_days: Column) -> DataFrame:
+        if self._by_month:
+            on_days &= in_periods | F.isnull(self._partition)
+        return self._stored().where(on_days).select(*self.spec.columns)
+
+    def _start_rewrite(self, days: Collection[date] = ()) -> Location:
+        """A journal entry that claims the partitions of the days and of rows without a month."""
+        entry, stored = self._journal.new_child(), self.periods()
+        if self._by_month and None in stored:
+            unfiled = self._stored().where(F.isnull(self._partition)).select(self.spec.dated_by)
+            if strays := [day for (day,) in unfiled.dropna().distinct().collect()]:
+                days = [*days, *strays, None]
+        for period in set(map(self.period_start, days)).intersection(stored):
+            (entry / _STAGED / f"{self._partition}={period or _NULL_PARTITION}").make_folder()
+        return entry
+
     def _stored(self) -> DataFrame:
         self._spark.catalog.refreshTable(self.name)
         return self._spark.table(self.name)
@@ -210,22 +274,25 @@ class Table:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The rows as the table stores them. Rebalancing gives a large partition many writers."""
         omitted = self.spec.defaults.keys() - set(rows.columns)
+        typed = {name: F.col(name).cast(kind) for name, kind in self.spec.columns.items()}
+        day = typed[self.spec.dated_by]
+        period = (F.trunc(day, "month") if self._by_month else day).alias(self._partition)
         return (
             rows.withColumns({name: F.expr(self.spec.defaults[name]) for name in omitted})
-            .select(*(F.col(name).cast(kind) for name, kind in self.spec.columns.items()))
-            .withColumn(self._period, self.period_of(F.col(self.spec.dated_by)))
-            .hint("rebalance", max(task_count(self._spark), _MIN_WRITE_BUCKETS), self._period)
-            .sortWithinPartitions(self._period, *self.spec.key)
+            .select(*(column for name, column in typed.items() if name != self._partition), period)
+            .hint("rebalance", max(task_count(self._spark), _MIN_WRITE_BUCKETS), self._partition)
+            .sortWithinPartitions(self._partition, *self.spec.key)
         )
 
     def _stage(self, rows: DataFrame, entry: Location) -> None:
-        writer = self._arranged(rows).write.partitionBy(self._period)
+        writer = self._arranged(rows).write.partitionBy(self._partition)
         writer.parquet(str(entry / _STAGED), mode="append")
 
     def _rivals(self, entry: Location) -> DataFrame:
-        """The staged keys that lie in partitions with stored rows."""
-        reader = self._spark.read.schema(f"{self.spec.schema}, {self._period} date")
-        staged = reader.parquet(str(entry / _STAGED)).where(self._in_partitions_of(self.location))
+        """The staged keys that stored rows could have as well."""
+        staged = self._spark.read.schema(self._stored().schema).parquet(str(entry / _STAGED))
+        if None not in _periods_in(entry / _STAGED):
+            staged = staged.where(self._in_partitions_of(self.location))
         return shuffled(staged.select(*self.spec.key))
 
     def _finish_merge(self, entry: Location) -> None:
@@ -240,29 +307,34 @@ class Table:
         self._publish(entry)
 
     def _publish(self, entry: Location) -> None:
-        for partition in (entry / _STAGED).names():
+        partitions = (entry / _STAGED).names()
+        for partition in partitions:
             staged = entry / _STAGED / partition
             staged.take_place_of(self.location / partition, archive=entry / "replaced" / partition)
-        self._register_partitions()
-        (entry / _READY).move_to(entry / _DONE)
+        self._register(partitions)
+        entry.move_to(self._archive.new_child())
 
     def _in_partitions_of(self, folder: Location) -> Column:
         periods = _periods_in(folder)
-        known = F.col(self._period).isin([date_constant(period) for period in periods if period])
-        return F.when(F.col(self._period).isNull(), None in periods).otherwise(known)
+        known = dated_on(filter(None, periods), self._partition)
+        return F.when(F.isnull(self._partition), None in periods).otherwise(known)
 
     def _join_on_key(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         same = [F.col(f"left.{name}").eqNullSafe(F.col(f"right.{name}")) for name in self.spec.key]
         return left.alias("left").join(right.alias("right"), same, how)
 
     def _with_outcome(self, rows: DataFrame, outcomes: DataFrame, otherwise: Column) -> DataFrame:
-        outcome = F.coalesce("outcome", otherwise).alias("outcome")
-        return self._join_on_key(rows, outcomes, "left").select("left.*", outcome)
+        joined = self._join_on_key(rows, outcomes, "left").select("left.*", "outcome")
+        return joined.withColumn("outcome", F.coalesce("outcome", otherwise))
 
 
 def _periods_in(folder: Location) -> list[date | None]:
-    values = (name.partition("=")[2] for name in folder.names())
-    return [None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values]
+    return list(map(_period_named, folder.names()))
+
+
+def _period_named(partition: str) -> date | None:
+    value = partition.partition("=")[2]
+    return None if value == _NULL_PARTITION else date.fromisoformat(value)
 
 
 def _quoted(value: object) -> str:

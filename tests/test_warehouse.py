@@ -1,3 +1,4 @@
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -10,7 +11,15 @@ from marketloom.sources.inputs import Inputs
 from marketloom.sources.locations import Location
 from marketloom.sources.tables import MEMBERSHIP, METRICS, PREDICTIONS, TRUTH
 from marketloom.sources.warehouse import PERIODS, Table, Warehouse
-from tests.support import assert_same_rows, day, frame, rows_of, run_sql, stopping_at
+from tests.support import (
+    assert_same_rows,
+    day,
+    frame,
+    physical_plan,
+    rows_of,
+    run_sql,
+    stopping_at,
+)
 
 JANUARY, FEBRUARY, MARCH = day("2025-01-31"), day("2025-02-03"), day("2025-03-03")
 
@@ -62,7 +71,7 @@ def test_an_omitted_run_timestamp_is_the_time_of_writing(spark, warehouse, spec)
 def test_a_new_catalog_finds_the_stored_rows(spark, warehouse):
     stored = [row(JANUARY, "A"), row(None, "B")]
     warehouse.table(TRUTH).append(truth_rows(spark, *stored))
-    reopened = Warehouse(spark, str(warehouse.root), database=f"{warehouse.database}_again")
+    reopened = Warehouse(spark, str(warehouse.root), f"{warehouse.database}_again", "month")
     assert rows_of(reopened.table(TRUTH).read()) == stored
     with pytest.raises(ValueError, match="not partitioned by day"):
         Warehouse(spark, str(warehouse.root), period="day").table(TRUTH)
@@ -91,6 +100,36 @@ def test_views_show_rows_appended_later(spark, warehouse):
     assert spark.table(dow30).count() == 0
 
 
+def test_a_date_filter_on_a_view_prunes_both_tables_also_in_a_new_catalog(spark, tmp_path):
+    first = Warehouse(spark, str(tmp_path))
+    for spec in (TRUTH, MEMBERSHIP):
+        first.table(spec).append(truth_rows(spark, row(JANUARY, "A"), row(MARCH, "A")))
+    maintenance.create_index_views(first)
+
+    database = Warehouse(spark, str(tmp_path), f"{first.database}_again").database
+    recent = spark.sql(f"SELECT * FROM {database}.truth_sp500 WHERE date > '2025-03-01'")
+    pruned = re.findall(r"/(\w+)/date=.*\nPartitionFilters: .*> 2025-03-01", physical_plan(recent))
+    assert set(pruned) == {TRUTH.name, MEMBERSHIP.name}
+    assert rows_of(recent) == [row(MARCH, "A")]
+
+
+def test_reads_and_merges_see_what_plain_sql_appended(spark, truth):
+    truth.append(truth_rows(spark, row(JANUARY, "A")))
+    plain = truth_rows(spark, row(JANUARY, "B"), row(MARCH, "A"), row(None, "A"))
+    spark.sql(f"INSERT INTO {truth.name} BY NAME SELECT * FROM {{plain}}", plain=plain)
+    assert rows_of(truth.read(FEBRUARY, MARCH)) == [row(MARCH, "A")]
+    truth.merge(truth_rows(spark, row(MARCH, "A", 2.0)))
+    expected = [row(JANUARY, "A"), row(JANUARY, "B"), row(MARCH, "A", 2.0), row(None, "A")]
+    assert rows_of(truth.read()) == expected
+
+
+def test_replacing_days_can_empty_one_and_leaves_the_others(spark, truth):
+    others = [row(day("2025-01-30"), "A"), row(None, "A")]
+    truth.append(truth_rows(spark, *others, row(JANUARY, "A"), row(MARCH, "A")))
+    truth.replace_days(truth_rows(spark, row(FEBRUARY, "B")), [JANUARY, FEBRUARY, MARCH])
+    assert_same_rows(truth.read(), [*others, row(FEBRUARY, "B")])
+
+
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, truth):
     truth.append(truth_rows(spark, row(JANUARY, "A"), *[row(FEBRUARY, s) for s in "AABB"]))
     january = data_files(truth)[0]
