@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.numbers import arith_return, log_return
 from marketloom.operators.bars import current_closes, trading_calendar, valid_fetches
 from marketloom.operators.trading_days import TradingCalendar
+from marketloom.partitioning import only_symbols
 
 
 def gap_spanning_returns(closes: DataFrame) -> DataFrame:
@@ -100,3 +101,8 @@ def daily_returns(
     if first is not None:
         first = calendar.previous(first)
     return strict_returns(current_closes(valid_fetches(fetches, first, last)), calendar)
+
+
+def member_returns(fetches: DataFrame, members: DataFrame) -> DataFrame:
+    """The :func:`daily_returns` of the members' symbols; the others count only for the calendar."""
+    return daily_returns(only_symbols(fetches, members), calendar=trading_calendar(fetches))

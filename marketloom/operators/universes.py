@@ -72,8 +72,13 @@ def span_covers(column: str) -> Column:
 
 def daily_membership(spans: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """One row per universe, symbol and trading day on which it was a member."""
-    days = on_every_day(merged_spans(spans), calendar)
-    return days.where(span_covers("date")).select("date", "universe", "symbol")
+    first = calendar.count_before(F.col("valid_from"))
+    end = F.nvl2("valid_to", calendar.count_before(F.col("valid_to")), F.lit(len(calendar)))
+    days = F.slice(calendar.as_array(), F.col("first") + 1, F.col("end") - F.col("first"))
+    bounded = merged_spans(spans).withColumns({"first": first, "end": end})
+    return spread(bounded, "universe", "symbol").select(
+        F.explode(days).alias("date"), "universe", "symbol"
+    )
 
 
 def while_member(facts: DataFrame, spans: DataFrame) -> DataFrame:

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import series
 from marketloom.functions.matrices import as_lists
+from marketloom.functions.times import ONE_DAY, dated
+from marketloom.operators.bars import current_closes
 from marketloom.operators.trading_days import TradingCalendar
-from marketloom.partitioning import map_symbols
+from marketloom.partitioning import map_symbols, only_symbols
+from marketloom.scratch import checkpoint
 from marketloom.settings import MIN_NETWORK_SYMBOLS, TRADING_DAYS_PER_YEAR, WindowRules
 
 _HISTORY_SCHEMA = (
@@ -77,6 +80,24 @@ class WindowSchedule:
         return days.drop("day")
 
 
+def closes_for_last_window(fetches: DataFrame, schedule: WindowSchedule) -> DataFrame:
+    """Enough current closes to find the eligible symbols of the last window, and their returns.
+
+    These are the closes in the window and on the few days from which one can be carried into it.
+    Older ones are read only for symbols that have no close as it starts, or still too few in all.
+    """
+    if not schedule.first_days:
+        return current_closes(fetches.limit(0))
+    days, rules, first_day = schedule.calendar.days, schedule.rules, schedule.first_days[-1]
+    since = days[max(first_day - 1 - rules.max_fill, 0)]
+    recent = checkpoint(current_closes(fetches.where(dated(since, None))).where("close > 0"))
+    n_closes, starts_late = F.count("*"), F.min("date") > days[first_day]
+    in_doubt = (n_closes >= rules.min_observed) & (starts_late | (n_closes < rules.min_history))
+    doubted = recent.groupBy("symbol").agg(in_doubt.alias("in_doubt")).where("in_doubt")
+    older = only_symbols(fetches.where(dated(None, since - ONE_DAY)), doubted)
+    return recent.unionByName(current_closes(older))
+
+
 def symbol_histories(closes: DataFrame, schedule: WindowSchedule) -> DataFrame:
     """One row per symbol: its log ``returns`` by trading day, and statistics of all ``windows``.
 

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from marketloom.functions import csv_text
-from marketloom.functions.html_text import html_tables
+from marketloom.functions.html_text import cell_texts, html_tables
 from marketloom.operators import pages, universes
 from marketloom.sources.inputs import SCHEMAS
 from tests.support import day, frame, rows_of, utc
@@ -82,7 +82,7 @@ def test_tables_are_read_whatever_the_markup_around_them(spark):
         "<!-- <table><tr></tr></table> --><script>'<table>'</script><table></table>": [[]],
         "<tablet><track>no table</track></tablet>": [],
     }
-    assert_parses(spark, html_tables, cases)
+    assert_parses(spark, lambda page: cell_texts(html_tables(page), depth=3), cases)
 
 
 def test_symbols_come_from_the_first_matching_table_and_column(spark):
