@@ -1,8 +1,9 @@
 """Reading the prediction drop: CSV files whose headers differ from model to model.
 
-``files`` has one row per file, with its relative ``path``, ``modified_at`` and ``content``. It is
-first cut into ``records``; checkpoint those if more than one result is wanted from them. A fault
-in any record's date rejects its whole file, because it casts doubt on how the others were written.
+``files`` has one row per file, with its relative ``path``, ``modified_at`` and ``content``; a large
+file may have several, each with the header. It is first cut into ``records``; checkpoint those if
+more than one result is wanted from them. A fault in any record's date rejects its whole file,
+because it casts doubt on how the others were written.
 """
 
 from collections.abc import Mapping, Sequence
@@ -167,7 +168,7 @@ def _chunks(files: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame
     starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(RECORDS_PER_CHUNK))
     chunks = F.transform(starts, lambda start: F.slice("lines", start, RECORDS_PER_CHUNK))
     return (
-        spread_if_small(files, "path", bytes_per_core=ROW_GROUP_BYTES)
+        spread_if_small(files, "path", "content", bytes_per_core=ROW_GROUP_BYTES)
         .where(path.endswith(".csv"))
         .withColumn("lines", csv_text.split_records(F.col("content")))
         .withColumn(

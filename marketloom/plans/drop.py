@@ -71,11 +71,16 @@ def merge_predictions(
 ) -> DropResult:
     """Merge the drop into the predictions table, so that resent files do not pile up.
 
-    Of several values for one key the greatest is taken. The result is the table with the outcomes.
+    The result is the table with the outcomes.
     """
     loaded = read_predictions(warehouse.spark, drop, run_time, strict)
-    unique = loaded.rows.groupBy(*PREDICTIONS.key).agg(F.max("pred_log_ret").alias("pred_log_ret"))
-    return DropResult(warehouse.table(PREDICTIONS).merge_with_outcome(unique), loaded.problems)
+    merged = warehouse.table(PREDICTIONS).merge_with_outcome(one_per_key(loaded.rows))
+    return DropResult(merged, loaded.problems)
+
+
+def one_per_key(rows: DataFrame) -> DataFrame:
+    """Of several predictions with the same key, the greatest."""
+    return rows.groupBy(*PREDICTIONS.key).agg(F.max("pred_log_ret").alias("pred_log_ret"))
 
 
 def track_models(
@@ -103,7 +108,7 @@ def index_predictions(
     """List what the drop predicts, and the range of prices needed to score it."""
     records = checkpoint(prediction_files.key_records(read_drop(spark, drop)))
     problems = prediction_files.problem_files(records, strict)
-    keys = prediction_files.predicted_keys(records)
+    keys = checkpoint(prediction_files.predicted_keys(records))
     needed = predictions.price_range(keys, lookback_days=lookback_days).first()
     return IndexResult(keys, problems, needed.fetch_from, needed.fetch_until)
 

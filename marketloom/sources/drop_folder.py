@@ -1,47 +1,160 @@
-"""The folder in which models drop their predictions, as ``<universe>/.../<name>.csv``."""
+"""The folder in which models drop their predictions, as ``<universe>/.../<name>.csv``.
 
-from urllib.parse import unquote, urlsplit
+Spark's file sources hide empty files and names that start with a dot or an underscore, and cannot
+split a file whose quoted cells may hold line breaks. So tasks list and read the drop themselves,
+through PyArrow's file systems. A large file comes as several rows, each with the file's header and
+a run of whole records.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Callable, Iterator
+from datetime import datetime
+from itertools import islice
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from marketloom.sources.inputs import SCHEMAS
+from marketloom.partitioning import spread
+from marketloom.scratch import checkpoint
 from marketloom.sources.locations import Location
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+PART_BYTES = 16 * 2**20
+
+# A folder has no size. A file's cuts are the offsets at which its parts meet, with both ends.
+_ENTRY_SCHEMA = "path string, modified_at timestamp, size bigint"
+_LISTING_SCHEMA = "path string, modified_at timestamp, cuts array<bigint>"
+
+_RECORD = rb'(?:[^"\n]+|"[^"]*")*+\n'
+_HEADER = rb"(?:\xef\xbb\xbf)?+(?:\r?\n)*+" + _RECORD
 
 
-def read_drop(spark: SparkSession, drop: DataFrame | str) -> DataFrame:
-    """One row per file, with its relative ``path``, its ``modified_at`` and its ``content``.
+def read_drop(
+    spark: SparkSession, drop: DataFrame | str, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """The CSV files, as rows of their relative ``path``, their ``modified_at`` and ``content``.
 
-    ``drop`` is the root of a folder tree, or a DataFrame that has these rows already. As in any
-    Spark scan, files and folders whose names start with a dot or an underscore are hidden.
+    ``drop`` is the root of a folder tree, or a DataFrame that has these rows already.
     """
     if isinstance(drop, DataFrame):
         return drop
-    root = Location(spark, drop)
-    scan = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(str(root))
-    files = _as_rows(scan, root)
+    root = Location(spark, drop).uri
+    return _contents(_with_cuts(_list_files(spark, root), root, part_bytes), root)
 
-    # Spark lists files of length zero but gives no row for them, and they have to be reported.
-    paths = [unquote(urlsplit(uri).path)[len(root.bare_path) + 1 :] for uri in scan.inputFiles()]
-    listed = spark.createDataFrame([(p, None, "") for p in paths], SCHEMAS["prediction_files"])
-    return files.unionByName(listed.join(files.select("path"), "path", "left_anti"))
 
+def stream_drop(
+    spark: SparkSession, drop: str, listing: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The files that have landed so far as a stream, in the shape of :func:`read_drop`.
 
-def stream_drop(spark: SparkSession, drop: str, files_per_batch: int | None = None) -> DataFrame:
-    """The non-empty files of a folder tree as a stream, in the shape of :func:`read_drop`."""
-    root = Location(spark, drop)
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_FILE_OPTIONS)
+    New files are noted in the folder ``listing``, and those notes are what is streamed.
+    """
+    root = Location(spark, drop).uri
+    Location(spark, listing).make_folder()
+    noted = spark.read.schema(_LISTING_SCHEMA).parquet(listing)
+    new = _with_cuts(_list_files(spark, root).join(noted, "path", "left_anti"), root, PART_BYTES)
+    new.write.option("maxRecordsPerFile", files_per_batch or 0).parquet(listing, mode="append")
+
+    reader = spark.readStream.schema(_LISTING_SCHEMA)
     if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_rows(reader.load(str(root)), root)
+        reader = reader.option("maxFilesPerTrigger", 1)
+    return _contents(reader.parquet(listing), root)
+
+
+def _list_files(spark: SparkSession, root: str) -> DataFrame:
+    def lister(recursive: bool) -> Callable[..., Iterator[tuple]]:
+        def entries(store: fs.FileSystem, path: str, *details: object) -> Iterator[tuple]:
+            if details[-1] is not None:
+                yield path, *details
+                return
+            for entry in store.get_file_info(fs.FileSelector(path, recursive=recursive)):
+                yield entry.path, entry.mtime, entry.size if entry.is_file else None
+
+        return entries
+
+    start = spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS size")
+    top = _visit(start, root, lister(recursive=False), _ENTRY_SCHEMA)
+    found = _visit(spread(top, "path"), root, lister(recursive=True), _ENTRY_SCHEMA)
+    return found.where(F.col("size").isNotNull() & F.col("path").endswith(".csv"))
+
+
+def _with_cuts(files: DataFrame, root: str, part_bytes: int) -> DataFrame:
+    """Find where each large file can be cut: at the first end of a record in each range of bytes.
 
+    A range cannot tell whether it begins inside quotes, so it answers for both cases, and the count
+    of the quotes before it then decides.
+    """
+
+    def probe(store: fs.FileSystem, path: str, start: int) -> Iterator[tuple]:
+        with store.open_input_file(path) as file:
+            data = file.read_at(part_bytes, start)
+        outside, inside = re.match(_RECORD, data), re.match(b'[^"]*+"' + _RECORD, data)
+        ends = (record and start + record.end() for record in (outside, inside))
+        yield path, start, data.count(b'"'), *ends
 
-def _as_rows(scan: DataFrame, root: Location) -> DataFrame:
-    return scan.select(
-        F.substr("path", F.lit(len(f"{root}/") + 1)).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+    files, size = checkpoint(files), F.col("size")
+    starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(part_bytes))).alias("start")
+    ranges = spread(files.where(size > part_bytes).select("path", starts), "path", "start")
+    schema = "path string, start bigint, n_quotes bigint, if_outside bigint, if_inside bigint"
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    in_quotes = F.sum("n_quotes").over(earlier) % 2 == 1
+    inner = (
+        _visit(ranges, root, probe, schema)
+        .withColumn("cut", F.when(in_quotes, F.col("if_inside")).otherwise(F.col("if_outside")))
+        .groupBy("path")
+        .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
     )
+    cuts = F.concat(F.array(F.lit(0)), F.coalesce("cuts", F.array()), F.array(size))
+    return files.join(inner, "path", "left").select("path", "modified_at", cuts.alias("cuts"))
+
+
+def _contents(listed: DataFrame, root: str) -> DataFrame:
+    def read(
+        store: fs.FileSystem, path: str, time: datetime, start: int, end: int
+    ) -> Iterator[tuple]:
+        with store.open_input_file(path) as file:
+            header = _header_of(file)
+            start = max(start, len(header))
+            yield path, time, header + file.read_at(max(end - start, 0), start)
+
+    ends = F.slice("cuts", 2, F.size("cuts")).alias("end")
+    bounds = F.inline(F.arrays_zip(F.col("cuts").alias("start"), ends))
+    parts = listed.select("path", "modified_at", bounds).dropna(subset="end")
+    parts = spread(parts, "path", "start")
+    schema = "path string, modified_at timestamp, content binary"
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return _visit(parts, root, read, schema, batch_rows=1).withColumn("content", text)
+
+
+def _header_of(file: pa.NativeFile) -> bytes:
+    """The file through the end of its first record."""
+    data = b""
+    while more := file.read(max(len(data), 4096)):
+        data += more
+        if header := re.match(_HEADER, data):
+            return header[0]
+    return data
+
+
+def _visit(
+    rows: DataFrame,
+    root: str,
+    function: Callable[..., Iterator[tuple]],
+    schema: str,
+    batch_rows: int = 4096,
+) -> DataFrame:
+    """All rows that the function yields, given the drop's file system and each row's values."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = fs.FileSystem.from_uri(root)
+        store = fs.SubTreeFileSystem(folder, system)
+        given = (row.values() for batch in batches for row in batch.to_pylist())
+        results = (result for values in given for result in function(store, *values))
+        while some := list(islice(results, batch_rows)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    return rows.mapInArrow(run, schema)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.times import utc_date
 from marketloom.operators import prediction_files
 from marketloom.scratch import checkpoint
+from marketloom.sources.drop_folder import stream_drop
 from marketloom.sources.tables import PREDICTIONS, TableSpec
 from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming.runner import process_available
@@ -65,6 +66,14 @@ def ingest_drop(files: DataFrame, warehouse: Warehouse, run_time: datetime) -> N
     process_available(files, warehouse, "drop_ingest", handle)
 
 
+def ingest_folder(
+    drop: str, warehouse: Warehouse, run_time: datetime, files_per_batch: int | None = None
+) -> None:
+    """Run :func:`ingest_drop` on the files that have landed in a folder tree."""
+    listing = str(warehouse.root / "_streams/drop_listing")
+    ingest_drop(stream_drop(warehouse.spark, drop, listing, files_per_batch), warehouse, run_time)
+
+
 def running_counts(warehouse: Warehouse) -> DataFrame:
     """The predictions and files ingested so far, per universe and predicted date."""
     return (

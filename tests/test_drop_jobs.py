@@ -3,12 +3,15 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketloom.operators import prediction_files
 from marketloom.plans import drop
 from marketloom.sources.csv_files import read_truth_snapshot
+from marketloom.sources.drop_folder import read_drop
 from marketloom.sources.inputs import SCHEMAS, read_input
-from marketloom.sources.tables import METRICS, TRUTH
+from marketloom.sources.tables import METRICS, PREDICTIONS, TRUTH
+from marketloom.streaming import drop_ingest
 from tests.support import assert_same_rows, bar, day, frame, rows_of, utc
 
 NOW = utc("2025-01-09T19:23:29.784816")
@@ -73,6 +76,30 @@ def test_a_folder_tree_and_a_table_of_files_give_the_same(spark, data_root, make
     assert rows_of(from_tree.problems, *columns) == rows_of(from_table.problems, *columns)
 
 
+def test_folder_table_and_stream_agree_on_hidden_and_empty_files(spark, warehouse, make_drop):
+    paths = ("SP500/.a.csv", "SP500/_b.csv", "_CUSTOM/c.csv")
+    files = {**dict.fromkeys(paths, MIXED["g.csv"]), "SP500/empty.csv": ""}
+    table = frame(spark, [(p, NOW, text) for p, text in files.items()], SCHEMAS["prediction_files"])
+    drop_ingest.ingest_folder(make_drop(files), warehouse, NOW, files_per_batch=3)
+
+    expected = [*((path, "ok") for path in paths), ("SP500/empty.csv", "no_date_column")]
+    audits = [drop.audit_drop(spark, form, NOW) for form in (make_drop(files), table)]
+    for audit in (*audits, warehouse.table(drop_ingest.FILE_LOG).read()):
+        assert_same_rows(audit.select("path", "status"), expected)
+    assert warehouse.table(PREDICTIONS).read().count() == 3
+
+
+def test_a_dominant_file_is_read_by_several_tasks(spark, make_drop):
+    records = (f'2025-01-06,"s{n}",1,"é{chr(10) * (n % 4)}""{"x," * n}"\r\n' for n in range(80))
+    text = "\ufeff\n\r\ndate,symbol,pred,model_name\n" + "".join(records) + '2025-01-06,z,1,"\n'
+    root = make_drop({"U/large.csv": text})
+    parts = read_drop(spark, root, part_bytes=97)
+    assert parts.select(F.spark_partition_id()).distinct().count() > 1
+    in_parts, whole = (drop.read_predictions(spark, form, NOW).rows for form in (parts, root))
+    assert len(rows_of(whole)) == 81
+    assert rows_of(in_parts) == rows_of(whole)
+
+
 def test_a_bad_date_rejects_all_chunks_of_a_large_file(spark, make_drop):
     size = 2 * prediction_files.RECORDS_PER_CHUNK
     text = "date,symbol,pred\n" + "".join(f"2025-01-06,s{n},1\n" for n in range(size))
