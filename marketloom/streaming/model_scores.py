@@ -1,18 +1,26 @@
 """Scoring predictions as they arrive, a rerun replacing the score of the run it supersedes."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketloom.operators import bars, predictions, returns, skill
 from marketloom.operators.trading_days import TradingCalendar
+from marketloom.scratch import checkpoint
 from marketloom.sources.tables import PREDICTIONS, TableSpec
 from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming.runner import process_available
 
 # Append-only. The latest run wins on reading, so a batch stored twice does no harm.
-SCORED_RUNS = TableSpec(
-    name="scored_runs",
-    columns={**PREDICTIONS.columns, "log_ret": "double", "error": "double"},
-    key=PREDICTIONS.key,
+ARRIVED_RUNS = replace(PREDICTIONS, name="arrived_runs")
+
+# A checksum of each day's fetches as they were when the scores were last brought up to date.
+SCORED_PRICES = TableSpec(
+    name="scored_prices",
+    columns={"date": "date", "checksum": "bigint", "last_date": "date"},
+    key=("date",),
+    dated_by="last_date",
 )
 
 MODEL_SCORES = TableSpec(
@@ -31,21 +39,30 @@ MODEL_SCORES = TableSpec(
 
 
 def score_predictions(arriving: DataFrame, fetches: DataFrame, warehouse: Warehouse) -> None:
-    """Update the daily scores of the dates that each batch of predictions touches.
+    """Update the daily scores of the dates that new predictions or changed prices touch.
 
-    A prediction is scored against the prices known when it arrives.
+    Every prediction is kept. One that arrives before its prices is scored by the first run that
+    has them, and a restated bar corrects the scores that depend on it.
     """
-    calendar = bars.trading_calendar(fetches)
-    runs, scores = map(warehouse.table, (SCORED_RUNS, MODEL_SCORES))
+    runs, scored, scores = map(warehouse.table, (ARRIVED_RUNS, SCORED_PRICES, MODEL_SCORES))
+    checksum = F.sum(F.hash("symbol", "adj_close", "fetched_at")).alias("checksum")
+    prices = checkpoint(bars.valid_fetches(fetches).groupBy("date").agg(checksum))
+    now, before = set(prices.collect()), set(scored.read().select(prices.columns).collect())
+    calendar = TradingCalendar(tuple(sorted(day for day, _ in now)))
+
+    def score(days: TradingCalendar) -> None:
+        if days:
+            latest = predictions.latest_runs(runs.read_days(days.days))
+            realised = returns.daily_returns(fetches, days.days[0], days.days[-1], calendar)
+            pairs = predictions.with_outcomes(latest, realised)
+            scores.replace_days(skill.daily_skill(pairs), days.days)
 
     def handle(batch: DataFrame, _: int) -> None:
-        touched = TradingCalendar.of(batch)
-        if not touched.days:
-            return
-        first, last = touched.days[0], touched.days[-1]
-        realised = returns.daily_returns(fetches, first, last, calendar)
-        runs.append(predictions.with_outcomes(predictions.latest_runs(batch), realised))
-        known = runs.read(first, last).where(touched.covers())
-        scores.merge(skill.daily_skill(predictions.latest_runs(known)))
+        runs.append(predictions.latest_runs(batch))
+        score(TradingCalendar.of(batch))
 
+    if now != before:
+        repriced = calendar.with_next(day for day, _ in now ^ before)
+        score(TradingCalendar.of(runs.read_days(repriced.days)))
+        scored.replace(prices.withColumn("last_date", calendar.date_of(F.lit(len(calendar) - 1))))
     process_available(arriving, warehouse, "model_scores", handle)

@@ -1,5 +1,6 @@
 """Incremental jobs give the batch result, whatever the order, the repeats and the stops."""
 
+import math
 import random
 from uuid import uuid4
 
@@ -9,12 +10,11 @@ import pytest
 from marketloom.plans.backfill import Backfill
 from marketloom.queries.common import RUN_DATE, RUN_TIME
 from marketloom.queries.membership import universe_symbols
-from marketloom.sources.drop_folder import stream_drop
 from marketloom.sources.inputs import SCHEMAS, read_input, stream_input
 from marketloom.sources.locations import Location
 from marketloom.sources.tables import MEMBERSHIP, PREDICTIONS, TRUTH
 from marketloom.sources.warehouse import PERIODS, Table, Warehouse
-from marketloom.streaming import drop_ingest, feed_monitor, model_scores, truth_refresh
+from marketloom.streaming import drop_ingest, feed_monitor, model_scores, settlement, truth_refresh
 from marketloom.streaming.runner import process_available
 from tests import awkward_market
 from tests.support import (
@@ -34,7 +34,7 @@ class Landing:
     """A folder into which a test delivers rows of one input table."""
 
     def __init__(self, spark, parent, table):
-        self.spark, self.folder, self.table = spark, parent / "landing", table
+        self.spark, self.folder, self.table = spark, parent / table, table
         self.folder.mkdir()
 
     def deliver(self, rows):
@@ -114,6 +114,26 @@ def test_truth_refresh_day_by_day(spark, make_inputs, tmp_path, period):
             assert settled == set(tmp_path.glob("warehouse/truth/*=2025-0[12]-*/*.parquet"))
 
 
+def test_truth_refresh_rewrites_only_partitions_whose_rows_change(spark, warehouse, tmp_path):
+    days, later = [day(f"2025-0{month}-10") for month in range(1, 7)], utc("2025-08-01T00:00")
+    members = frame(spark, [("U", "A"), ("U", "B")], SCHEMAS["constituents"])
+    landing = Landing(spark, tmp_path, "price_bars")
+
+    def months_written_for(*rows):
+        before = set(tmp_path.glob("warehouse/truth/*/*.parquet"))
+        landing.deliver(rows)
+        truth_refresh.refresh_truth(landing.stream(), members, warehouse, RUN_DATE)
+        written = set(tmp_path.glob("warehouse/truth/*/*.parquet")) - before
+        return sorted({day(file.parent.name[-10:]).month for file in written})
+
+    with_gap = [bar(on, "A", 10.0) for on in days if on.month != 3]
+    assert len(months_written_for(*with_gap, *(bar(on, "B", 1.0) for on in days))) == 6
+    assert months_written_for(with_gap[0], bar(days[0], "B", 1.0, later)) == []
+    assert months_written_for(bar(days[1], "A", 20.0, later)) == [2, 4]
+    restated = warehouse.table(TRUTH).read().where("symbol = 'A'")
+    assert [ret for _, ret in rows_of(restated, "date", "arith_ret")] == [None, 1, 0, -0.5, 0, 0]
+
+
 def test_drop_ingest_in_any_order(spark, awkward_dir, warehouse, tmp_path):
     run_badly(
         Landing(spark, tmp_path, "prediction_files"),
@@ -131,7 +151,7 @@ def test_drop_ingest_from_a_folder_tree(spark, warehouse, tmp_path):
     (tmp_path / "drop/U").mkdir(parents=True)
     for name in "ab":
         (tmp_path / f"drop/U/{name}.csv").write_text("date,symbol,pred\n2025-01-02,a,1\n")
-        drop_ingest.ingest_drop(stream_drop(spark, str(tmp_path / "drop")), warehouse, RUN_TIME)
+        drop_ingest.ingest_folder(str(tmp_path / "drop"), warehouse, RUN_TIME)
     counts = drop_ingest.running_counts(warehouse)
     assert rows_of(counts, "universe", "n_predictions", "n_files") == [("U", 2, 2)]
 
@@ -141,12 +161,58 @@ def test_model_scores_in_any_order(spark, awkward_dir, warehouse, tmp_path):
     run_badly(
         Landing(spark, tmp_path, "stored_predictions"),
         lambda stream: model_scores.score_predictions(stream, fetches, warehouse),
-        stopping_at(Table, "merge"),
+        stopping_at(Table, "replace_days"),
     )
     scores = warehouse.table(model_scores.MODEL_SCORES).read()
     assert_same_rows(scores, run_sql(awkward_dir, "model_skill_stream"))
 
 
+def test_a_prediction_is_scored_when_its_bar_lands_or_is_restated(spark, warehouse, tmp_path):
+    friday, monday = day("2025-01-03"), day("2025-01-06")
+    landing, feed = Landing(spark, tmp_path, "stored_predictions"), []
+    landing.deliver([(monday, "U", "A", 0.0, "m", "1", None)])
+    for landed, errors in [
+        (bar(friday, "A", 10.0), []),
+        (bar(monday, "A", 20.0), [(math.log(2),)]),
+        (bar(friday, "A", 5.0, utc("2025-02-01T00:00")), [(math.log(4),)]),
+        (bar(monday, "A", None, utc("2025-02-01T00:00")), []),
+    ]:
+        feed.append(landed)
+        fetches = frame(spark, feed, SCHEMAS["price_bars"])
+        model_scores.score_predictions(landing.stream(), fetches, warehouse)
+        assert_same_rows(warehouse.table(model_scores.MODEL_SCORES).read().select("mae"), errors)
+
+
+def test_settlement_in_any_order(spark, awkward_dir, warehouse, tmp_path):
+    arriving = Landing(spark, tmp_path, "stored_predictions")
+    rows = awkward_market.tables()[arriving.table]
+    parts = [rows[::3], rows[1::2], rows[::2]]
+
+    def settle(bars):
+        arriving.deliver(parts.pop())
+        settlement.settle_predictions(arriving.stream(), bars, warehouse)
+
+    run_badly(Landing(spark, tmp_path, "price_bars"), settle, stopping_at(Table, "replace_days", 2))
+    ledger = warehouse.table(settlement.LEDGER).read()
+    expected = run_sql(awkward_dir, "prediction_settlement_stream")
+    assert_same_rows(ledger.select(expected.column_names), expected)
+
+
+def test_bars_alone_settle_the_waiting_predictions(spark, warehouse, tmp_path):
+    friday, saturday, monday, tuesday = (day(f"2025-01-0{n}") for n in (3, 4, 6, 7))
+    arriving, prices = (Landing(spark, tmp_path, t) for t in ("stored_predictions", "price_bars"))
+    days = friday, saturday, monday, tuesday
+    arriving.deliver([(on, "U", "A", 0.1, None, None, None) for on in days])
+    for landed, statuses in [
+        (bar(friday, "A", 10.0), ["no_return", "pending", "pending", "pending"]),
+        (bar(monday, "A", 20.0), ["no_return", "market_closed", "settled", "pending"]),
+    ]:
+        prices.deliver([landed])
+        settlement.settle_predictions(arriving.stream(), prices.stream(), warehouse)
+        ledger = warehouse.table(settlement.LEDGER).read()
+        assert [status for _, status in rows_of(ledger, "date", "status")] == statuses
+
+
 def test_feed_monitor_in_any_order(spark, awkward_dir, warehouse, tmp_path):
     run_badly(
         Landing(spark, tmp_path, "price_bars"),
