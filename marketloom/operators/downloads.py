@@ -10,31 +10,41 @@ from pyspark.sql.types import StructField, StructType
 
 from marketloom.functions.numbers import finite
 
-_FIELDS = {"open": "double", "high": "double", "low": "double", "close": "double", "volume": "long"}
+FIELDS = {"open": "double", "high": "double", "low": "double", "close": "double", "volume": "long"}
 
 
-def from_wide(wide: DataFrame, download_id: int = 0, time_column: str = "Date") -> DataFrame:
-    """Turn a frame with one column per ticker into a download.
+def from_wide(
+    wide: DataFrame, download_id: int = 0, time_column: str = "Date", ticker: str | None = None
+) -> DataFrame:
+    """Turn a frame with a column per ticker, or the flat frame of one ``ticker``, into a download.
 
-    A ticker's column is either its close, or a struct with any of ``Open``, ``High``, ``Low``,
-    ``Close`` and ``Volume`` in any letter case. Other fields are dropped.
+    A bar has any of ``Open``, ``High``, ``Low``, ``Close`` and ``Volume`` in any letter case, and
+    other fields are dropped. A flat frame has these as its columns. Otherwise a ticker's column is
+    a struct of them, or just its close.
+
+    Raises:
+        ValueError: If the frame is flat and no ticker is named.
     """
-    tickers = [field for field in wide.schema if field.name != time_column]
+    time = F.col(time_column).cast("timestamp_ntz").alias("bar_time")
+    columns = [field for field in wide.schema if field.name.lower() != time_column.lower()]
+    if ticker is not None:
+        given = {ticker: {field.name: _column(field) for field in columns}}
+    elif any(field.name in ("Close", "close") for field in columns):
+        raise ValueError("A flat frame needs the ticker that was requested")
+    else:
+        given = {field.name: _fields_of(field) for field in columns}
     return wide.select(
         F.lit(download_id).cast("long").alias("download_id"),
-        F.col(time_column).cast("timestamp_ntz").alias("bar_time"),
-        F.lit([ticker.name for ticker in tickers]).alias("requested"),
-        F.array(*map(_wide_cell, tickers)).alias("cells"),
+        time,
+        F.lit(list(given)).alias("requested"),
+        F.array(*map(_cell, given, given.values())).alias("cells"),
     )
 
 
 def long_bars(downloads: DataFrame) -> DataFrame:
     """One bar per labelled cell of a requested ticker, even if it holds no price."""
-    return (
-        _cells(downloads)
-        .where(F.array_contains("requested", F.col("ticker")))
-        .select("download_id", "date", "symbol", *_FIELDS)
-    )
+    labelled = _cells(downloads).where("is_requested AND ticker IS NOT NULL")
+    return labelled.select("download_id", "date", "symbol", *FIELDS)
 
 
 def all_closes(downloads: DataFrame) -> DataFrame:
@@ -42,40 +52,71 @@ def all_closes(downloads: DataFrame) -> DataFrame:
     return _cells(downloads).select("download_id", "date", "symbol", "close")
 
 
+def observed_bars(downloads: DataFrame) -> DataFrame:
+    """The dated bars of requested tickers that have a close, from wide and flat downloads."""
+    priced = _cells(downloads).where("is_requested").dropna(subset=["date", "symbol", "close"])
+    return priced.select("download_id", "date", "symbol", *FIELDS)
+
+
 def observed_closes(downloads: DataFrame) -> DataFrame:
     """The closes of requested tickers, without the holes."""
+    return observed_bars(downloads).select("download_id", "date", "symbol", "close")
+
+
+def latest_bars(observed: DataFrame) -> DataFrame:
+    """Per symbol and date, the bar of the latest download, and how many downloads have one.
+
+    Within a download the greatest close wins, then the greatest open, high, low and volume.
+    """
+    ranking = F.struct("download_id", "close", "open", "high", "low", "volume")
     return (
-        _cells(downloads)
-        .where(F.array_contains("requested", F.col("symbol")))
-        .select("download_id", "date", "symbol", "close")
-        .dropna()
+        observed.groupBy("date", "symbol", "download_id")
+        .agg(F.max(ranking).alias("bar"))
+        .groupBy("date", "symbol")
+        .agg(F.max("bar").alias("bar"), F.count("*").alias("n_downloads"))
+        .select("*", "bar.*")
+        .select("date", "symbol", *FIELDS, "download_id", "n_downloads")
     )
 
 
 def _cells(downloads: DataFrame) -> DataFrame:
-    cell = F.col("cell")
+    """One row per cell. The few unrequested tickers are found once per download and day."""
+    cell, ticker = F.col("cell"), F.col("cell.ticker")
+    days = downloads.select(
+        "download_id",
+        "cells",
+        F.col("bar_time").cast("date").alias("date"),
+        F.get("requested", 0).alias("first_requested"),
+        F.array_except("cells.ticker", F.array_append("requested", None)).alias("unrequested"),
+    )
     return (
-        downloads.withColumn("cell", F.explode("cells"))
+        days.withColumn("cell", F.explode("cells"))
         .where(cell.isNotNull())
         .select(
             "download_id",
-            "requested",
-            "cell.ticker",
-            F.col("bar_time").cast("date").alias("date"),
-            F.coalesce("cell.ticker", F.get("requested", 0)).alias("symbol"),
+            "date",
+            ticker,
+            F.coalesce(ticker, "first_requested").alias("symbol"),
+            (ticker.isNull() | ~F.array_contains("unrequested", ticker)).alias("is_requested"),
             *(finite(cell[name]).alias(name) for name in ("open", "high", "low", "close")),
             "cell.volume",
         )
     )
 
 
-def _wide_cell(ticker: StructField) -> Column:
-    column = F.col("`" + ticker.name.replace("`", "``") + "`")
+def _column(field: StructField) -> Column:
+    return F.col("`" + field.name.replace("`", "``") + "`")
+
+
+def _fields_of(ticker: StructField) -> dict[str, Column]:
     if isinstance(ticker.dataType, StructType):
-        given = {name.lower(): column[name] for name in ticker.dataType.names}
-    else:
-        given = {"close": column}
+        return {name: _column(ticker)[name] for name in ticker.dataType.names}
+    return {"close": _column(ticker)}
+
+
+def _cell(ticker: str, fields: dict[str, Column]) -> Column:
+    given = {name.lower(): column for name, column in fields.items()}
     return F.struct(
-        F.lit(ticker.name).alias("ticker"),
-        *(given.get(name, F.lit(None)).try_cast(to).alias(name) for name, to in _FIELDS.items()),
+        F.lit(ticker).alias("ticker"),
+        *(given.get(name, F.lit(None)).try_cast(to).alias(name) for name, to in FIELDS.items()),
     )

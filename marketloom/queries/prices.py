@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.times import ONE_DAY
 from marketloom.operators import bars, downloads, gaps, return_audits, returns
-from marketloom.partitioning import fan_out
-from marketloom.queries.common import RUN_DATE, RUN_TIME, fetches_in, members_in
+from marketloom.partitioning import fan_out, only_symbols
+from marketloom.plans.downloads import BAR_HISTORY, consolidate_downloads
+from marketloom.queries.common import RUN_DATE, RUN_TIME, fetches_in, members_in, new_warehouse
 from marketloom.settings import STUDY_START
 from marketloom.sources.inputs import read_input
 
@@ -22,8 +23,9 @@ def current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted bars of every universe's members, from the start of studies to the day before."""
     fetches = bars.valid_fetches(fetches_in(spark, data_dir), STUDY_START, RUN_DATE - ONE_DAY)
-    adjusted = bars.adjusted_bars(fetches)
-    return fan_out(adjusted, members_in(spark, data_dir)).select("universe", *adjusted.columns)
+    members = members_in(spark, data_dir)
+    adjusted = bars.adjusted_bars(only_symbols(fetches, members))
+    return fan_out(adjusted, members).select("universe", *adjusted.columns)
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +54,13 @@ def close_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.observed_closes(read_input(spark, data_dir, "price_panels"))
 
 
+def download_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history of daily bars after merging all downloads into it."""
+    warehouse = new_warehouse(spark)
+    consolidate_downloads(read_input(spark, data_dir, "price_panels"), warehouse)
+    return warehouse.table(BAR_HISTORY).read()
+
+
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns on adjusted closes from one trading day to the next."""
     return returns.daily_returns(fetches_in(spark, data_dir))

@@ -8,6 +8,7 @@ from marketloom.operators import bars, downloads, gaps, returns
 from marketloom.operators.trading_days import TradingCalendar
 from marketloom.operators.windows import WindowSchedule, symbol_histories
 from marketloom.settings import WindowRules
+from marketloom.plans.downloads import BAR_HISTORY, consolidate_downloads
 from marketloom.sources.inputs import SCHEMAS, read_input
 from tests.support import assert_same_rows, bar, day, frame, rows_of, utc
 
@@ -103,3 +104,16 @@ def test_frames_with_a_column_per_ticker_become_long_bars(spark):
         (9, DAYS[4], "NA", *[None] * 5),
     ]
     assert downloads.observed_closes(download).count() == 2
+
+
+def test_a_flat_frame_needs_its_ticker_and_later_downloads_win(spark, warehouse):
+    def flat(close):
+        columns = "Date date, Open double, Close double, Volume int"
+        return frame(spark, [(DAYS[3], 1.0, close, 9)], columns)
+
+    with pytest.raises(ValueError, match="needs the ticker"):
+        downloads.from_wide(flat(2.0))
+    for download_id, close in ((2, 2.0), (1, 3.0), (2, 2.0)):
+        consolidate_downloads(downloads.from_wide(flat(close), download_id, ticker="NA"), warehouse)
+    history = warehouse.table(BAR_HISTORY).read()
+    assert rows_of(history) == [(DAYS[3], "NA", 1.0, None, None, 2.0, 9, 2, 2)]
