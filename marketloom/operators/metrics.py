@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import finite
@@ -20,13 +20,19 @@ def prediction_counts(predictions: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def skill_metrics(monthly_skill: DataFrame, run_time: datetime) -> DataFrame:
-    """The scores of named models as metrics ``<score>:<model>:<version>``, by month."""
-    scores = monthly_skill.dropna(subset=list(MODEL)).unpivot(
+    r"""The scores of all models as metrics ``<score>:<model>:<version>``, by month.
+
+    A backslash escapes itself and the colon in a name, and ``\N`` stands for a missing one.
+    """
+
+    def escaped(name: str) -> Column:
+        return F.coalesce(F.regexp_replace(name, r"[\\:]", r"\\$0"), F.lit(r"\N"))
+
+    scores = monthly_skill.unpivot(
         ["universe", *MODEL, "month"], ["mae", "rmse", "hit_rate"], "score", "value"
     )
-    labelled = scores.withColumns(
-        {"metric": F.concat_ws(":", "score", *MODEL), "window": F.date_format("month", "yyyy-MM")}
-    )
+    metric = F.concat_ws(":", "score", *map(escaped, MODEL))
+    labelled = scores.withColumns({"metric": metric, "window": F.date_format("month", "yyyy-MM")})
     return _stamped(labelled, run_time)
 
 

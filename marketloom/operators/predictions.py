@@ -10,7 +10,7 @@ from marketloom.functions.times import ONE_DAY, date_constant
 from marketloom.operators.bars import trading_calendar
 from marketloom.operators.returns import daily_returns
 from marketloom.operators.trading_days import TradingCalendar, date_range
-from marketloom.partitioning import fan_out, hot_symbols, shuffled, spread_if_small
+from marketloom.partitioning import fan_out, hot_symbols, only_symbols, shuffled, spread_if_small
 from marketloom.settings import HISTORY_START
 
 MODEL = ("model_name", "version")
@@ -19,6 +19,9 @@ PREDICTION_KEY = ("symbol", "date", "universe", *MODEL)
 # Calendar days of prices to read before the first predicted date, to find its previous close.
 PRICE_LOOKBACK_DAYS = 2
 
+# The same where no earlier trading day is known: longer than markets close for.
+SAFE_LOOKBACK_DAYS = 10
+
 # 2 ** 14 buckets give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -68,6 +71,7 @@ def overlay(predictions: DataFrame, fetches: DataFrame, members: DataFrame) -> D
     Most of history lies before the first prediction, and so stays out of the join.
     """
     calendar, hot = trading_calendar(fetches), hot_symbols(members)
+    fetches = only_symbols(fetches, members)
 
     def realised(first: date | None, last: date | None) -> DataFrame:
         rows = fan_out(daily_returns(fetches, first, last, calendar), members, hot)
@@ -148,5 +152,14 @@ def price_range(keys: DataFrame, *by: str, lookback_days: int = PRICE_LOOKBACK_D
     )
 
 
+def fetch_plan(keys: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """Each symbol's :func:`price_range`, from the trading day before its first predicted date."""
+    first_dates = price_range(keys, "symbol", lookback_days=0)
+    first = F.col("fetch_from")
+    safe = F.greatest(F.date_sub(first, SAFE_LOOKBACK_DAYS), date_constant(date.min))
+    previous = calendar.date_of(calendar.count_before(first) - 1)
+    return first_dates.withColumn("fetch_from", F.coalesce(previous, safe))
+
+
 def _error() -> Column:
     return (F.col("pred_log_ret") - F.col("log_ret")).alias("error")

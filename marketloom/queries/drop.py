@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.operators import prediction_files, predictions
+from marketloom.operators import bars, prediction_files, predictions
 from marketloom.plans import drop
 from marketloom.queries.common import RUN_TIME, fetches_in, loaded_warehouse, new_warehouse
 from marketloom.scratch import checkpoint, new_folder
@@ -43,7 +43,8 @@ def prediction_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per predicted symbol, the range of prices to request in order to score the drop."""
     records = checkpoint(prediction_files.key_records(_files(spark, data_dir)))
-    return predictions.price_range(prediction_files.predicted_keys(records).dropna(), "symbol")
+    calendar = bars.trading_calendar(fetches_in(spark, data_dir))
+    return predictions.fetch_plan(prediction_files.predicted_keys(records).dropna(), calendar)
 
 
 def prediction_truth_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
