@@ -9,7 +9,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions import trees
@@ -170,15 +170,16 @@ def _rooted(edges: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     def arc(tail: Column, head: Column) -> Column:
         return F.struct(tail.alias("tail"), head.alias("head"))
 
-    a, b, tail, head = map(F.col, ("symbol_a", "symbol_b", "node.tail", "node.head"))
-    around = Window.partitionBy(*WINDOW, head).orderBy(tail)
-    wrapped = F.when(head != F.col("root"), F.first(tail).over(around))
-    tour = (
-        edges.join(roots, list(WINDOW))
-        .withColumn("node", F.explode(F.array(arc(a, b), arc(b, a))))
-        .withColumn("onward", F.coalesce(F.lead(tail).over(around), wrapped))
-        .withColumn("target", F.when(F.col("onward").isNotNull(), arc(head, F.col("onward"))))
-        .drop("root", "onward")
+    a, b, head = map(F.col, ("symbol_a", "symbol_b", "head"))
+    both_ways = edges.withColumn("node", F.explode(F.array(arc(a, b), arc(b, a))))
+    arcs = saved(both_ways.join(roots, list(WINDOW)).select("*", "node.*"))
+    # A hub may have most of the tree as its neighbours, so they are ranked like any large group.
+    around = Groups.measure(arcs, [*WINDOW, "head"])
+    ranked = saved(around.with_totals(around.ranked(arcs, "tail"), first_tail=F.min("tail")))
+    following = ranked.selectExpr(*around.keys, "first_rank - 1 AS first_rank", "tail AS next_tail")
+    onward = F.coalesce("next_tail", F.when(head != F.col("root"), F.col("first_tail")))
+    tour = ranked.join(following, [*around.keys, "first_rank"], "left").select(
+        *both_ways.columns, F.when(onward.isNotNull(), arc(head, onward)).alias("target")
     )
     down = F.max_by("node", "length")
     children = (

@@ -6,7 +6,7 @@ import pytest
 
 from marketloom.operators import large_trees, networks
 from marketloom.operators.panel import WindowRows
-from marketloom.settings import TREE_NODES_PER_TASK
+from marketloom.settings import ROWS_PER_SORT, TREE_NODES_PER_TASK
 from tests.support import assert_same_rows, day, frame, rows_of, session_settings
 
 SIZE = 30
@@ -41,6 +41,13 @@ def test_measures_of_each_symbol(spark, measure):
         assert_same_rows(measure(network), expected)
 
 
+def test_the_neighbours_of_a_hub_can_be_ranked_in_ranges(spark):
+    star = WindowRows(frame(spark, TREES, SCHEMA).where("universe = 'star'"), SIZE, SIZE)
+    expected = networks.centrality(star).toArrow()
+    with session_settings(spark, {TREE_NODES_PER_TASK: 7, ROWS_PER_SORT: 4}):
+        assert_same_rows(networks.centrality(star), expected)
+
+
 def test_leaves_and_diameters(spark):
     shapes = large_trees.shapes(frame(spark, TREES, SCHEMA).where("universe != 'bush'"))
     expected = [("path", 2, SIZE - 1), ("star", SIZE - 1, 2)]
