@@ -20,6 +20,10 @@ _MIN_RIDGE = 1e-12
 _MIN_VARIANCE = 1e-100
 
 
+class SearchNotFinishedError(ArithmeticError):
+    """The budget search ran out of steps, which says nothing about whether there is a solution."""
+
+
 def inverse_variance_terms(returns: np.ndarray, shrinkage: np.ndarray) -> np.ndarray:
     """Per symbol ``u``, ``ridge u^2`` and ``u A``, with ``u`` the inverse of its variance."""
     exposures, ridge = shrunk_factors(returns, shrinkage)
@@ -119,5 +123,5 @@ def budget_holdings(returns: np.ndarray, shrinkage: np.ndarray, budgets: np.ndar
     for _ in range(MAX_SEARCH_STEPS):
         search = search.advance(block.terms(search.point))
         if search.done:
-            break
-    return block.holdings(search.point) if search.solved else np.full(len(budgets), np.nan)
+            return block.holdings(search.point) if search.solved else np.full(len(budgets), np.nan)
+    raise SearchNotFinishedError(f"No convergence within {MAX_SEARCH_STEPS} steps")

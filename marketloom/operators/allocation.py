@@ -12,7 +12,7 @@ from marketloom.operators import blocks, networks
 from marketloom.operators.blocks import Block, Columns
 from marketloom.operators.groups import Groups
 from marketloom.operators.panel import WINDOW, ReturnPanel
-from marketloom.operators.risk import SHRINKAGE
+from marketloom.operators.risk import MARKET, SHRINKAGE
 from marketloom.scratch import checkpoint, saved
 from marketloom.settings import PORTFOLIO_SIZE, vectors_per_task
 
@@ -27,11 +27,14 @@ _SEARCH_SCHEMA = (
 )
 
 
-def network_portfolios(panel: ReturnPanel, size: int = PORTFOLIO_SIZE) -> DataFrame:
+def network_portfolios(
+    panel: ReturnPanel, size: int = PORTFOLIO_SIZE, detone: bool = False
+) -> DataFrame:
     """Equal-weight portfolios of the most ``central`` and the most ``peripheral`` symbols.
 
     Each takes ``size`` symbols, or half of a smaller window. ``meets_floor`` marks the windows that
-    have the minimum number of symbols in the schedule's rules.
+    have the minimum number of symbols in the schedule's rules. With ``detone``, the network is that
+    without the market move.
     """
     n, rank, is_central = F.col("n_symbols"), F.col("rank"), F.col("portfolio") == "central"
     held = F.least(F.lit(size), F.floor(n / 2))
@@ -41,7 +44,7 @@ def network_portfolios(panel: ReturnPanel, size: int = PORTFOLIO_SIZE) -> DataFr
     )
     # With a constant limit on the rank, each task passes on only its own best for either end.
     return (
-        networks.centrality(networks.spanning_trees(panel))
+        networks.centrality(networks.spanning_trees(panel, detone))
         .withColumn("portfolio", F.explode(F.lit(["central", "peripheral"])))
         .withColumn("rank", F.row_number().over(from_own_end))
         .where((rank <= size) & (rank <= held))
@@ -56,15 +59,18 @@ def network_portfolios(panel: ReturnPanel, size: int = PORTFOLIO_SIZE) -> DataFr
     )
 
 
-def hrp_weights(panel: ReturnPanel) -> DataFrame:
+def hrp_weights(panel: ReturnPanel, detone: bool = False) -> DataFrame:
     """Hierarchical risk parity (Lopez de Prado, 2016) on the shrunk covariances.
 
     Single linkage puts the symbols in an order, given as ``position``, that keeps similar ones
     together. That list is then bisected, and the riskier half always gets the smaller weight.
+    With ``detone``, the market move is left out of the linkage, but not of the variances.
     """
 
     def whole(block: Block) -> Columns:
         unit = matrices.directions(block.returns)
+        if detone:
+            unit = matrices.detoned(unit, MARKET.of_block(block))
         correlations = matrices.ranking_correlations(unit, unit)
         a, b = trees.strongest_tree(correlations)
         strongest = np.lexsort([b, a, -correlations[a, b]])
@@ -76,7 +82,7 @@ def hrp_weights(panel: ReturnPanel) -> DataFrame:
     return panel.by_size(
         vectors_per_task(panel.rows.sparkSession),
         lambda narrow: blocks.map_windows(narrow, whole, _HRP_SCHEMA),
-        _hrp_by_branches,
+        lambda wide: _hrp_by_branches(wide, detone),
     )
 
 
@@ -84,7 +90,8 @@ def risk_budget_weights(panel: ReturnPanel, budgets: DataFrame) -> DataFrame:
     """Long-only weights whose shares of the risk equal the symbols' shares of the budget.
 
     A symbol's budget is the greatest positive one listed for it in its universe, or else 1. The
-    weights are null throughout a window that has no solution; see :func:`unsolved_windows`.
+    weights are null throughout a window that has no solution; see :func:`unsolved_windows`. A
+    search that runs out of steps fails the job instead.
     """
     listed = (
         budgets.where(finite(F.col("budget")) > 0)
@@ -97,7 +104,8 @@ def risk_budget_weights(panel: ReturnPanel, budgets: DataFrame) -> DataFrame:
 
     def kernel(rows: pa.Table) -> Columns:
         block = Block(rows)
-        shares = block["budget"] / block["budget"].sum()
+        relative = block["budget"] / block["budget"].max()
+        shares = relative / relative.sum()
         held = weights.budget_holdings(block.returns, SHRINKAGE.of_block(block), shares)
         return block.symbols, shares, held / held.sum()
 
@@ -174,10 +182,10 @@ def tilt_weights(holdings: DataFrame, scores: DataFrame, strength: float = 0.25)
     return cap_weights(tilted).drop("uncapped")
 
 
-def _hrp_by_branches(panel: ReturnPanel) -> DataFrame:
+def _hrp_by_branches(panel: ReturnPanel, detone: bool) -> DataFrame:
     """Bisect until the branches fit a task, then weight within and between them separately."""
     placed = (
-        networks.leaf_positions(networks.spanning_trees(panel))
+        networks.leaf_positions(networks.spanning_trees(panel, detone))
         .join(SHRINKAGE.of_panel(panel), list(WINDOW))
         .withColumn("branch", _branch_start(vectors_per_task(panel.rows.sparkSession)))
     )
@@ -248,10 +256,13 @@ def _budgets_by_blocks(panel: ReturnPanel, budgeted: DataFrame) -> DataFrame:
         evaluated = blocks.sum_blocks(vectors, terms, state).join(state, list(WINDOW))
         state = saved(blocks.map_groups(evaluated, WINDOW, advance, _SEARCH_SCHEMA))
         if state.where("NOT done").isEmpty():
-            break
-    return _as_shares(blocks.map_blocks(vectors, result, _BUDGET_SCHEMA, state), "weight")
+            return _as_shares(blocks.map_blocks(vectors, result, _BUDGET_SCHEMA, state), "weight")
+    raise weights.SearchNotFinishedError(f"No convergence within {weights.MAX_SEARCH_STEPS} steps")
 
 
 def _as_shares(rows: DataFrame, column: str) -> DataFrame:
-    summed = Groups(WINDOW, split=True).with_totals(rows, total=F.sum(column))
-    return summed.withColumn(column, F.col(column) / F.col("total")).drop("total")
+    """Divide the column by its window's sum; first by its greatest, so that no sum overflows."""
+    for total in (F.max(column), F.sum(column)):
+        summed = Groups(WINDOW, split=True).with_totals(saved(rows), total=total)
+        rows = summed.withColumn(column, F.col(column) / F.col("total")).drop("total")
+    return rows

@@ -23,6 +23,9 @@ from marketloom.partitioning import shuffled
 from marketloom.scratch import checkpoint
 from marketloom.settings import TRADING_DAYS_PER_YEAR, vectors_per_task
 
+# A smaller standard deviation is rounding noise, and nothing is divided by it.
+MIN_DEVIATION = 1e-12
+
 STRATEGY = ("universe", "portfolio")
 
 _PART_SCHEMA = "symbol string, weight double, part double, variance double"
@@ -117,6 +120,26 @@ def performance(daily: DataFrame) -> DataFrame:
     )
 
 
+def against_benchmark(daily: DataFrame, index: DataFrame) -> DataFrame:
+    """Each :func:`backtest` beside its universe's equal-weight index, on their common dates."""
+    own, benchmark = F.col("daily_ret"), F.col("mean_ret")
+    tracking_error = F.stddev_samp(own - benchmark) * math.sqrt(TRADING_DAYS_PER_YEAR)
+    beta = F.covar_samp(own, benchmark) / F.var_samp(benchmark)
+    information_ratio = TRADING_DAYS_PER_YEAR * F.avg(own - benchmark) / tracking_error
+    return (
+        daily.join(index.select("universe", "date", benchmark), ["universe", "date"])
+        .groupBy(*STRATEGY)
+        .agg(
+            F.count("*").alias("n_days"),
+            F.product(1 + own).alias("growth"),
+            F.product(1 + benchmark).alias("benchmark_growth"),
+            F.when(F.stddev_samp(benchmark) >= MIN_DEVIATION, beta).alias("beta"),
+            tracking_error.alias("tracking_error"),
+            F.when(tracking_error >= MIN_DEVIATION, information_ratio).alias("information_ratio"),
+        )
+    )
+
+
 def turnover(holdings: DataFrame) -> DataFrame:
     """What each portfolio buys and sells from one of its windows to its next, ignoring drift."""
     holdings = checkpoint(holdings.drop("n_symbols"))

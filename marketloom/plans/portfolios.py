@@ -1,14 +1,15 @@
 """Jobs that go from prices through risk and networks to stored portfolios."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketloom.functions.times import ONE_DAY
 from marketloom.operators import allocation, bars, universes
 from marketloom.operators.panel import ReturnPanel
-from marketloom.operators.windows import WindowSchedule
+from marketloom.operators.windows import WindowSchedule, closes_for_last_window
 from marketloom.partitioning import only_symbols
 from marketloom.scratch import checkpoint
 from marketloom.settings import (
@@ -38,6 +39,20 @@ NETWORK_PORTFOLIOS = TableSpec(
     dated_by="window_end",
 )
 
+ROLLING_ALLOCATIONS = TableSpec(
+    name="rolling_allocations",
+    columns={
+        "universe": "string",
+        "window_end": "date",
+        "portfolio": "string",
+        "symbol": "string",
+        "position": "int",
+        "weight": "double",
+    },
+    key=("universe", "window_end", "portfolio", "symbol"),
+    dated_by="window_end",
+)
+
 # The key is a whole allocation, so that a rerun also removes the symbols it no longer holds.
 ALLOCATIONS = TableSpec(
     name="allocations",
@@ -49,13 +64,19 @@ ALLOCATIONS = TableSpec(
 
 @dataclass(frozen=True)
 class AllocationConfig:
-    """What :func:`allocate` runs on. ``end`` is inclusive; None is the day before the run date."""
+    """What :func:`allocate` runs on.
+
+    ``end`` is inclusive; None is the day before the run date. Without a ``cap``, a weight is
+    limited to the default multiple of the equal weight.
+    """
 
     universe: str = MAIN_UNIVERSE
     start: date = STUDY_START
     end: date | None = None
     min_history_days: int = MIN_HISTORY_DAYS
     window_days: int = WindowRules.lookback
+    detone: bool = False
+    cap: float | None = None
 
 
 @dataclass(frozen=True)
@@ -66,6 +87,11 @@ class BudgetResult:
     unsolved: DataFrame
 
 
+def variant_of(spec: TableSpec, timeline: bool = False, detone: bool = False) -> TableSpec:
+    """The table of one variant of a job. Each has its own, so that none replaces another's rows."""
+    return replace(spec, name="point_in_time_" * timeline + "detoned_" * detone + spec.name)
+
+
 def rolling_panel(
     inputs: Inputs,
     run_date: date,
@@ -94,21 +120,24 @@ def build_network_portfolios(
     start: date = HISTORY_START,
     timeline: bool = False,
     dry_run: bool = False,
+    detone: bool = False,
 ) -> dict[str, object]:
     """Store the central and peripheral portfolios of every window, and return the settings used.
 
-    A rerun replaces the whole table. A dry run reads and writes nothing.
+    A rerun replaces the whole table of its variant. A dry run reads and writes nothing.
     """
+    spec = variant_of(NETWORK_PORTFOLIOS, timeline, detone)
     if not dry_run:
         panel = rolling_panel(inputs, run_date, rules, start, timeline)
-        warehouse.table(NETWORK_PORTFOLIOS).replace(allocation.network_portfolios(panel))
+        warehouse.table(spec).replace(allocation.network_portfolios(panel, detone=detone))
     return {
         "start": start,
         "run_date": run_date,
         **asdict(rules),
         "members": "timeline" if timeline else "current",
         "portfolio_size": PORTFOLIO_SIZE,
-        "destination": str(warehouse.root / NETWORK_PORTFOLIOS.name),
+        "detone": detone,
+        "destination": str(warehouse.root / spec.name),
         "dry_run": dry_run,
     }
 
@@ -125,11 +154,34 @@ def allocate(
     rules = WindowRules(lookback=config.window_days, min_history=config.min_history_days)
     schedule = WindowSchedule.trailing(bars.trading_calendar(fetches), rules)
     members = universes.members_of(inputs["constituents"], config.universe)
-    closes = only_symbols(bars.current_closes(fetches), members)
+    closes = closes_for_last_window(only_symbols(fetches, members), schedule)
+
+    weights = allocation.hrp_weights(ReturnPanel.build(closes, members, schedule), config.detone)
+    capped = allocation.cap_weights(weights, config.cap).withColumnRenamed("uncapped", "hrp_weight")
+    warehouse.table(variant_of(ALLOCATIONS, detone=config.detone)).merge(capped)
+
+
+def allocate_rolling(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    run_date: date,
+    rules: WindowRules = WindowRules(),
+    detone: bool = False,
+    cap: float | None = None,
+) -> DataFrame:
+    """Store and return the central, peripheral and capped risk parity portfolios of every window.
 
-    weights = allocation.hrp_weights(ReturnPanel.build(closes, members, schedule))
-    capped = allocation.cap_weights(weights).withColumnRenamed("uncapped", "hrp_weight")
-    warehouse.table(ALLOCATIONS).merge(capped)
+    Raises:
+        ValueError: If the cap is below the equal weight of some window. Nothing is written then.
+    """
+    panel = rolling_panel(inputs, run_date, rules)
+    capped = allocation.cap_weights(allocation.hrp_weights(panel, detone), cap)
+    holdings = allocation.network_portfolios(panel, detone=detone).unionByName(
+        capped.withColumn("portfolio", F.lit("hrp")), allowMissingColumns=True
+    )
+    table = warehouse.table(variant_of(ROLLING_ALLOCATIONS, detone=detone))
+    table.replace(holdings)
+    return table.read()
 
 
 def meet_risk_budgets(

@@ -6,6 +6,7 @@ from marketloom.operators import allocation, bars, portfolios, predictions
 from marketloom.operators.panel import ReturnPanel
 from marketloom.plans import portfolios as jobs
 from marketloom.queries.common import RUN_DATE, fetches_in, new_warehouse, panel_in
+from marketloom.queries.membership import equal_weight_index
 from marketloom.sources.inputs import Inputs, read_input
 
 
@@ -20,7 +21,7 @@ def point_in_time_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The central and peripheral portfolios, chosen from the members at each window's end."""
     warehouse = new_warehouse(spark)
     jobs.build_network_portfolios(Inputs(spark, data_dir), warehouse, RUN_DATE, timeline=True)
-    return warehouse.table(jobs.NETWORK_PORTFOLIOS).read()
+    return warehouse.table(jobs.variant_of(jobs.NETWORK_PORTFOLIOS, timeline=True)).read()
 
 
 def configured_allocation_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,12 @@ def configured_allocation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(jobs.ALLOCATIONS).read()
 
 
+def detoned_allocation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored central, peripheral and risk parity portfolios, without the market move."""
+    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    return jobs.allocate_rolling(inputs, warehouse, RUN_DATE, detone=True)
+
+
 def hrp_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hierarchical risk parity weights of every universe and window."""
     return allocation.hrp_weights(panel_in(spark, data_dir)).drop("n_symbols")
@@ -81,6 +88,12 @@ def portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.performance(portfolio_backtest(spark, data_dir))
 
 
+def portfolio_benchmark_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each backtested portfolio beat its universe's benchmark, and at what active risk."""
+    index = equal_weight_index(spark, data_dir)
+    return portfolios.against_benchmark(portfolio_backtest(spark, data_dir), index)
+
+
 def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each backtested portfolio trades at every rebalance."""
     return portfolios.turnover(_traded(panel_in(spark, data_dir)))
