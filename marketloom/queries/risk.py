@@ -1,12 +1,18 @@
 """Queries on rolling windows: eligibility, risk estimates and correlation networks."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.operators import bars, close_pairs, networks, risk, windows
 from marketloom.operators.panel import WindowRows
 from marketloom.operators.windows import WindowSchedule
-from marketloom.queries.common import RUN_DATE, fetches_in, members_in, panel_in
+from marketloom.plans.network_cache import refresh_networks
+from marketloom.queries.common import RUN_DATE, fetches_in, members_in, new_warehouse, panel_in
 from marketloom.settings import WindowRules
+from marketloom.sources.inputs import Inputs
+
+LAST_CACHE_REFRESH = datetime(2025, 7, 1, tzinfo=UTC)
 
 
 def window_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +65,8 @@ def top_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlated_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs in the whole market that move almost as one in the latest window."""
     schedule = _schedule(spark, data_dir).latest()
-    histories = windows.symbol_histories(bars.current_closes(fetches_in(spark, data_dir)), schedule)
+    closes = windows.closes_for_last_window(fetches_in(spark, data_dir), schedule)
+    histories = windows.symbol_histories(closes, schedule)
     eligible = windows.symbol_windows(histories, schedule).where("eligible")
     return close_pairs.correlated_pairs(eligible)
 
@@ -70,6 +77,13 @@ def network_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.withColumn("distance", networks.distance()).drop("n_symbols")
 
 
+def network_cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What happens to each network when the cache of the middle of the year is refreshed."""
+    warehouse, then = new_warehouse(spark), LAST_CACHE_REFRESH
+    refresh_networks(Inputs(spark, data_dir, then), warehouse, then.date())
+    return refresh_networks(Inputs(spark, data_dir), warehouse, RUN_DATE)
+
+
 def detoned_network_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trees without the market move, and which of their edges the plain trees have too."""
     panel = panel_in(spark, data_dir)

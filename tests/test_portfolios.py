@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
 
+from marketloom.functions import weights as solvers
 from marketloom.operators import allocation, risk
 from marketloom.plans import portfolios
+from marketloom.plans.network_cache import NETWORK_CACHE, refresh_networks
 from marketloom.plans.portfolios import AllocationConfig
 from marketloom.queries.common import RUN_DATE
 from marketloom.settings import VECTORS_PER_TASK, WindowRules
@@ -13,15 +15,21 @@ from tests.support import assert_same_rows, bar, frame, rows_of, session_setting
 SHORT = WindowRules(lookback=8, step=4, min_symbols=4)
 
 
-def market_of(make_inputs, universes):
+def market_of(make_inputs, universes, **tables):
     """Inputs from ``{universe: {symbol: closes}}``."""
     series = {symbol: closes for held in universes.values() for symbol, closes in held.items()}
     return make_inputs(
         price_bars=[bar(on, s, float(c)) for s in series for on, c in zip(DAYS, series[s])],
         constituents=[(name, symbol) for name, held in universes.items() for symbol in held],
+        **tables,
     )
 
 
+def random_closes(n_symbols, n_days):
+    closes = np.random.default_rng(0).uniform(1, 2, (n_symbols, n_days))
+    return {f"S{number}": series for number, series in enumerate(closes)}
+
+
 def holdings_of(spark, weights):
     rows = [("U", DAYS[0], len(weights), str(n), weight) for n, weight in enumerate(weights)]
     return frame(
@@ -57,6 +65,20 @@ def test_windows_without_a_budget_solution_are_reported(spark, make_inputs, vect
     assert_same_rows(result.weights.select("universe", "weight"), expected)
 
 
+@pytest.mark.parametrize("vectors_per_task", [100, 2])
+def test_huge_budgets_solve_but_too_few_steps_raise(
+    spark, make_inputs, monkeypatch, vectors_per_task
+):
+    held = {"A": [1, 2] * 5, "B": [1, 2] * 5, "C": [1, 4] * 5}
+    inputs = market_of(make_inputs, {"U": held}, risk_budgets=[("U", s, 1e308) for s in held])
+    with session_settings(spark, {VECTORS_PER_TASK: vectors_per_task}):
+        solved = portfolios.meet_risk_budgets(inputs, RUN_DATE, SHORT).weights
+        assert_same_rows(solved.select("symbol", "weight"), [("A", 0.4), ("B", 0.4), ("C", 0.2)])
+        monkeypatch.setattr(solvers, "MAX_SEARCH_STEPS", 1)
+        with pytest.raises(Exception, match="No convergence within 1 steps"):
+            portfolios.meet_risk_budgets(inputs, RUN_DATE, SHORT)
+
+
 def test_a_symbol_without_variance_has_no_correlation_but_keeps_its_place(make_inputs):
     held = {"A": 2.0 ** np.arange(9), "B": [3, 1, 4, 1, 5, 9, 2, 6, 5], "C": [2, 7, 1] * 3}
     panel = portfolios.rolling_panel(market_of(make_inputs, {"U": held}), RUN_DATE, SHORT)
@@ -66,8 +88,7 @@ def test_a_symbol_without_variance_has_no_correlation_but_keeps_its_place(make_i
 
 
 def test_a_wide_universe_gets_full_portfolios(make_inputs, warehouse):
-    closes = np.random.default_rng(0).uniform(1, 2, (60, 13))
-    inputs = market_of(make_inputs, {"U": {f"S{n}": series for n, series in enumerate(closes)}})
+    inputs = market_of(make_inputs, {"U": random_closes(60, 13)})
     for _ in range(2):
         portfolios.build_network_portfolios(inputs, warehouse, RUN_DATE, SHORT)
     stored = warehouse.table(portfolios.NETWORK_PORTFOLIOS).read()
@@ -80,6 +101,56 @@ def test_a_wide_universe_gets_full_portfolios(make_inputs, warehouse):
     ]
 
 
+def test_each_variant_keeps_its_own_table(make_inputs, warehouse):
+    spans = [("THEN", f"S{number}", DAYS[0], None) for number in range(4)]
+    inputs = market_of(make_inputs, {"NOW": random_closes(12, 9)}, membership_spans=spans)
+    variants = [{}, {"timeline": True}, {"detone": True}]
+    for variant in variants:
+        portfolios.build_network_portfolios(inputs, warehouse, RUN_DATE, SHORT, **variant)
+    specs = (portfolios.variant_of(portfolios.NETWORK_PORTFOLIOS, **v) for v in variants)
+    plain, timeline, detoned = (rows_of(warehouse.table(spec).read()) for spec in specs)
+    assert [(rows[0][0], len(rows)) for rows in (plain, timeline)] == [("NOW", 12), ("THEN", 4)]
+    assert len(detoned) == 12 and detoned != plain
+
+
+def test_allocations_take_a_cap_and_detoning(make_inputs, warehouse):
+    inputs = market_of(make_inputs, {"U": random_closes(8, 9)})
+    with pytest.raises(ValueError, match="below 1/8"):
+        portfolios.allocate_rolling(inputs, warehouse, RUN_DATE, SHORT, cap=0.1)
+    found = []
+    for detone in (False, True):
+        rolling = portfolios.allocate_rolling(inputs, warehouse, RUN_DATE, SHORT, detone, cap=0.15)
+        found.append(rows_of(rolling.where("portfolio = 'hrp'"), "symbol", "weight"))
+        config = AllocationConfig("U", min_history_days=8, window_days=8, detone=detone, cap=0.15)
+        portfolios.allocate(inputs, warehouse, RUN_DATE, config)
+        spec = portfolios.variant_of(portfolios.ALLOCATIONS, detone=detone)
+        latest = warehouse.table(spec).read()
+        assert_same_rows(latest.select("symbol", "weight"), found[-1])
+        assert max(weight for _, weight in found[-1]) == 0.15
+    assert found[0] != found[1]
+
+
+def test_the_network_cache_builds_only_what_changed(make_inputs, warehouse):
+    def refresh(universes):
+        report = refresh_networks(market_of(make_inputs, universes), warehouse, RUN_DATE, SHORT)
+        return rows_of(report, "universe", "window_end", "action", "n_edges")
+
+    a, b, c, d = random_closes(4, 13).values()
+    early = {"A": a[:9], "B": b[:9], "C": c[:9]}
+    refresh({"SAME": early, "GONE": early, "RESTATED": {**early, "D": [7, *d[1:9]]}})
+    later = {"SAME": {"A": a, "B": b, "C": c}, "RESTATED": {"A": a, "B": b, "C": c, "D": d}}
+    assert refresh(later) == [
+        ("GONE", DAYS[8], "removed", 0),
+        ("RESTATED", DAYS[8], "rebuilt", 3),
+        ("RESTATED", DAYS[12], "added", 3),
+        ("SAME", DAYS[8], "kept", 2),
+        ("SAME", DAYS[12], "added", 2),
+    ]
+    files = warehouse.table(NETWORK_CACHE).read().inputFiles()
+    assert [action for _, _, action, _ in refresh(later)] == ["kept"] * 4
+    assert warehouse.table(NETWORK_CACHE).read().inputFiles() == files
+
+
 def test_a_dry_run_reads_and_writes_nothing(spark, warehouse, tmp_path):
     nowhere = Inputs(spark, str(tmp_path / "absent"))
     used = portfolios.build_network_portfolios(nowhere, warehouse, RUN_DATE, SHORT, dry_run=True)
