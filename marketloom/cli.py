@@ -2,22 +2,32 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom import settings
+from marketloom.operators.downloads import from_wide
 from marketloom.operators.prediction_files import RejectedFilesError
 from marketloom.operators.predictions import PRICE_LOOKBACK_DAYS
 from marketloom.operators.universes import resolve_members
-from marketloom.plans import backfill, drop, export, maintenance, models, portfolios
+from marketloom.plans import (
+    backfill,
+    downloads,
+    drop,
+    export,
+    maintenance,
+    models,
+    network_cache,
+    nightly,
+    portfolios,
+)
 from marketloom.queries.catalog import all_queries
 from marketloom.settings import WindowRules
-from marketloom.sources.drop_folder import stream_drop
 from marketloom.sources.inputs import Inputs, stream_input
 from marketloom.sources.tables import PREDICTIONS
 from marketloom.sources.warehouse import PERIODS, Warehouse
-from marketloom.streaming import drop_ingest, feed_monitor, model_scores, truth_refresh
+from marketloom.streaming import drop_ingest, feed_monitor, model_scores, settlement, truth_refresh
 
 
 def _instant(text: str) -> datetime:
@@ -25,11 +35,19 @@ def _instant(text: str) -> datetime:
     return parsed.astimezone(UTC) if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
 _OPTIONS = {
     "--inputs": dict(required=True, help="folder of the input tables"),
     "--warehouse": dict(required=True, help="root folder of the warehouse"),
     "--drop": dict(required=True, help="root folder of the prediction files"),
     "--landing": dict(required=True, help="folder in which Parquet files land"),
+    "--bar-landing": dict(required=True, help="folder in which price bars land"),
+    "--downloads": dict(required=True, help="Parquet price panels, or one wide or flat frame"),
+    "--download-id": dict(type=int, default=0, help="rank of a frame; the greatest wins"),
+    "--ticker": dict(help="the ticker that a flat frame was requested for"),
     "--output": dict(required=True, help="folder to write to"),
     "--first": dict(required=True, type=date.fromisoformat, help="first date to produce"),
     "--start": dict(type=date.fromisoformat, default=settings.HISTORY_START, help="first bar date"),
@@ -48,6 +66,11 @@ _OPTIONS = {
     "--min-symbols": dict(type=int, default=WindowRules.min_symbols, help="flag smaller windows"),
     "--min-history": dict(type=int, default=settings.MIN_HISTORY_DAYS, help="least closes so far"),
     "--timeline": dict(action="store_true", help="use the members at each window's end"),
+    "--detone": dict(action="store_true", help="take the market move out of the networks"),
+    "--cap": dict(type=float, help="greatest weight, if not 1.5 times the equal weight"),
+    "--cache-age": dict(
+        type=_days, default=settings.PRICE_CACHE_AGE, help="days after which prices are stale"
+    ),
     "--dry-run": dict(action="store_true", help="only report the settings"),
     "--files-per-batch": dict(type=int, help="most files to take into one batch"),
     "name": dict(choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s"),
@@ -56,7 +79,7 @@ _OPTIONS = {
 _SHARED_OPTIONS = {
     "--run-time": dict(type=_instant, help="when the run counts as made, if not now; UTC"),
     "--database": dict(help="name of the warehouse in the catalog"),
-    "--period": dict(choices=PERIODS, default="month", help="what a table partition holds"),
+    "--period": dict(choices=PERIODS, default="day", help="what a table partition holds"),
     "--show": dict(type=int, default=50, help="rows of a report to print"),
 }
 
@@ -106,6 +129,24 @@ def set_up(run: Run) -> None:
     print("Views:", *maintenance.create_index_views(run.store))
 
 
+@_command("--inputs", "--drop", "--warehouse", "--cache-age")
+def nightly_run(run: Run) -> None:
+    """Bring the four core tables up to date, and report what needs attention."""
+    report = nightly.run_nightly(run.tables, run.drop, run.store, run.run_time, run.cache_age)
+    run.report("Stale prices", report.stale_prices)
+    run.report("Universes skipped", report.skipped_universes)
+    run.report("Files left out", report.problem_files)
+
+
+@_command("--downloads", "--warehouse", "--download-id", "--ticker")
+def consolidate_downloads(run: Run) -> None:
+    """Merge downloads into the stored history of daily bars."""
+    rows = run.spark.read.parquet(run.downloads)
+    if "download_id" not in rows.columns:
+        rows = from_wide(rows, run.download_id, ticker=run.ticker)
+    downloads.consolidate_downloads(rows, run.store)
+
+
 @_command("--inputs", "--warehouse", "--start", "--mode")
 def full_backfill(run: Run) -> None:
     """Fill truth and membership for all universes."""
@@ -138,6 +179,13 @@ def export_years(run: Run) -> None:
     run.report("Universes", summary.orderBy("status", "universe"))
 
 
+@_command("--inputs", "--output", "--start")
+def sync_export(run: Run) -> None:
+    """Bring a delivered export up to date, replacing only the files that change."""
+    files = export.sync_delivery(run.tables, run.output, run.run_time.date(), run.start)
+    run.report("Files", files.orderBy("action", "name"))
+
+
 @_command("--warehouse")
 def compact_truth(run: Run) -> None:
     """Rewrite truth with one row per key."""
@@ -213,31 +261,48 @@ def forecast(run: Run) -> None:
 
 
 @_command(
-    *("--inputs", "--warehouse", "--start", "--timeline", "--dry-run"),
+    *("--inputs", "--warehouse", "--start", "--timeline", "--detone", "--dry-run"),
     *("--lookback", "--step", "--coverage", "--min-symbols"),
 )
 def build_networks(run: Run) -> None:
     """Store the central and peripheral portfolios of every rolling window."""
     rules = WindowRules(run.lookback, run.step, run.coverage, min_symbols=run.min_symbols)
+    switches = run.timeline, run.dry_run, run.detone
     used = portfolios.build_network_portfolios(
-        run.tables, run.store, run.run_time.date(), rules, run.start, run.timeline, run.dry_run
+        run.tables, run.store, run.run_time.date(), rules, run.start, *switches
     )
     for name, value in used.items():
         print(f"{name}: {value}")
 
 
+@_command("--inputs", "--warehouse", "--lookback", "--step", "--coverage")
+def refresh_networks(run: Run) -> None:
+    """Update the cached networks, building only those that are new or whose prices changed."""
+    rules = WindowRules(run.lookback, run.step, run.coverage)
+    networks = network_cache.refresh_networks(run.tables, run.store, run.run_time.date(), rules)
+    run.report("Networks", networks.groupBy("action").count())
+
+
 @_command(
     *("--inputs", "--warehouse", "--universe", "--start", "--end", "--min-history", "--lookback"),
+    *("--detone", "--cap"),
     start=settings.STUDY_START,
 )
 def allocate(run: Run) -> None:
     """Store today's capped risk parity weights for one universe."""
     config = portfolios.AllocationConfig(
-        run.universe, run.start, run.end, run.min_history, run.lookback
+        run.universe, run.start, run.end, run.min_history, run.lookback, run.detone, run.cap
     )
     portfolios.allocate(run.tables, run.store, run.run_time.date(), config)
 
 
+@_command("--inputs", "--warehouse", "--lookback", "--step", "--coverage", "--detone", "--cap")
+def allocate_rolling(run: Run) -> None:
+    """Store the central, peripheral and capped risk parity portfolios of every rolling window."""
+    rules, run_date = WindowRules(run.lookback, run.step, run.coverage), run.run_time.date()
+    portfolios.allocate_rolling(run.tables, run.store, run_date, rules, run.detone, run.cap)
+
+
 @_command("--inputs", "--output", "--lookback", "--step", "--coverage")
 def meet_risk_budgets(run: Run) -> None:
     """Write risk-budgeted weights of every rolling window as Parquet."""
@@ -258,8 +323,7 @@ def refresh_truth(run: Run) -> None:
 @_command("--drop", "--warehouse", "--files-per-batch")
 def ingest_drop(run: Run) -> None:
     """Append newly landed prediction files to the predictions table."""
-    files = stream_drop(run.spark, run.drop, run.files_per_batch)
-    drop_ingest.ingest_drop(files, run.store, run.run_time)
+    drop_ingest.ingest_folder(run.drop, run.store, run.run_time, run.files_per_batch)
 
 
 @_command("--inputs", "--landing", "--warehouse", "--files-per-batch")
@@ -269,6 +333,14 @@ def score_predictions(run: Run) -> None:
     model_scores.score_predictions(arriving, run.tables["price_bars"], run.store)
 
 
+@_command("--landing", "--bar-landing", "--warehouse", "--files-per-batch")
+def settle_predictions(run: Run) -> None:
+    """Update the ledger from newly landed predictions and bars."""
+    arriving = stream_input(run.spark, run.landing, "stored_predictions", run.files_per_batch)
+    landing = stream_input(run.spark, run.bar_landing, "price_bars", run.files_per_batch)
+    settlement.settle_predictions(arriving, landing, run.store)
+
+
 @_command("--landing", "--warehouse", "--files-per-batch")
 def monitor_feed(run: Run) -> None:
     """Update the hourly counts from newly landed bars."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.numbers import finite, ratio
 from marketloom.functions.times import dated, utc_date
 from marketloom.operators.trading_days import TradingCalendar
-from marketloom.settings import HISTORY_START
+from marketloom.settings import HISTORY_START, PRICE_CACHE_AGE
 
 PRICE_COLUMNS = ("open", "high", "low", "close", "adj_close")
 
@@ -92,7 +92,7 @@ def refresh_plan(
     bars: DataFrame,
     constituents: DataFrame,
     run_time: datetime,
-    max_age: timedelta = timedelta(days=1),
+    max_age: timedelta = PRICE_CACHE_AGE,
 ) -> DataFrame:
     """Mark each listed symbol's prices as fresh, stale or missing, and say where to fetch from."""
     cached = bars.groupBy("symbol").agg(

@@ -1,20 +1,22 @@
 """Queries that fill, export, audit and repair the stored tables."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.operators import metrics, reconciliation
-from marketloom.plans import backfill, export, maintenance
-from marketloom.queries.common import RUN_DATE, loaded_warehouse, new_warehouse
+from marketloom.plans import backfill, export, maintenance, nightly
+from marketloom.queries.common import RUN_DATE, RUN_TIME, loaded_warehouse, new_warehouse
 from marketloom.scratch import new_folder
 from marketloom.settings import MAIN_UNIVERSE
 from marketloom.sources.csv_files import read_yearly_files
 from marketloom.sources.inputs import Inputs, read_input
-from marketloom.sources.tables import MEMBERSHIP, TRUTH
+from marketloom.sources.tables import CORE_TABLES, MEMBERSHIP, TRUTH
+from marketloom.sources.warehouse import Warehouse
 
 RECENT_START = date(2025, 10, 1)
+LAST_DELIVERY = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def full_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +83,21 @@ def export_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.verify_delivery(export.manifest(inputs, RUN_DATE), folder)
 
 
+def export_delivery_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files change when the export of the turn of the year is brought up to date."""
+    folder = new_folder(spark, "export")
+    export.export_years(Inputs(spark, data_dir, LAST_DELIVERY), folder, LAST_DELIVERY.date())
+    return export.sync_delivery(Inputs(spark, data_dir), folder, RUN_DATE).drop("path")
+
+
+def nightly_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows per universe and day of all tables and views, on reopening them after a night."""
+    inputs, warehouse = Inputs(spark, data_dir), loaded_warehouse(spark, data_dir, *CORE_TABLES)
+    nightly.run_nightly(inputs, inputs["prediction_files"], warehouse, RUN_TIME)
+    reopened = f"{warehouse.database}_reopened"
+    return nightly.describe(Warehouse(spark, str(warehouse.root), reopened, warehouse.period))
+
+
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows per table and day after loading the earlier contents into a new warehouse."""
     return maintenance.set_up(Inputs(spark, data_dir), new_warehouse(spark))
@@ -88,8 +105,8 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def universe_truth_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the three index views over the stored tables."""
-    views = maintenance.create_index_views(loaded_warehouse(spark, data_dir, TRUTH, MEMBERSHIP))
-    return reduce(DataFrame.union, map(spark.table, views))
+    warehouse = loaded_warehouse(spark, data_dir, TRUTH, MEMBERSHIP, period="day")
+    return reduce(DataFrame.union, map(spark.table, maintenance.create_index_views(warehouse)))
 
 
 def truth_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:

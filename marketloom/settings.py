@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +18,9 @@ TRADING_DAYS_PER_YEAR = 252
 MIN_HISTORY_DAYS = 252
 MAX_FILL_DAYS = 5
 
+# Prices that were last fetched longer ago than this are stale.
+PRICE_CACHE_AGE = timedelta(days=1)
+
 # Symbols in each of the central and the peripheral portfolio.
 PORTFOLIO_SIZE = 25
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from copy import copy
 from functools import cache, cached_property
 from itertools import combinations, pairwise
 
@@ -9,6 +10,8 @@ import numpy as np
 import pandas as pd
 
 from marketloom.queries.common import RUN_DATE
+from marketloom.queries.risk import LAST_CACHE_REFRESH
+from marketloom.queries.store import LAST_DELIVERY
 from tests.support import run_sql
 
 DAYS = 252
@@ -45,6 +48,14 @@ class DenseWindow:
         residual = self.correlation - value * np.outer(loadings, loadings)
         return residual / np.sqrt(np.outer(residual.diagonal(), residual.diagonal()))
 
+    def without_market(self):
+        """The same window, but with trees built on the de-toned correlations."""
+        window = copy(self)
+        for cached in ("edges", "hops", "ranking", "leaves", "hrp", "portfolios"):
+            vars(window).pop(cached, None)
+        window.correlation = self.detoned
+        return window
+
     def link(self, correlation):
         """Single linkage over all pairs: the edges with their distances, and the final list."""
         distance = np.sqrt(2 * (1 - correlation.round(13).clip(max=1)))
@@ -142,12 +153,12 @@ def dense_market(data_dir):
 class DenseMarket:
     """All windows of a data set. Each public generator gives the rows of the query of its name."""
 
-    def __init__(self, data_dir):
-        self.data_dir = data_dir
+    def __init__(self, data_dir, as_of=None):
+        self.data_dir, self.as_of = data_dir, as_of
         bars = self._table("current_bars")
         closes = bars.pivot(index="date", columns="symbol", values="adj_close")
         self.calendar = list(closes.index)
-        self.closes = closes.where(closes > 0)[closes.index < RUN_DATE]
+        self.closes = closes.where(closes > 0)[closes.index < (as_of.date() if as_of else RUN_DATE)]
         filled = self.closes.ffill(limit=5)
         self.growth = filled / filled.shift()
         self.ends = list(self.closes.index[DAYS::STEP])
@@ -183,6 +194,35 @@ class DenseMarket:
             for (a, b), distance in window.link(window.detoned)[0].items():
                 yield *key, window.symbols[a], window.symbols[b], distance, (a, b) in window.edges
 
+    def network_cache_refresh(self):
+        earlier = DenseMarket(self.data_dir, LAST_CACHE_REFRESH)
+        for key in self.windows.keys() | earlier.windows.keys():
+            if key not in self.windows:
+                yield *key, "removed", 0, 0, None
+                continue
+            closes, edges = self._network(key)
+            action, old_edges = "added", {}
+            if key in earlier.windows:
+                old_closes, old_edges = earlier._network(key)
+                action = "kept" if closes.equals(old_closes) else "rebuilt"
+            length = np.mean([*edges.values()])
+            yield *key, action, len(edges), len(edges.keys() - old_edges), length
+
+    def export_delivery_sync(self):
+        def files(as_of, run_date):
+            rows = defaultdict(dict)
+            for row in run_sql(self.data_dir, "yearly_export", as_of).to_pylist():
+                if row["date"] < run_date:
+                    rows[row["universe"], row["year"]][row["date"], row["symbol"]] = row
+            return rows
+
+        delivered = files(LAST_DELIVERY, LAST_DELIVERY.date())
+        for (universe, year), new in files(None, RUN_DATE).items():
+            old = delivered[universe, year]
+            added, changed = len(new) - len(old), sum(new[key] != old[key] for key in old)
+            action = "added" if not old else "replaced" if added or changed else "kept"
+            yield universe, year, f"csv/{universe}/{year}.csv", action, len(new), added, changed
+
     def network_centrality(self):
         for key, window, i, symbol in self._each_symbol():
             yield *key, symbol, window.degree(i), window.closeness(i), window.betweenness(i)
@@ -224,6 +264,15 @@ class DenseMarket:
         for row in zip(window.symbols, window.hrp, capped(window.hrp, 1.5 / window.n)):
             yield "SP500", end, *row
 
+    def detoned_allocation_run(self):
+        for key, plain in self.windows.items():
+            window = plain.without_market()
+            held = {**window.portfolios, "hrp": capped(window.hrp, 1.5 / window.n)}
+            for name, weights in held.items():
+                order = window.leaves if name == "hrp" else window.ranking
+                for i in np.flatnonzero(weights):
+                    yield *key, name, window.symbols[i], order.index(i) + 1, weights[i]
+
     def hrp_weights(self):
         for key, window, i, symbol in self._each_symbol():
             yield *key, symbol, window.leaves.index(i) + 1, window.hrp[i]
@@ -292,6 +341,18 @@ class DenseMarket:
             drawdown = (1 - days["level"] / days["level"].cummax().clip(lower=1)).max()
             yield *key, len(days), final, final ** (DAYS / len(days)), volatility, sharpe, drawdown
 
+    def portfolio_benchmark_report(self):
+        columns = ["universe", "portfolio", "date", "end", "earned", "level"]
+        backtest = pd.DataFrame(self.portfolio_backtest(), columns=columns)
+        matched = backtest.merge(self._table("equal_weight_index"), on=["universe", "date"])
+        for key, days in matched.groupby(["universe", "portfolio"]):
+            own, benchmark = days["earned"], days["mean_ret"]
+            growths = (1 + own).prod(), (1 + benchmark).prod()
+            error = (own - benchmark).std() * math.sqrt(DAYS)
+            beta = own.cov(benchmark) / benchmark.var()
+            ratio = DAYS * (own - benchmark).mean() / error
+            yield *key, len(days), *growths, beta, error, ratio
+
     def portfolio_turnover(self):
         for (universe, name), history in self._holdings().items():
             for (earlier, old), (later, new) in pairwise(history.items()):
@@ -313,7 +374,13 @@ class DenseMarket:
             yield *key, len(pairs), weights.sum(), np.average(values, weights=weights)
 
     def _table(self, name):
-        return run_sql(self.data_dir, name).to_pandas()
+        return run_sql(self.data_dir, name, self.as_of).to_pandas()
+
+    def _network(self, key):
+        window = self.windows[key]
+        closes = self.closes.loc[: key[1], window.symbols].ffill(limit=5).tail(DAYS + 1)
+        names = window.symbols
+        return closes, {(names[a], names[b]): length for (a, b), length in window.edges.items()}
 
     def _analysed(self, members):
         returns = {key: self.eligible_returns(key[1], symbols) for key, symbols in members.items()}

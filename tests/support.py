@@ -54,11 +54,14 @@ def write_inputs(folder, **tables):
     return str(folder)
 
 
-def run_sql(data_dir, name):
-    """The result of one of the library's SQL statements."""
+def run_sql(data_dir, name, fetched_before=None):
+    """The result of one of the library's SQL statements, optionally on an earlier price feed."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+            rows = f"FROM '{data_dir}/{table}.parquet'"
+            if table == "price_bars" and fetched_before:
+                rows += f" WHERE fetched_at < TIMESTAMPTZ '{fetched_before}'"
+            connection.execute(f"CREATE VIEW {table} AS {rows}")
         return connection.sql(sql.statement(name)).to_arrow_table()
 
 

@@ -18,6 +18,8 @@ SESSION = [
     ("compact-truth {warehouse}", "conflicting"),
     ("point-in-time-truth {inputs} {warehouse}", "point_in_time_truth"),
     ("export-years {inputs} {output}", "|33"),
+    ("sync-export {inputs} {output}", "|csv/SP500/2025.csv|kept"),
+    ("consolidate-downloads {warehouse} {downloads}/price_bars --ticker A", "bar_history"),
     ("forecast {inputs} {output} {drop} --first 2025-11-13", "made 6 predictions"),
     ("audit-drop {drop}", "|ok"),
     ("track-models {drop} --strict", "Total predictions: 6"),
@@ -26,13 +28,23 @@ SESSION = [
     ("load-predictions {drop} {warehouse}", "predictions"),
     ("merge-predictions {drop} {warehouse}", "|replaced|6"),
     ("log-skill {inputs} {warehouse}", "metrics_history"),
+    ("nightly-run {inputs} {drop} {warehouse} --cache-age 0.05", "|stale"),
     ("build-networks {inputs} {warehouse} --dry-run", "lookback: 252"),
     ("build-networks {inputs} {warehouse} --lookback 6 --step 3", "network_portfolios"),
     ("allocate {inputs} {warehouse} --lookback 6 --min-history 6", "allocations"),
+    ("refresh-networks {inputs} {warehouse} --lookback 6 --step 3", "|added |2"),
+    (
+        "allocate-rolling {inputs} {warehouse} --lookback 6 --detone --cap 0.5",
+        "detoned_rolling_allocations",
+    ),
     ("meet-risk-budgets {inputs} {output}/budgets --lookback 6", "without a solution"),
     ("refresh-truth {inputs} {warehouse} {landing}/price_bars", "carried_closes"),
     ("monitor-feed {warehouse} {landing}/price_bars", "feed_hours"),
     ("score-predictions {inputs} {warehouse} {landing}/stored_predictions", "model_scores"),
+    (
+        "settle-predictions {warehouse} {landing}/stored_predictions {bar-landing}/price_bars",
+        "prediction_ledger",
+    ),
     ("ingest-drop {drop} {warehouse}", "prediction_file_log"),
     ("query universe_symbols {inputs}", "|SP500   |A     |list"),
 ]
@@ -54,6 +66,7 @@ def test_a_working_day(make_inputs, tmp_path, capsys):
         shutil.copy(f"{inputs.folder}/{table}.parquet", tmp_path / "landing" / table)
     folders = {name: tmp_path / name for name in ("warehouse", "output", "drop", "landing")}
     folders["inputs"] = inputs.folder
+    folders["downloads"] = folders["bar-landing"] = folders["landing"]
     options = {name: f"--{name} {path}" for name, path in folders.items()}
 
     for line, evidence in SESSION:
