@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import text_or_empty
+from marketloom.partitioning import broadcast_if_few
 from marketloom.scratch import saved
 from marketloom.sources.locations import Location
 
@@ -110,6 +111,16 @@ class SecretLedger:
         findings = F.coalesce("findings", F.array().cast(FINDINGS_TYPE)).alias("findings")
         return rows.join(saved(self._findings()), "blob", "left").select("row.*", findings)
 
+    def without_secrets(self, versions: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The given columns of the rows in which :meth:`scan` finds nothing.
+
+        Only the addresses of the other blobs are joined, so if they are few no text moves for it.
+        """
+        self.update(versions)
+        flagged = saved(self._current().where(F.size("spans") > 0).select("blob").distinct())
+        rows = versions.select(F.struct(*columns).alias("row"), blob_address().alias("blob"))
+        return rows.join(broadcast_if_few(flagged), "blob", "left_anti").select("row.*")
+
     def update(self, versions: DataFrame) -> None:
         """Scan and record the pairs of a blob and a current rule version that have no entry yet."""
         blobs = versions.select(blob_address().alias("blob"), text_or_empty().alias("text"))

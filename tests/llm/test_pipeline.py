@@ -11,7 +11,7 @@ ITEM = prose("item", 30)
 
 
 def document(doc_id, text, lang="north"):
-    return doc_id, text, lang, None, text and len(text)
+    return doc_id, text, lang, None, None if text is None else len(text)
 
 
 CLEAN = [
