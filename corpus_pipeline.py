@@ -41,7 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which any rule finds a secret. Null texts and clean repeated rows stay."""
     ledger = SecretLedger(spark, new_folder(spark, "secret-ledger"))
-    return ledger.scan(docs, carry=DOCUMENT_COLUMNS).where("size(findings) = 0").drop("findings")
+    return ledger.without_secrets(docs, DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
