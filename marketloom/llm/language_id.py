@@ -1,12 +1,13 @@
 """Language identification by compression: a text is shortest with its own language's dictionary."""
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import groupby, islice
 from string import ascii_lowercase
 from zlib import crc32
 
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.batches import map_texts
@@ -54,29 +55,23 @@ def fit_dictionaries(
         max_languages: More labels than this raise an error, which bounds the model's size.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    drawn = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = drawn.select("lang", "draw").distinct().withColumn("place", place)
-    sample = ranked.where(F.col("place") <= rows_per_language)
-    last_draws = dict(sample.groupBy("lang").max("draw").limit(max_languages + 1).collect())
-    if len(last_draws) > max_languages:
+    drawn = usable.select("lang", "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
+    counts = drawn.groupBy("lang").agg(F.approx_count_distinct("draw"))
+    n_texts = dict(counts.limit(max_languages + 1).collect())
+    if len(n_texts) > max_languages:
         raise ValueError(f"There are more than {max_languages} languages")
-    if not last_draws:
+    if not n_texts:
         return {}
 
-    limits = F.create_map(*(F.lit(value) for pair in last_draws.items() for value in pair))
+    # Draws are uniform between 0 and 1, so a filter with room to spare finds the least ones.
+    n_of_language = F.map_from_arrays(F.lit(list(n_texts)), F.lit(list(n_texts.values())))
+    is_early = F.col("draw") * n_of_language[F.col("lang")] <= 2 * rows_per_language + 50
     skipped = F.greatest(F.floor((F.length("text") - chars_per_row) / 2), F.lit(0))
-    excerpts = (
-        drawn.where(F.col("draw") <= limits[F.col("lang")])
-        .select("lang", "draw", F.substring("text", skipped + 1, F.lit(chars_per_row)))
-        .distinct()
-    )
-    spreads = defaultdict(Counter)
-    for lang, _, excerpt in excerpts.collect():
-        spreads[lang].update(set(_words_of(excerpt)))
+    excerpt = F.substring("text", skipped + 1, F.lit(chars_per_row))
+    sample = sorted(drawn.where(is_early).select("lang", "draw", excerpt).distinct().collect())
     return {
-        lang: _framed(b" ".join(sorted(words, key=lambda word: (words[word], crc32(word), word))))
-        for lang, words in spreads.items()
+        lang: _word_list(text for _, _, text in islice(rows, rows_per_language))
+        for lang, rows in groupby(sample, key=lambda row: row.lang)
     }
 
 
@@ -112,6 +107,11 @@ def _words_of(text: str) -> list[bytes]:
     return text.lower().encode().translate(_ONLY_LETTERS).split()
 
 
+def _word_list(texts: Iterable[str]) -> bytes:
+    spread = Counter(word for text in texts for word in set(_words_of(text)))
+    return _framed(b" ".join(sorted(spread, key=lambda word: (spread[word], crc32(word), word))))
+
+
 def _framed(words: bytes) -> bytes:
     return b" " + words + b" " + _FILLER
 
