@@ -38,7 +38,7 @@ _BSD_CONDITIONS = (
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
-TEMPLATES: tuple[tuple[str, str], ...] = (
+_WORDINGS = (
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Released under the MIT License."),
     (
@@ -93,3 +93,8 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
         for wording in _CREATIVE_COMMONS_WORDINGS
     ),
 )
+
+TEMPLATES = (
+    *_WORDINGS,
+    *((licence, f"SPDX-License-Identifier: {licence}") for licence in dict(_WORDINGS)),
+)

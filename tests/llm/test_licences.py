@@ -41,6 +41,8 @@ FILES = [
     ("two/f.py", "", "ISC", "two/LICENSE-ISC"),
     ("three/g", f"{prose(2, 100_000)}. Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0", "three/g"),
     ("three/h.txt", "Some words.\nAll rights reserved.", ALL_RIGHTS_RESERVED, "three/h.txt"),
+    ("three/tag.c", "/* SPDX-License-Identifier: LGPL-2.1 */", "LGPL-2.1", "three/tag.c"),
+    ("three/other.c", "// SPDX-License-Identifier: Zlib", None, None),
     ("three/i.txt", prose(3, 30), None, None),
     (None, APACHE_NOTICE, "Apache-2.0", None),
     (None, None, None, None),
