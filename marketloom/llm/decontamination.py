@@ -97,7 +97,7 @@ def _windows(benchmark: DataFrame, fields: Sequence[str], window: int) -> DataFr
         F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text")
     )
     items = map_texts(texts, lambda: cut, "patterns array<string>", carry=["item_id"])
-    return items.select(F.explode("patterns").alias("pattern"), "item_id")
+    return items.select(F.explode("patterns").alias("pattern"), "item_id").distinct()
 
 
 def _scanner(patterns: Broadcast) -> Callable[..., tuple]:
