@@ -65,19 +65,20 @@ def stream_drop(
 
 
 def _list_files(spark: SparkSession, root: str) -> DataFrame:
-    def lister(recursive: bool) -> Callable[..., Iterator[tuple]]:
-        def entries(store: fs.FileSystem, path: str, *details: object) -> Iterator[tuple]:
-            if details[-1] is not None:
-                yield path, *details
-                return
-            for entry in store.get_file_info(fs.FileSelector(path, recursive=recursive)):
-                yield entry.path, entry.mtime, entry.size if entry.is_file else None
-
-        return entries
-
-    start = spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS size")
-    top = _visit(start, root, lister(recursive=False), _ENTRY_SCHEMA)
-    found = _visit(spread(top, "path"), root, lister(recursive=True), _ENTRY_SCHEMA)
+    """The CSV files. One task lists the root, and its folders are then shared among all tasks."""
+
+    def entries(
+        store: fs.FileSystem, path: str, time: datetime | None, size: int | None
+    ) -> Iterator[tuple]:
+        if size is not None:
+            yield path, time, size
+            return
+        for entry in store.get_file_info(fs.FileSelector(path, recursive=path != "")):
+            yield entry.path, entry.mtime, entry.size if entry.is_file else None
+
+    start = spark.sql("SELECT '' AS path, timestamp(NULL) AS modified_at, bigint(NULL) AS size")
+    top = _visit(start, root, entries, _ENTRY_SCHEMA)
+    found = _visit(spread(top, "path"), root, entries, _ENTRY_SCHEMA)
     return found.where(F.col("size").isNotNull() & F.col("path").endswith(".csv"))
 
 
