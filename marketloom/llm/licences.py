@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import let, text_or_empty
 from marketloom.llm.licence_templates import ALL_RIGHTS_RESERVED, TEMPLATES
-from marketloom.partitioning import broadcast_if_few, spread
+from marketloom.partitioning import broadcast_if_few, shuffled, spread
 from marketloom.scratch import saved
 
 UNRECOGNISED = "NOASSERTION"
@@ -78,11 +78,11 @@ def scan_licences(
     match = F.coalesce("match", unknown).alias("match")
     own = F.when(match.isNotNull(), F.struct(match, F.col("row.path")))
     # Most files have no passage. They would all share one key, so they go round the join.
-    compared = listed.where("has_passages").join(matches, "notices", "left")
+    compared = listed.where("has_passages").join(shuffled(matches), "notices", "left")
     stated = compared.unionByName(listed.where("NOT has_passages"), allowMissingColumns=True)
     stated = stated.withColumn("own", own)
     found = F.coalesce("own", "above")
-    return stated.join(_inherited(stated), "directory", "left").select(
+    return stated.join(shuffled(_inherited(stated)), "directory", "left").select(
         "row.*",
         found["match"]["licence"].alias("licence"),
         found["match"]["similarity"].alias("similarity"),
@@ -180,7 +180,7 @@ def _inherited(stated: DataFrame) -> DataFrame:
         .distinct()
         .select("directory", depth)
         .withColumn("ancestor", F.slice("directory", 1, F.col("depth")))
-        .join(licensed, "ancestor")
+        .join(shuffled(licensed), "ancestor")
         .groupBy("directory")
         .agg(F.max_by("statement", "depth").alias("above"))
     )
