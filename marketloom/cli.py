@@ -50,6 +50,8 @@ _OPTIONS = {
     "--ticker": dict(help="the ticker that a flat frame was requested for"),
     "--output": dict(required=True, help="folder to write to"),
     "--first": dict(required=True, type=date.fromisoformat, help="first date to produce"),
+    "--day": dict(required=True, type=date.fromisoformat, help="trading day to predict"),
+    "--model": dict(required=True, help="folder in which the forecast command saved its model"),
     "--start": dict(type=date.fromisoformat, default=settings.HISTORY_START, help="first bar date"),
     "--end": dict(type=date.fromisoformat, help="last bar date, if not the day before the run"),
     "--universe": dict(default=settings.MAIN_UNIVERSE, help="universe to run for"),
@@ -260,6 +262,14 @@ def forecast(run: Run) -> None:
     print(f"{model} made {delivered.count()} predictions")
 
 
+@_command("--inputs", "--model", "--drop", "--day")
+def forecast_next_day(run: Run) -> None:
+    """Deliver the saved baseline model's predictions for the coming trading day."""
+    model, fetches = models.load_forecast(run.spark, run.model), run.tables["price_bars"]
+    delivered = models.deliver_next_day(model, fetches, run.day, run.drop, run.run_time)
+    print(f"{model} made {delivered.count()} predictions for {run.day}")
+
+
 @_command(
     *("--inputs", "--warehouse", "--start", "--timeline", "--detone", "--dry-run"),
     *("--lookback", "--step", "--coverage", "--min-symbols"),

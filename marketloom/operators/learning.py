@@ -9,13 +9,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.operators.blocks import Columns, map_groups
+from marketloom.operators.linear_systems import solve_by_joins
 from marketloom.operators.predictions import MODEL
 from marketloom.operators.skill import side_by_side
 from marketloom.operators.trading_days import TradingCalendar
+from marketloom.partitioning import shuffled
+from marketloom.scratch import saved
+from marketloom.settings import models_per_task
 
 # Partial sums arrive in any order; cutting off their last bits makes a fit repeatable.
 COEFFICIENT_DECIMALS = 10
 
+# Without rounding errors, conjugate gradients would need at most one step per model.
+STEPS_PER_MODEL = 10
+
 
 @dataclass(frozen=True)
 class ForecastModel:
@@ -79,8 +86,32 @@ def blend_weights(pairs: DataFrame, penalty: float = 0.001) -> DataFrame:
     """Ridge weights that blend a universe's models, a missing prediction counting as zero.
 
     Spark sums the normal equations, so a task sees one row for every two models and no prediction.
+    A universe with more models than one task may hold is solved by joins, with the same result.
     """
+    equations = saved(
+        side_by_side(pairs, "pred_log_ret", with_itself=True)
+        .groupBy("universe", "model_a", "version_a", "model_b", "version_b")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.sum(F.col("pred_log_ret_a") * F.col("pred_log_ret_b")).alias("products"),
+            F.sum(F.col("pred_log_ret_a") * F.col("log_ret")).alias("with_outcome"),
+        )
+    )
+    sizes = equations.where(_model("a") == _model("b")).groupBy("universe").count()
+    crowded = shuffled(sizes.where(F.col("count") > models_per_task(pairs.sparkSession)))
+    (most,) = crowded.agg(F.max("count")).first()
+    if most is None:
+        return _blend_in_tasks(equations, penalty)
+    few, many = (equations.join(crowded, "universe", how) for how in ("left_anti", "left_semi"))
+    by_joins = _blend_by_joins(many, penalty, max_steps=STEPS_PER_MODEL * most)
+    return _blend_in_tasks(few, penalty).unionByName(by_joins)
+
+
+def _model(side: str) -> Column:
+    return F.array(f"model_{side}", f"version_{side}")
+
 
+def _blend_in_tasks(equations: DataFrame, penalty: float) -> DataFrame:
     def solve(sums: pa.Table) -> Columns:
         a, b = (
             zip(sums[f"model_{side}"].to_pylist(), sums[f"version_{side}"].to_pylist())
@@ -95,19 +126,29 @@ def blend_weights(pairs: DataFrame, penalty: float = 0.001) -> DataFrame:
         weights = np.linalg.solve(gram + penalty * np.eye(len(gram)), moments)
         return [*sums.filter(own).select(["model_a", "version_a", "n_pairs"]), weights[rows[own]]]
 
-    equations = (
-        side_by_side(pairs, "pred_log_ret", with_itself=True)
-        .groupBy("universe", "model_a", "version_a", "model_b", "version_b")
-        .agg(
-            F.count("*").alias("n_pairs"),
-            F.sum(F.col("pred_log_ret_a") * F.col("pred_log_ret_b")).alias("products"),
-            F.sum(F.col("pred_log_ret_a") * F.col("log_ret")).alias("with_outcome"),
-        )
-    )
     schema = "model_name string, version string, n_pairs bigint, weight double"
     return map_groups(equations, ["universe"], solve, schema)
 
 
+def _blend_by_joins(equations: DataFrame, penalty: float, max_steps: int) -> DataFrame:
+    own = _model("a") == _model("b")
+    cells = {
+        "system": F.col("universe"),
+        "row": _model("a"),
+        "column": _model("b"),
+        "entry": F.col("products") + F.when(own, penalty).otherwise(0),
+        "target": F.col("with_outcome"),
+    }
+    upper = equations.withColumns(cells)
+    lower = upper.where(~own).withColumns({"row": _model("b"), "column": _model("a")})
+    matrices = saved(upper.union(lower).select("system", "row", "column", "entry"))
+    diagonal = upper.where(own)
+    weights = solve_by_joins(matrices, diagonal.select("system", "row", "target"), max_steps)
+    return diagonal.join(shuffled(weights), ["system", "row"]).selectExpr(
+        "universe", "model_a AS model_name", "version_a AS version", "n_pairs", "solution AS weight"
+    )
+
+
 def _line_rmse(intercept: Column, slope: Column, x: Column, y: Column) -> Column:
     """The error of a line on the points ``x, y``, from their moments rather than a second pass."""
     bias = intercept + slope * F.avg(x) - F.avg(y)

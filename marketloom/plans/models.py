@@ -47,18 +47,30 @@ def deliver_forecast(
 ) -> DataFrame:
     """Predict every return from ``first`` on, and add the predictions to a drop as CSV files.
 
-    Returns them beside the realised ``log_ret``.
+    Returns them beside the realised ``log_ret``. A rerun delivers only what is new or changed.
     """
     calendar = bars.trading_calendar(fetches)
     daily = returns.daily_returns(fetches, calendar.previous(first), calendar=calendar)
     examples = learning.forecast_examples(daily, calendar)
     predicted = checkpoint(model.predict(examples).drop("prev_log_ret"))
-    signature = {
-        "model_name": F.lit(FORECAST_MODEL),
-        "version": F.lit(FORECAST_VERSION),
-        "run_timestamp": F.lit(run_time),
-    }
-    write_prediction_files(predicted.withColumns(signature), f"{drop}/{FORECAST_UNIVERSE}")
+    _deliver(predicted, drop, run_time)
+    return predicted
+
+
+def deliver_next_day(
+    model: ForecastModel, fetches: DataFrame, day: date, drop: str, run_time: datetime
+) -> DataFrame:
+    """Predict a trading day that needs no bars yet, add that to a drop, and return it.
+
+    A symbol gets a prediction if it has a return on the feed's last trading day before ``day``.
+    """
+    history = bars.valid_fetches(fetches, last=day - ONE_DAY)
+    calendar = bars.trading_calendar(history)
+    latest = returns.daily_returns(history, calendar.previous(day), calendar=calendar).select(
+        F.lit(day).alias("date"), "symbol", F.col("log_ret").alias("prev_log_ret")
+    )
+    predicted = checkpoint(model.predict(latest).drop("prev_log_ret"))
+    _deliver(predicted, drop, run_time)
     return predicted
 
 
@@ -68,3 +80,12 @@ def log_skill(
     """Append the monthly scores of the stored predictions to the metric log."""
     monthly = skill.monthly_skill(predictions.scored_pairs(stored, fetches))
     warehouse.table(METRICS).append(metrics.skill_metrics(monthly, run_time))
+
+
+def _deliver(predicted: DataFrame, drop: str, run_time: datetime) -> None:
+    signature = {
+        "model_name": F.lit(FORECAST_MODEL),
+        "version": F.lit(FORECAST_VERSION),
+        "run_timestamp": F.lit(run_time),
+    }
+    write_prediction_files(predicted.withColumns(signature), f"{drop}/{FORECAST_UNIVERSE}")

@@ -30,6 +30,7 @@ MIN_NETWORK_SYMBOLS = 3
 VECTORS_PER_TASK = "spark.marketloom.vectorsPerTask"
 TREE_NODES_PER_TASK = "spark.marketloom.treeNodesPerTask"
 ROWS_PER_SORT = "spark.marketloom.rowsPerSort"
+MODELS_PER_TASK = "spark.marketloom.modelsPerTask"
 
 
 @dataclass(frozen=True)
@@ -77,3 +78,8 @@ def tree_nodes_per_task(spark: SparkSession) -> int:
 def rows_per_sort(spark: SparkSession) -> int:
     """The largest group that one task may rank; larger ones are cut into ranges."""
     return int(spark.conf.get(ROWS_PER_SORT, "1000000"))
+
+
+def models_per_task(spark: SparkSession) -> int:
+    """The most models that one task may blend; more are blended with joins."""
+    return int(spark.conf.get(MODELS_PER_TASK, "1500"))

@@ -45,6 +45,7 @@ SESSION = [
         "settle-predictions {warehouse} {landing}/stored_predictions {bar-landing}/price_bars",
         "prediction_ledger",
     ),
+    ("forecast-next-day {inputs} {model} {drop} --day 2025-11-17", "made 3 predictions"),
     ("ingest-drop {drop} {warehouse}", "prediction_file_log"),
     ("query universe_symbols {inputs}", "|SP500   |A     |list"),
 ]
@@ -65,7 +66,7 @@ def test_a_working_day(make_inputs, tmp_path, capsys):
         (tmp_path / "landing" / table).mkdir(parents=True)
         shutil.copy(f"{inputs.folder}/{table}.parquet", tmp_path / "landing" / table)
     folders = {name: tmp_path / name for name in ("warehouse", "output", "drop", "landing")}
-    folders["inputs"] = inputs.folder
+    folders["inputs"], folders["model"] = inputs.folder, folders["output"]
     folders["downloads"] = folders["bar-landing"] = folders["landing"]
     options = {name: f"--{name} {path}" for name, path in folders.items()}
 

@@ -7,14 +7,17 @@ import numpy as np
 import pytest
 
 from marketloom.operators import close_pairs
+from marketloom.operators.learning import ForecastModel, blend_weights
+from marketloom.operators.linear_systems import solve_by_joins
 from marketloom.plans import drop
 from marketloom.plans import models as jobs
 from marketloom.queries import membership, models, risk
 from marketloom.queries.common import RUN_TIME
-from marketloom.settings import VECTORS_PER_TASK
+from marketloom.settings import MODELS_PER_TASK, VECTORS_PER_TASK
+from marketloom.sources.csv_files import write_prediction_files
 from marketloom.sources.inputs import read_input
 from tests.brute_force import dense_market
-from tests.support import assert_same_rows, day, frame, rows_of, run_sql, session_settings
+from tests.support import assert_same_rows, bar, day, frame, rows_of, run_sql, session_settings
 
 
 def assert_nearly_all_pairs(result, symbols, returns):
@@ -89,6 +92,34 @@ def test_blend_weights_solve_the_ridge_problem(spark, data_dir):
     assert_same_rows(models.model_blend(spark, data_dir), expected)
 
 
+def test_universes_with_many_models_are_blended_by_joins_to_the_same_weights(spark):
+    rng = np.random.default_rng(3)
+    shapes = {"few": (2, 0.01), "many": (3, 0.01), "more": (4, 1.0), "flat": (3, 0.0)}
+    rows = [
+        (universe, day("2025-01-02"), f"S{case}", outcome, "m", f"v{model}", rng.normal(0, scale))
+        for universe, (n_models, scale) in shapes.items()
+        for case, outcome in enumerate(rng.normal(0, 0.01, size=20).tolist())
+        for model in range(n_models)
+        if (case + model) % 3
+    ]
+    schema = (
+        "universe string, date date, symbol string, log_ret double,"
+        " model_name string, version string, pred_log_ret double"
+    )
+    pairs = frame(spark, rows, schema)
+    in_tasks = rows_of(blend_weights(pairs))
+    assert len(in_tasks) == 12
+    with session_settings(spark, {MODELS_PER_TASK: 2}):
+        assert_same_rows(blend_weights(pairs), in_tasks)
+
+
+def test_an_unfinished_linear_search_raises(spark):
+    entries = [("s", 0, 0, 1.0), ("s", 1, 1, 5.0)]
+    matrix = frame(spark, entries, "system string, row int, column int, entry double")
+    with pytest.raises(ArithmeticError, match="unsolved"):
+        solve_by_joins(matrix, matrix.selectExpr("system", "row", "1d AS target"), max_steps=1)
+
+
 def test_the_forecast_is_the_least_squares_line_of_the_training_days(spark, data_dir):
     returns = run_sql(data_dir, "daily_returns").to_pandas()[["date", "symbol", "log_ret"]]
     earlier = returns.set_axis(["prev_date", "symbol", "previous"], axis=1)
@@ -111,3 +142,26 @@ def test_the_forecast_is_saved_and_its_files_load_as_a_drop(spark, awkward_dir,
         for on, symbol, _, value in rows_of(delivered.where("symbol != ''"))
     ]
     assert_same_rows(loaded.rows, expected, rtol=0, atol=0)
+
+
+def test_the_next_day_is_predicted_from_the_last_return_before_it(spark, make_inputs, tmp_path):
+    thursday, friday, monday = map(day, ("2025-11-13", "2025-11-14", "2025-11-17"))
+    closes = [(thursday, "A", 10.0), (friday, "A", 11.0), (monday, "A", 99.0), (thursday, "B", 5.0)]
+    fetches = make_inputs(price_bars=[bar(*close) for close in closes])["price_bars"]
+    jobs.deliver_next_day(ForecastModel(0.01, 0.5), fetches, monday, str(tmp_path), RUN_TIME)
+    loaded = drop.read_predictions(spark, str(tmp_path), RUN_TIME, strict=True)
+    expected = (monday, "MARKET", "A", 0.01 + 0.5 * math.log(1.1), "autoregression", "v1", RUN_TIME)
+    assert_same_rows(loaded.rows, [expected])
+
+
+def test_a_rerun_delivers_only_what_differs_from_the_latest_run(spark, tmp_path):
+    schema = (
+        "date date, symbol string, pred_log_ret double,"
+        " model_name string, version string, run_timestamp timestamp"
+    )
+    for minute, (value, n_delivered) in enumerate([(0.1, 2), (0.1, 2), (0.2, 3), (0.1, 4)]):
+        run = ("m", "1", RUN_TIME.replace(minute=minute))
+        rows = [(day("2025-11-17"), *guess, *run) for guess in (("A", value), ("", 1 / 3))]
+        write_prediction_files(frame(spark, rows, schema), str(tmp_path))
+        lines = [line for file in tmp_path.glob("*.csv") for line in file.read_text().split()[1:]]
+        assert len(lines) == n_delivered
