@@ -83,10 +83,12 @@ def identify_languages(
 ) -> DataFrame:
     """Compress every whole text with each dictionary, and choose the language of the smallest.
 
-    Case, digits and ASCII punctuation are ignored. A null text, a text without a letter and any
-    text when there are no dictionaries is ``und``, scores zero and is rejected. A tie goes to the
-    first language by name and has no margin. A sole language has a margin of one. Rows are judged
-    singly by their text, so ids may be null and rows repeated.
+    Case, digits and ASCII punctuation are ignored, and a word counts once in each piece of a text.
+
+    A null text, a text without a letter and any text when there are no dictionaries is ``und``,
+    scores zero and is rejected. A tie goes to the first language by name and has no margin. A sole
+    language has a margin of one. Rows are judged singly by their text, so ids may be null and rows
+    repeated.
 
     Args:
         docs: Rows with a ``text``.
@@ -116,6 +118,16 @@ def _framed(words: bytes) -> bytes:
     return b" " + words + b" " + _FILLER
 
 
+def _pieces(text: str) -> list[bytes]:
+    """The whole text in pieces, each of which has its words once.
+
+    A repeat would be coded against the piece itself, and so tells nothing about a dictionary.
+    """
+    words = b" ".join(_words_of(text))
+    cut = (words[at : at + PIECE_BYTES].split() for at in range(0, len(words), PIECE_BYTES))
+    return [_framed(b" ".join(dict.fromkeys(piece))) for piece in cut]
+
+
 def _size_with(content: bytes) -> Callable[[list[bytes]], int]:
     """A function that gives the compressed size of some pieces, without their frames."""
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -133,8 +145,7 @@ def _classifier(dictionaries: Mapping[str, bytes], min_margin: float) -> Callabl
         text = data.decode(errors="replace")
         if not measures or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0.0, True
-        words = b" ".join(_words_of(text))
-        pieces = [_framed(words[at : at + PIECE_BYTES]) for at in range(0, len(words), PIECE_BYTES)]
+        pieces = _pieces(text)
         (best, lang), *others = sorted((size(pieces), lang) for lang, size in measures.items())
         score = 1 / (1 + sum(256.0 ** (best - size) for size, _ in others))
         margin = 1 - best / others[0][0] if others else 1.0

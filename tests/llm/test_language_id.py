@@ -59,3 +59,16 @@ def test_empty_tables_and_a_single_language(spark, dictionaries):
     assert identify_languages(documents(spark, []), dictionaries).collect() == []
     assert identify_languages(docs, fit(spark, [])).first().lang_pred == "und"
     assert identify_languages(docs, fit(spark, [("x", "a")])).first() == (1, "x", 1.0, 1.0, False)
+
+
+def test_repeating_its_words_does_not_blur_the_language_of_a_text(spark):
+    labelled = [
+        ("the weather today brings another thunderstorm", "en"),
+        ("das wetter bringt heute wieder gewitter", "de"),
+    ]
+    dictionaries = fit_dictionaries(spark.createDataFrame(labelled, "text string, lang string"))
+    texts = [(n, "another " * n + "thunderstorm " * n + "today " * n) for n in (1, 50)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    once, often = identify_languages(docs, dictionaries).drop("doc_id").collect()
+    assert once == often
+    assert (often.lang_pred, often.rejected) == ("en", False)
