@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import text_or_empty
-from marketloom.partitioning import broadcast_if_few
+from marketloom.partitioning import MAX_BROADCAST_KEYS, broadcast_if_few, shuffled
 from marketloom.scratch import saved
 from marketloom.sources.locations import Location
 
@@ -123,16 +123,30 @@ class SecretLedger:
 
     def update(self, versions: DataFrame) -> None:
         """Scan and record the pairs of a blob and a current rule version that have no entry yet."""
+        _scanned(self.unseen(versions), self.rules).write.mode("append").parquet(self.folder)
+
+    def unseen(self, versions: DataFrame) -> DataFrame:
+        """Each ``blob`` that lacks an entry, once, with its ``text`` and the kinds ``due``.
+
+        What is due follows from the addresses alone. If those are few, as after a day of commits,
+        the other texts are dropped right at the scan and the known history is never shuffled.
+        """
         blobs = versions.select(blob_address().alias("blob"), text_or_empty().alias("text"))
-        done = self._current().groupBy("blob").agg(F.collect_set("kind").alias("done"))
-        kinds = F.lit([rule.kind for rule in self.rules])
-        unseen = (
-            blobs.dropDuplicates(["blob"])
-            .join(done, "blob", "left")
-            .withColumn("due", F.coalesce(F.array_except(kinds, "done"), kinds))
+        kinds, current = F.lit([rule.kind for rule in self.rules]), self._current()
+        if current.isEmpty():
+            return blobs.dropDuplicates(["blob"]).withColumn("due", kinds)
+
+        done = current.groupBy("blob").agg(F.collect_set("kind").alias("done"))
+        due = saved(
+            blobs.select("blob")
+            .distinct()
+            .join(shuffled(done), "blob", "left")
+            .select("blob", F.coalesce(F.array_except(kinds, "done"), kinds).alias("due"))
             .where(F.size("due") > 0)
         )
-        _scanned(unseen, self.rules).write.mode("append").parquet(self.folder)
+        if due.count() <= MAX_BROADCAST_KEYS:
+            blobs = blobs.join(F.broadcast(due.select("blob")), "blob", "left_semi")
+        return blobs.dropDuplicates(["blob"]).join(shuffled(due), "blob")
 
     def _current(self) -> DataFrame:
         kinds, versions = zip(*((rule.kind, rule.version) for rule in self.rules))

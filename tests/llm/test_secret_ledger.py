@@ -63,6 +63,21 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("most_keys", [0, 1000])
+def test_known_texts_are_dropped_at_the_scan_if_few_are_new(
+    spark, tmp_path, monkeypatch, most_keys
+):
+    monkeypatch.setattr("marketloom.llm.secret_ledger.MAX_BROADCAST_KEYS", most_keys)
+    ledger = SecretLedger(spark, str(tmp_path), BASE_RULES)
+    known = [(1, "a.cfg", HEX), (1, "b.txt", None)]
+    ledger.update(history(spark, known))
+
+    unseen = ledger.unseen(history(spark, [*known, (2, "a.cfg", "new"), (2, "c.cfg", "new")]))
+    plan = unseen._jdf.queryExecution().executedPlan().toString()
+    assert ("LeftSemi" in plan) == (most_keys > 0)
+    assert unseen.drop("blob").collect() == [("new", ["assign", "access", "hex"])]
+
+
 def test_a_recorded_pair_is_answered_from_the_ledger(spark, tmp_path):
     docs = documents(spark, [(1, HEX)])
     SecretLedger(spark, str(tmp_path), [Rule("hex", 1, HEX)]).update(docs)
