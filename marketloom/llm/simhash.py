@@ -43,7 +43,9 @@ def near_duplicate_groups(
         ``component_id``, the smallest id of its group.
     """
     prints = _fingerprints(docs, shingle_words)
-    return prints.join(saved(_leaders(prints, max_distance)), "fingerprint").select(
+    members = _members(prints, max_distance)
+    led = saved(members.join(_leaders(members), "root").select("fingerprint", "leader"))
+    return prints.join(led, "fingerprint").select(
         "doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
     )
 
@@ -56,7 +58,7 @@ def drop_near_duplicates(
     The row with the smallest id stays, null coming last. Ties go by the hash of the text and then
     by the columns, and of repeated rows one stays.
     """
-    leaders = _leaders(_fingerprints(docs, shingle_words), max_distance).select("leader")
+    leaders = _leaders(_members(_fingerprints(docs, shingle_words), max_distance)).select("leader")
     rows = docs.select(_row_order(text_hash()).alias("leader"), F.struct(*columns).alias("row"))
     place = F.row_number().over(Window.partitionBy("leader").orderBy("row"))
     chosen = rows.join(leaders, "leader", "left_semi").withColumn("place", place)
@@ -121,16 +123,19 @@ def _row_order(hashed_text: Column) -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), doc_id, hashed_text.alias("text_hash"))
 
 
-def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
-    """For each distinct fingerprint, the key of its group's first row as ``leader``."""
+def _members(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with the key of its ``first`` row and its group's ``root``."""
     row = _row_order(F.col("text_hash"))
     firsts = saved(prints.groupBy("fingerprint").agg(F.min(row).alias("first")))
     roots = component_roots(fingerprint_links(firsts, max_distance))
-    rooted = firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+    return firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
-    leaders = saved(rooted.groupBy("root").agg(F.min("first").alias("leader")))
-    return rooted.join(leaders, "root").select("fingerprint", "leader")
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    """One row per group, however large: its ``root``, and its first row's key as ``leader``."""
+    return saved(members.groupBy("root").agg(F.min("first").alias("leader")))
 
 
 def _keys(batches: Batches, table: np.ndarray) -> Batches:
