@@ -3,11 +3,13 @@
 import math
 import re
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import cycle, repeat
+from string import ascii_letters
 
 import ahocorasick
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.anchors import SPANS_TYPE, merge_spans
@@ -20,11 +22,17 @@ WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 # What a window costs on the way to the tasks, beside its text and its item's id.
 ROW_BYTES = 16
 
+# The automaton reads a letter per word. It tries a state's edges one by one, so letters are few and
+# words share them. Words that are in none of its windows have a letter apart.
+ALPHABET = ascii_letters
+OTHER_WORD = "_"
+
 _NORMAL = bytes(byte if WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 _FINDINGS = (
     "n_words bigint, n_hit bigint, contaminated boolean, item_ids array<string>,"
     f" spans {SPANS_TYPE}, word_spans array<array<int>>"
 )
+_HITS = ("item_ids", "word_spans")
 
 
 def find_contamination(
@@ -33,12 +41,13 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window: int = 10,
     carry: Sequence[str] = ("doc_id",),
-    automaton_bytes: int = 4 * 2**20,
+    automaton_bytes: int = 12 * 2**20,
 ) -> DataFrame:
     """Mark the words of each document that lie in a window of some benchmark item.
 
     Both sides are normalised: A-Z are lower-cased, and ASCII other than letters and digits only
     separates words. All windows go into one automaton, which scans each text once, with no shuffle.
+    It has a state per word, not per byte, and each of its matches is checked against the words.
 
     A field with fewer words than a window is one window. Null and wordless texts hit nothing, on
     either side. Items with one id count once, and an item with a null id hits without being listed.
@@ -50,8 +59,9 @@ def find_contamination(
         fields: The text columns of an item, such as its question and its answer.
         window: Words per window.
         carry: The columns of ``docs`` to pass through, unless a result has the same name.
-        automaton_bytes: The most window text that is broadcast as one automaton, which takes up to
-            50 times that in each task. A larger benchmark is searched in several passes.
+        automaton_bytes: The most window text that is broadcast as one automaton, which takes about
+            10 times that in each task. A larger benchmark is searched in several passes, each of
+            which reads the texts and saves only its hits.
 
     Returns:
         The carried columns, ``n_words``, ``n_hit``, ``contaminated``, the sorted ``item_ids`` as
@@ -60,66 +70,83 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
-    windows = _windows(benchmark, fields, window)
+    windows = saved(_windows(benchmark, fields, window))
     size = F.length("pattern") + F.zeroifnull(F.octet_length("item_id")) + ROW_BYTES
     passes = math.ceil((windows.agg(F.sum(size)).first()[0] or 1) / automaton_bytes)
+    turn = F.pmod(F.xxhash64("pattern", "item_id"), passes)
+    *earlier, last = (windows.where(turn == number) for number in range(passes))
 
-    with_text = list(dict.fromkeys([*carry, "text"]))
-    so_far = {
-        "item_ids": F.array().cast("array<string>"),
-        "word_spans": F.array().cast("array<array<int>>"),
-    }
-    found = docs.select(with_text).withColumns(so_far)
-    for number in range(passes):
-        share = windows.where(F.pmod(F.xxhash64("pattern", "item_id"), passes) == number)
-        patterns = docs.sparkSession.sparkContext.broadcast(list(map(tuple, share.collect())))
-        scan = partial(map_texts, found, partial(_scanner, patterns), _FINDINGS, using=list(so_far))
-        found = saved(scan(carry=with_text)) if number < passes - 1 else scan(carry=carry)
-    return found
+    texts = docs.select(*dict.fromkeys([*carry, "text"])).drop(*_HITS)
+    if earlier:
+        hits = _hits_by_digest(texts, earlier)
+        joined = texts.join(hits, _digest() == hits["digest"], "left")
+        texts = joined.drop(hits["digest"])
+    scanner = partial(_scanner, _shared(last))
+    return map_texts(texts, scanner, _FINDINGS, carry, using=_HITS if earlier else ())
 
 
-def _normal_words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL).split()
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
 
 
-def _spelled(words: list[bytes]) -> str:
-    """The words as the automaton reads them: a character per byte, and a space on both sides."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
+def _hits_by_digest(docs: DataFrame, shares: Sequence[DataFrame]) -> DataFrame:
+    """What some shares of the windows hit, once for each distinct text that they hit at all."""
+    texts, found = docs.select(_digest().alias("digest"), "text"), []
+    for share in shares:
+        patterns = _shared(share)
+        scanned = map_texts(texts, partial(_scanner, patterns), _FINDINGS, carry=["digest"])
+        found.append(saved(scanned.where("contaminated").select("digest", *_HITS).distinct()))
+        patterns.destroy()
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in _HITS)
+    return saved(reduce(DataFrame.union, found).groupBy("digest").agg(*gathered))
+
+
+def _normal_words(text: bytes) -> list[bytes]:
+    return text.translate(_NORMAL).split()
 
 
 def _windows(benchmark: DataFrame, fields: Sequence[str], window: int) -> DataFrame:
     def cut(text: bytes) -> tuple:
         words = _normal_words(text)
         starts = range(max(len(words) - window, 0) + 1 if words else 0)
-        return (list({_spelled(words[start : start + window]) for start in starts}),)
+        return (list({b" ".join(words[start : start + window]) for start in starts}),)
 
     texts = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text")
     )
-    items = map_texts(texts, lambda: cut, "patterns array<string>", carry=["item_id"])
+    items = map_texts(texts, lambda: cut, "patterns array<binary>", carry=["item_id"])
     return items.select(F.explode("patterns").alias("pattern"), "item_id").distinct()
 
 
+def _shared(windows: DataFrame) -> Broadcast:
+    """Broadcast one automaton's share of the windows, each with the ids of its items."""
+    rows = windows.groupBy("pattern").agg(F.collect_list("item_id")).collect()
+    return windows.sparkSession.sparkContext.broadcast({bytes(words): ids for words, ids in rows})
+
+
 def _scanner(patterns: Broadcast) -> Callable[..., tuple]:
-    automaton = ahocorasick.Automaton()
-    for pattern, item_id in patterns.value:
-        if pattern not in automaton:
-            automaton.add_word(pattern, (pattern, set()))
-        automaton.get(pattern)[1].add(item_id)
+    items_of = patterns.value
+    vocabulary = dict.fromkeys(word for pattern in items_of for word in pattern.split())
+    letters = dict(zip(vocabulary, cycle(ALPHABET)))
+
+    def spelled(words: list[bytes]) -> str:
+        return "".join(map(letters.get, words, repeat(OTHER_WORD)))
+
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for pattern in items_of:
+        automaton.add_word(spelled(pattern.split()))
     automaton.make_automaton()
 
-    def scan(text: bytes, item_ids: list[str], word_spans: list) -> tuple:
-        words = _normal_words(text)
-        spelled, matched = _spelled(words), {}
-        n_before, counted_to = 0, 0
-        for last, (pattern, items) in automaton.iter(spelled) if len(automaton) else ():
-            n_before += spelled.count(" ", counted_to, last)
-            counted_to = last
-            word_spans.append((n_before - pattern.count(" ") + 1, n_before))
-            matched[pattern] = items
-        hits = merge_spans(word_spans)
+    def scan(text: bytes, item_ids: list | None = None, word_spans: list | None = None) -> tuple:
+        words, covered, matched = _normal_words(text), word_spans or [], set()
+        for last, length in automaton.iter(spelled(words)) if items_of else ():
+            start, end = last + 1 - length, last + 1
+            if (pattern := b" ".join(words[start:end])) in items_of:
+                covered.append((start, end))
+                matched.add(pattern)
+        hits = merge_spans(covered)
         n_hit = sum(end - start for start, end in hits)
-        listed = sorted(set(item_ids).union(*matched.values()) - {None})
+        listed = sorted(set(item_ids or ()).union(*map(items_of.get, matched)))
         return len(words), n_hit, n_hit > 0, listed, _in_code_points(text, hits), hits
 
     return scan

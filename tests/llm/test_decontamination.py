@@ -46,3 +46,24 @@ def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     found = find_contamination(documents(spark, odd_rows()), benchmark(spark, []))
     assert bag(found.collect()) == bag(brute_force.contamination(odd_rows(), []))
+
+
+def test_passes_join_their_hits_and_save_no_text(spark):
+    item = " ".join(f"w{n}" for n in range(40))
+    items = spark.createDataFrame([("a", item)], "item_id string, text string")
+    rows = [(1, f"so {item}", "own"), (1, f"so {item}", "own"), (2, "so", None), (3, None, "own")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, digest string")
+    found = find_contamination(docs, items, carry=["doc_id", "digest"], automaton_bytes=700)
+
+    assert "text" not in spark.read.parquet(*found.inputFiles()).columns
+    hit = (1, "own", ["a"], [[1, 41]], [(3, 3 + len(item))])
+    columns = found.select("doc_id", "digest", "item_ids", "word_spans", "spans")
+    assert sorted(columns.collect()) == [hit, hit, (2, None, [], [], []), (3, "own", [], [], [])]
+
+
+def test_words_that_share_a_letter_of_the_automaton_are_kept_apart(spark):
+    items = spark.range(100).selectExpr("id AS item_id", "concat('a', id, ' b', id) AS text")
+    rows = [(n, " ".join(f"a{n} b{other}" for other in range(100))) for n in range(100)]
+    found = find_contamination(spark.createDataFrame(rows, "doc_id bigint, text string"), items)
+    expected = [(n, [str(n)], [[2 * n, 2 * n + 2]]) for n in range(100)]
+    assert sorted(found.select("doc_id", "item_ids", "word_spans").collect()) == expected
