@@ -1,14 +1,16 @@
 import os
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from marketloom import partitioning
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.warehouse import Warehouse
 from tests import awkward_market
-from tests.support import write_inputs
+from tests.support import bar, utc, write_inputs
 
 SESSION_SETTINGS = {
     "spark.master": "local[*]",
@@ -70,3 +72,31 @@ def make_inputs(spark, tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), period="month")
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Lowers the size limits, so that a small market gets the plans of a large one."""
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 400)
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_KEYS", 50)
+
+
+@pytest.fixture(scope="session")
+def busy_market(spark, tmp_path_factory):
+    """Forty symbols in two universes on thirty days; one is polled, and some are restated."""
+    days = [date(2024, 12, 1) + timedelta(2 * number) for number in range(30)]
+    symbols, later = [f"S{number:02d}" for number in range(40)], utc("2025-02-01T00:00")
+    fetches = [bar(on, s, 10.0 + t + n) for t, on in enumerate(days) for n, s in enumerate(symbols)]
+    fetches += [bar(days[t % 3], "S00", 1.0 + t, later + timedelta(minutes=t)) for t in range(600)]
+    fetches += [bar(days[5], symbol, 7.0, later) for symbol in (*symbols[:4], None)] * 2
+    members = [("U", symbol) for symbol in symbols] + [("V", symbol) for symbol in symbols[::2]]
+    stored = [(on, "U", symbol) for on in (None, *days[:2]) for symbol in (*symbols, "GONE")]
+    folder = write_inputs(
+        tmp_path_factory.mktemp("busy"),
+        price_bars=fetches,
+        constituents=members,
+        stored_membership=stored,
+        stored_truth=[(*key, 1.0, 0.0, None) for key in stored],
+        stored_predictions=[(on, "U", s, 0.1, "m", "1", later) for on in days for s in symbols],
+    )
+    return Inputs(spark, folder)

@@ -1,6 +1,7 @@
 """Building input tables and comparing results."""
 
 import io
+import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, time
@@ -12,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -115,6 +118,30 @@ def physical_plan(result):
     return printed.getvalue()
 
 
+@contextmanager
+def plans_at(owner, method):
+    """Collect the physical plan of each frame that is checkpointed or written by this method."""
+    original, plans = getattr(owner, method), []
+
+    def recorded(self, *arguments, **keywords):
+        plans.append(physical_plan(self._df if isinstance(self, DataFrameWriter) else self))
+        return original(self, *arguments, **keywords)
+
+    with patch.object(owner, method, recorded):
+        yield plans
+
+
+def shuffled_columns(*plans):
+    """The names of the columns that go into each shuffle of some physical plans."""
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", "\n".join(plans))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def task_sizes(rows):
+    """The number of rows in each task that has any."""
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 class Stopped(Exception):
     """Stands in for a lost cluster."""
 
