@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.times import utc_date, utc_hour
 from marketloom.operators import bars
-from marketloom.operators.trading_days import date_range
+from marketloom.partitioning import tasks_for
 from marketloom.sources.tables import TableSpec
 from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming.runner import process_available
@@ -36,30 +36,40 @@ FEED_HOURS = TableSpec(
 def monitor_feed(landing: DataFrame, warehouse: Warehouse) -> None:
     """Recount the hours that each batch of bars falls in: bars, symbols and lateness."""
     arrivals, hours = map(warehouse.table, (ARRIVALS, FEED_HOURS))
-    hour = utc_hour("fetched_at").alias("hour_start")
+    day, hour = ARRIVALS.dated_by, utc_hour("fetched_at").alias("hour_start")
 
     def handle(batch: DataFrame, _: int) -> None:
         landed = bars.valid_fetches(batch).withColumn("fetched_on", utc_date("fetched_at"))
-        first, last = date_range(landed, "fetched_on")
+        first, last, n_rows = landed.select(F.min(day), F.max(day), F.count("*")).first()
         if first is None:
             return
-        arrivals.append(landed)
+        tasks = tasks_for(batch.sparkSession, n_rows)
+        arrivals.append(landed.repartitionByRange(tasks, *ARRIVALS.key), in_place=True)
         known = arrivals.read(first, last).select("*", hour)
-        touched = landed.select(hour).distinct()
+        touched = F.broadcast(landed.select(hour).distinct())
         hours.merge(_per_hour(known.join(touched, "hour_start", "left_semi")))
 
     process_available(landing, warehouse, "feed_monitor", handle)
 
 
 def _per_hour(arrivals: DataFrame) -> DataFrame:
+    """Count per symbol first, in tasks of bounded size, so that a busy hour is shared by all."""
     delay = F.datediff("fetched_on", "date")
+    tasks = tasks_for(arrivals.sparkSession, arrivals.count())
     return (
-        arrivals.distinct()
-        .groupBy("fetched_on", "hour_start")
+        arrivals.repartition(tasks, "hour_start", "symbol")
+        .distinct()
+        .groupBy("fetched_on", "hour_start", "symbol")
         .agg(
             F.count("*").alias("n_bars"),
-            F.count_distinct("symbol").alias("n_symbols"),
             F.count_if(delay > 0).alias("n_late"),
             F.max(delay).alias("max_delay_days"),
         )
+        .groupBy("fetched_on", "hour_start")
+        .agg(
+            F.sum("n_bars").alias("n_bars"),
+            F.count("*").alias("n_symbols"),
+            F.sum("n_late").alias("n_late"),
+            F.max("max_delay_days").alias("max_delay_days"),
+        )
     )
