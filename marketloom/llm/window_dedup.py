@@ -5,7 +5,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -46,8 +46,8 @@ def remove_repeated_windows(
     Args:
         docs: Rows with ``doc_id`` and ``text``; other columns are ignored.
         window: Words per window.
-        runs_per_anchor: An anchor with more runs is not gathered in one task. Its windows are
-            aggregated singly instead, with the same result.
+        runs_per_anchor: An anchor with more runs is not gathered in one task. Its equal runs, and
+            then the windows of the distinct ones, are aggregated instead, with the same result.
 
     Returns:
         For each input row ``doc_id``, ``n_words``, ``n_removed``, ``spans`` (the maximal removed
@@ -105,16 +105,30 @@ def _later_windows(runs: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
 
 def _count_singly(runs: DataFrame, window: int) -> DataFrame:
-    windows = runs.select(*ROW_KEY, "anchor", "start", F.posexplode("hashes").alias("step", "hash"))
-    doc_id, start = F.coalesce("doc_id", F.lit(_LAST_ID)), F.col("start") + F.col("step")
-    firsts = windows.groupBy("anchor", "hash").agg(
-        F.min(doc_id).alias("first_id"), F.count("*").alias("occurrences")
-    )
-    return (
-        windows.join(saved(firsts.where("occurrences > 1")), ["anchor", "hash"])
-        .where(doc_id > F.col("first_id"))
-        .select(*ROW_KEY, start.alias("start"), (start + window).alias("end"))
+    """A run that an earlier document has goes as a whole; only the others are cut into windows."""
+    start = F.col("start")
+    first_runs, is_copy = _first_documents(runs, "hashes")
+    copies, originals = (runs.join(first_runs, is_copy, how) for how in ("left_semi", "left_anti"))
+    whole = copies.select(*ROW_KEY, start, (start + F.size("hashes") - 1 + window).alias("end"))
+
+    steps = F.posexplode("hashes").alias("step", "hash")
+    windows = saved(originals).select(*ROW_KEY, "anchor", start, steps)
+    later = windows.join(*_first_documents(windows, "hash"), "left_semi")
+    start += F.col("step")
+    return whole.union(later.select(*ROW_KEY, start.alias("start"), (start + window).alias("end")))
+
+
+def _first_documents(rows: DataFrame, content: str) -> tuple[DataFrame, Column]:
+    """The first document of each content in several, and the condition that matches later rows."""
+    doc_id = F.coalesce("doc_id", F.lit(_LAST_ID))
+    firsts = (
+        rows.groupBy(F.col("anchor").alias("first_anchor"), F.col(content).alias("content"))
+        .agg(F.min(doc_id).alias("first_id"), F.max(doc_id).alias("last_id"))
+        .where("first_id < last_id")
+        .drop("last_id")
     )
+    same = (F.col("anchor") == F.col("first_anchor")) & (F.col(content) == F.col("content"))
+    return saved(firsts), same & (doc_id > F.col("first_id"))
 
 
 def _cut(text: bytes, found: list | None) -> tuple:

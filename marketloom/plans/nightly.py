@@ -49,7 +49,7 @@ def run_nightly(
     run_date = run_time.astimezone(UTC).date()
     due = Backfill(inputs, end=run_date)
     warehouse.table(TRUTH).merge(due.truth())
-    warehouse.table(MEMBERSHIP).merge(due.membership())
+    warehouse.table(MEMBERSHIP).merge(due.membership(), in_place=True)
 
     loaded = drop_jobs.read_predictions(inputs.spark, drop, run_time)
     warehouse.table(PREDICTIONS).merge(drop_jobs.one_per_key(loaded.rows))

@@ -17,7 +17,7 @@ LAST_PUBLICATION = datetime(2025, 7, 1, tzinfo=UTC)
 
 def current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest fetch of every symbol and day."""
-    return bars.current_bars(fetches_in(spark, data_dir))
+    return bars.current_bars(bars.by_symbol(fetches_in(spark, data_dir)))
 
 
 def study_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from marketloom.functions.times import date_constant
 from marketloom.operators import bars, predictions, returns
 from marketloom.operators.trading_days import TradingCalendar
-from marketloom.partitioning import shuffled
+from marketloom.partitioning import shuffled, tasks_for
 from marketloom.sources.tables import PREDICTIONS, TableSpec
 from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming.runner import process_available
-from marketloom.streaming.truth_refresh import LANDED_CLOSES, latest_closes
+from marketloom.streaming.truth_refresh import LANDED_CLOSES, latest_closes, store_closes
 
 SETTLEMENT_CLOSES = replace(LANDED_CLOSES, name="settlement_closes")
 
@@ -53,22 +53,27 @@ class _Ledger:
     def add_predictions(self, batch: DataFrame, _: int) -> None:
         days = TradingCalendar.of(batch)
         held = self.entries.read_days(days.days).select(*PREDICTIONS.columns)
-        self._settle(predictions.latest_runs(held.unionByName(batch)), days)
+        runs = held.unionByName(batch)
+        n_rows = runs.count()
+        # One shuffle serves both the choice of the latest runs and the join with their returns.
+        runs = runs.repartition(tasks_for(batch.sparkSession, n_rows), "symbol", "date")
+        self._settle(predictions.latest_runs(runs), days, n_rows)
 
     def add_bars(self, batch: DataFrame, number: int) -> None:
         priced = bars.trading_calendar(batch)
         if not priced:
             return
-        self.closes.append(bars.current_bars(batch).withColumn("batch", F.lit(number)))
+        store_closes(self.closes, batch, number, priced)
         self.calendar = TradingCalendar(tuple(sorted({*self.calendar.days, *priced.days})))
 
         so_far = self.entries.read(None, self.calendar.days[-1])
         repriced = self.entries.read_days(self.calendar.with_next(priced.days).days)
         days = TradingCalendar.of(so_far.where("status = 'pending'").union(repriced))
-        self._settle(self.entries.read_days(days.days).select(*PREDICTIONS.columns), days)
+        held = self.entries.read_days(days.days).select(*PREDICTIONS.columns)
+        self._settle(held, days, held.count())
 
-    def _settle(self, latest: DataFrame, days: TradingCalendar) -> None:
-        """Make these predictions, with their present outcomes, the entries of their days."""
+    def _settle(self, latest: DataFrame, days: TradingCalendar, n_rows: int) -> None:
+        """Make up to ``n_rows`` predictions, with their outcomes, the entries of their days."""
         if not days:
             return
         closes = latest_closes(self.closes.read_days(self.calendar.with_previous(days.days).days))
@@ -81,4 +86,5 @@ class _Ledger:
             .otherwise("no_return")
         )
         outcomes = latest.join(shuffled(realised), ["symbol", "date"], "left")
-        self.entries.replace_days(outcomes.withColumn("status", status), days.days)
+        in_place = self.entries.suits_in_place(n_rows, days.days)
+        self.entries.replace_days(outcomes.withColumn("status", status), days.days, in_place)

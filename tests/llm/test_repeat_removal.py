@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketloom.llm import anchors
+from marketloom.llm import anchors, window_dedup
 from marketloom.llm.suffix_dedup import remove_repeated_bytes
 from marketloom.llm.suffix_sort import suffix_ranks
 from marketloom.llm.window_dedup import remove_repeated_windows
+from marketloom.scratch import saved
 from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
@@ -69,6 +70,21 @@ def test_repeated_windows_in_odd_rows(spark, window, limit):
     assert bag(found.collect()) == bag(brute_force.repeated_windows(odd_rows(), window))
 
 
+def test_a_large_group_of_copies_is_not_cut_into_single_windows(spark, monkeypatch):
+    words, sizes = [f"w{number}" for number in range(250)], []
+    rows = [(doc_id, " ".join(words)) for doc_id in range(1, 40)] + [(0, " ".join(words[7:90]))]
+
+    def counted(step):
+        step = saved(step)
+        sizes.append(step.count())
+        return step
+
+    monkeypatch.setattr(window_dedup, "saved", counted)
+    found = remove_repeated_windows(documents(spark, rows), 50, runs_per_anchor=5)
+    assert bag(found.collect()) == bag(brute_force.repeated_windows(rows, 50))
+    assert max(sizes) < 39 * 201 / 5
+
+
 def test_a_repeat_needs_its_full_length_within_one_document(spark):
     shared, nearly, split = (random.Random(seed).randbytes(100).hex() for seed in range(3))
     texts = [f"<{shared}>", f"({shared})", f"<{nearly[1:]}>", f"({nearly[1:]})"]
