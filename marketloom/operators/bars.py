@@ -82,14 +82,15 @@ def feed_quality(fetches: DataFrame) -> DataFrame:
     """Count per symbol the raw rows that are repeated, refetched, late or impossible.
 
     A large feed is counted in tasks of bounded size that hold whole symbols. Heavily polled symbols
-    are counted apart, by all tasks.
+    are counted apart, in as many tasks that hold whole fetches.
     """
     n_rows, is_polled = symbol_load(fetches)
     if not exceeds_one_task(n_rows):
         return _count_faults(_faults(fetches))
     tasks = tasks_for(fetches.sparkSession, n_rows)
     others = _faults(fetches.where(~is_polled)).repartition(tasks, "symbol")
-    return _count_faults(others).union(_count_faults(_faults(fetches.where(is_polled))))
+    polled = _faults(fetches.where(is_polled)).repartition(tasks, *_FETCH)
+    return _count_faults(others).union(_count_faults(polled))
 
 
 def _faults(fetches: DataFrame) -> DataFrame:
