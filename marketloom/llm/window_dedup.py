@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 from xxhash import xxh3_64_intdigest
 
 from marketloom.llm import anchors
@@ -17,10 +18,11 @@ from marketloom.llm.batches import (
     map_groups,
     map_texts,
     ranges,
+    run_starts,
     text_slices,
 )
 from marketloom.llm.corpus import ROW_KEY, keyed
-from marketloom.partitioning import broadcast_if_few
+from marketloom.partitioning import broadcast_if_few, tasks_for
 from marketloom.scratch import saved
 
 # Long enough that few texts share a gram by chance, short enough for long runs.
@@ -46,8 +48,8 @@ def remove_repeated_windows(
     Args:
         docs: Rows with ``doc_id`` and ``text``; other columns are ignored.
         window: Words per window.
-        runs_per_anchor: An anchor with more runs is not gathered in one task. Its equal runs, and
-            then the windows of the distinct ones, are aggregated instead, with the same result.
+        runs_per_anchor: An anchor with more runs is not gathered in one task. Its equal runs are
+            aggregated instead, and the windows of the rest dealt out by hash, to the same result.
 
     Returns:
         For each input row ``doc_id``, ``n_words``, ``n_removed``, ``spans`` (the maximal removed
@@ -95,39 +97,87 @@ def _count_by_anchor(runs: DataFrame, window: int) -> DataFrame:
 
 
 def _later_windows(runs: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    n_windows, _, is_later = _compare_windows(runs)
+    return anchors.marked_spans(runs, n_windows, is_later, window)
+
+
+def _compare_windows(runs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The size of each run, the hash of each window, and whether an earlier document has it."""
     n_windows = runs["hashes"].value_lengths().to_numpy()
     hashes = runs["hashes"].flatten().to_numpy() + 2 * runs["anchor"].to_numpy().repeat(n_windows)
-    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
     doc_ids = runs["doc_id"].fill_null(_LAST_ID).to_numpy().repeat(n_windows)
+    return n_windows, hashes, _is_later(hashes, doc_ids)
+
+
+def _is_later(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
     first_ids = np.full(len(codes), _LAST_ID)
     np.minimum.at(first_ids, codes, doc_ids)
-    return anchors.marked_spans(runs, n_windows, first_ids[codes] < doc_ids, window)
+    return first_ids[codes] < doc_ids
 
 
 def _count_singly(runs: DataFrame, window: int) -> DataFrame:
     """A run that an earlier document has goes as a whole; only the others are cut into windows."""
     start = F.col("start")
-    first_runs, is_copy = _first_documents(runs, "hashes")
+    first_runs, is_copy = _first_documents(runs)
     copies, originals = (runs.join(first_runs, is_copy, how) for how in ("left_semi", "left_anti"))
     whole = copies.select(*ROW_KEY, start, (start + F.size("hashes") - 1 + window).alias("end"))
+    return whole.union(_count_by_hash(saved(originals), window))
 
-    steps = F.posexplode("hashes").alias("step", "hash")
-    windows = saved(originals).select(*ROW_KEY, "anchor", start, steps)
-    later = windows.join(*_first_documents(windows, "hash"), "left_semi")
-    start += F.col("step")
-    return whole.union(later.select(*ROW_KEY, start.alias("start"), (start + window).alias("end")))
 
+def _count_by_hash(runs: DataFrame, window: int) -> DataFrame:
+    """Compare the windows within each batch, and then those that stay in shards of bounded size.
 
-def _first_documents(rows: DataFrame, content: str) -> tuple[DataFrame, Column]:
-    """The first document of each content in several, and the condition that matches later rows."""
+    A frequent window leaves a batch only for its first document, so it crowds no shard.
+    """
+    n_windows = runs.agg(F.zeroifnull(F.sum(F.size("hashes")))).first()[0]
+    n_shards = tasks_for(runs.sparkSession, n_windows)
+
+    def deal(batches: Batches) -> Batches:
+        return (_deal_windows(batch, window, n_shards) for batch in filter(len, batches))
+
+    spans = ArrayType(StructType.fromDDL(f"{anchors.SPAN_SCHEMA}, hash bigint"))
+    dealt = runs.mapInArrow(deal, StructType().add("shard", "long").add("spans", spans))
+    return map_groups(dealt, "shard", _later_in_shard, anchors.SPAN_SCHEMA, rows_per_call=1)
+
+
+def _deal_windows(runs: pa.RecordBatch, window: int, n_shards: int) -> pa.RecordBatch:
+    """Per shard, windows that stay so far, with their hashes, and removed spans, without any."""
+    n_windows, hashes, is_later = _compare_windows(runs)
+    removed = anchors.marked_spans(runs, n_windows, is_later, window)
+    removed = removed.append_column("hash", pa.nulls(len(removed), pa.int64()))
+    rows, hashes = np.arange(len(runs)).repeat(n_windows)[~is_later], hashes[~is_later]
+    starts = ranges(runs["start"].to_numpy(), n_windows)[~is_later].astype(np.int32)
+    keys = {name: runs[name].take(rows) for name in ROW_KEY}
+    staying = pa.record_batch({**keys, "start": starts, "end": starts + window, "hash": hashes})
+
+    # The high half of a rolling hash is the better mixed one.
+    shards = np.append(hashes >> 32, np.arange(len(removed))) % n_shards
+    order = np.argsort(shards, kind="stable")
+    heads = run_starts(shards[order])
+    spans = pa.concat_batches([staying, removed]).take(order).to_struct_array()
+    listed = pa.ListArray.from_arrays(np.append(heads, len(spans)), spans)
+    return pa.record_batch({"shard": shards[order[heads]], "spans": listed})
+
+
+def _later_in_shard(shard: pa.RecordBatch) -> pa.RecordBatch:
+    spans = pa.RecordBatch.from_struct_array(shard["spans"].flatten())
+    removed, staying = spans.filter(spans["hash"].is_null()), spans.filter(spans["hash"].is_valid())
+    doc_ids = staying["doc_id"].fill_null(_LAST_ID).to_numpy()
+    later = staying.filter(_is_later(staying["hash"].to_numpy(), doc_ids))
+    return pa.concat_batches([removed, later]).drop_columns("hash")
+
+
+def _first_documents(runs: DataFrame) -> tuple[DataFrame, Column]:
+    """The first document of each run in several, and the condition that matches later copies."""
     doc_id = F.coalesce("doc_id", F.lit(_LAST_ID))
     firsts = (
-        rows.groupBy(F.col("anchor").alias("first_anchor"), F.col(content).alias("content"))
+        runs.groupBy(F.col("anchor").alias("first_anchor"), F.col("hashes").alias("content"))
         .agg(F.min(doc_id).alias("first_id"), F.max(doc_id).alias("last_id"))
         .where("first_id < last_id")
         .drop("last_id")
     )
-    same = (F.col("anchor") == F.col("first_anchor")) & (F.col(content) == F.col("content"))
+    same = (F.col("anchor") == F.col("first_anchor")) & (F.col("hashes") == F.col("content"))
     return saved(firsts), same & (doc_id > F.col("first_id"))
 
 

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
+from marketloom import partitioning
 from marketloom.llm import anchors, window_dedup
 from marketloom.llm.suffix_dedup import remove_repeated_bytes
 from marketloom.llm.suffix_sort import suffix_ranks
@@ -14,6 +16,7 @@ from marketloom.llm.window_dedup import remove_repeated_windows
 from marketloom.scratch import saved
 from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, odd_rows, prose
+from tests.support import plans_at
 
 # Few distinct pieces, so that texts are full of repeats and long common prefixes.
 PIECES = [b"a", b"b", b"\xff", b"\0", b"ab" * 9, b"c" * 30]
@@ -85,6 +88,17 @@ def test_a_large_group_of_copies_is_not_cut_into_single_windows(spark, monkeypat
     assert max(sizes) < 39 * 201 / 5
 
 
+def test_near_copies_are_compared_without_a_row_for_each_window(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 300)
+    words = [f"w{number}" for number in range(250)]
+    texts = [" ".join([*words[:at], f"other{at}", *words[at + 1 :]]) for at in range(0, 250, 6)]
+    rows = [*enumerate(texts), (3, texts[3]), (None, " ".join(words[5:]))]
+    with plans_at(DataFrameWriter, "parquet") as plans:
+        found = remove_repeated_windows(documents(spark, rows), 50, runs_per_anchor=5)
+    assert bag(found.collect()) == bag(brute_force.repeated_windows(rows, 50))
+    assert not any("explode" in plan for plan in plans)
+
+
 def test_a_repeat_needs_its_full_length_within_one_document(spark):
     shared, nearly, split = (random.Random(seed).randbytes(100).hex() for seed in range(3))
     texts = [f"<{shared}>", f"({shared})", f"<{nearly[1:]}>", f"({nearly[1:]})"]
