@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.times import date_constant
 from marketloom.operators import bars, predictions, returns
 from marketloom.operators.trading_days import TradingCalendar
-from marketloom.partitioning import shuffled, tasks_for
+from marketloom.partitioning import tasks_for
 from marketloom.sources.tables import PREDICTIONS, TableSpec
 from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming.runner import process_available
@@ -33,6 +33,8 @@ LEDGER = TableSpec(
     key=("universe", "symbol", "date", "model_name", "version"),
 )
 
+_PRICED_BY = ["symbol", "date"]
+
 
 def settle_predictions(arriving: DataFrame, landing: DataFrame, warehouse: Warehouse) -> None:
     """Enter a stream of predictions in the ledger, and settle it against a stream of price bars.
@@ -52,12 +54,14 @@ class _Ledger:
 
     def add_predictions(self, batch: DataFrame, _: int) -> None:
         days = TradingCalendar.of(batch)
+        if not days:
+            return
         held = self.entries.read_days(days.days).select(*PREDICTIONS.columns)
         runs = held.unionByName(batch)
         n_rows = runs.count()
         # One shuffle serves both the choice of the latest runs and the join with their returns.
-        runs = runs.repartition(tasks_for(batch.sparkSession, n_rows), "symbol", "date")
-        self._settle(predictions.latest_runs(runs), days, n_rows)
+        runs, realised = self._beside_returns(runs, days, n_rows)
+        self._settle(predictions.latest_runs(runs), realised, days, n_rows)
 
     def add_bars(self, batch: DataFrame, number: int) -> None:
         priced = bars.trading_calendar(batch)
@@ -69,15 +73,25 @@ class _Ledger:
         so_far = self.entries.read(None, self.calendar.days[-1])
         repriced = self.entries.read_days(self.calendar.with_next(priced.days).days)
         days = TradingCalendar.of(so_far.where("status = 'pending'").union(repriced))
+        if not days:
+            return
         held = self.entries.read_days(days.days).select(*PREDICTIONS.columns)
-        self._settle(held, days, held.count())
+        n_rows = held.count()
+        self._settle(*self._beside_returns(held, days, n_rows), days, n_rows)
+
+    def _beside_returns(
+        self, runs: DataFrame, days: TradingCalendar, n_rows: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Some predictions and the returns of their days, dealt alike to tasks of bounded size."""
+        landed = self.closes.read_days(self.calendar.with_previous(days.days).days)
+        realised = returns.strict_returns(latest_closes(landed), self.calendar)
+        tasks = tasks_for(runs.sparkSession, max(n_rows, landed.count()))
+        return runs.repartition(tasks, *_PRICED_BY), realised.repartition(tasks, *_PRICED_BY)
 
-    def _settle(self, latest: DataFrame, days: TradingCalendar, n_rows: int) -> None:
+    def _settle(
+        self, latest: DataFrame, realised: DataFrame, days: TradingCalendar, n_rows: int
+    ) -> None:
         """Make up to ``n_rows`` predictions, with their outcomes, the entries of their days."""
-        if not days:
-            return
-        closes = latest_closes(self.closes.read_days(self.calendar.with_previous(days.days).days))
-        realised = returns.strict_returns(closes, self.calendar)
         to_come = F.col("date") > date_constant(self.calendar.days[-1]) if self.calendar else True
         status = (
             F.when(F.col("log_ret").isNotNull(), "settled")
@@ -85,6 +99,7 @@ class _Ledger:
             .when(~self.calendar.covers(), "market_closed")
             .otherwise("no_return")
         )
-        outcomes = latest.join(shuffled(realised), ["symbol", "date"], "left")
+        # A hash join leaves the entries nearly in their stored order, which makes writing cheap.
+        outcomes = latest.join(realised.hint("shuffle_hash"), _PRICED_BY, "left")
         in_place = self.entries.suits_in_place(n_rows, days.days)
         self.entries.replace_days(outcomes.withColumn("status", status), days.days, in_place)
