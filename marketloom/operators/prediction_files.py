@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions import csv_text
-from marketloom.partitioning import ROW_GROUP_BYTES, spread, spread_if_small
+from marketloom.partitioning import ROW_GROUP_BYTES, broadcast_if_few, spread, spread_if_small
 from marketloom.sources.tables import PREDICTIONS
 
 # The header names accepted for each field, most preferred first, when loading predictions ...
@@ -128,7 +128,8 @@ def predicted_keys(records: DataFrame) -> DataFrame:
 
 
 def _accepted(records: DataFrame) -> DataFrame:
-    misdated = records.where("bad_date").select("path").distinct()
+    """The records of sound files. Uncounted, the faulty ones would look as large as the drop."""
+    misdated = broadcast_if_few(records.where("bad_date").select("path").distinct())
     return records.where("has_columns AND is_record").join(misdated, "path", "left_anti")
 
 

@@ -2,9 +2,22 @@
 
 from datetime import timedelta
 
-from marketloom.plans import nightly
+from marketloom import partitioning
+from marketloom.plans import drop, nightly
+from marketloom.plans.backfill import Backfill
 from marketloom.sources.warehouse import Table
-from tests.support import bar, day, rows_of, stopping_at, utc
+from tests.support import (
+    assert_same_rows,
+    bar,
+    day,
+    physical_plan,
+    rows_of,
+    run_sql,
+    session_settings,
+    shuffled_columns,
+    stopping_at,
+    utc,
+)
 
 FRIDAY, MONDAY, TUESDAY = day("2025-01-03"), day("2025-01-06"), day("2025-01-07")
 NOW = utc("2025-01-07T01:00")
@@ -33,3 +46,26 @@ def test_stops_and_reruns_leave_the_same_tables(make_inputs, warehouse):
         ("U", MONDAY, 0, 0, 1, 0, None, None),
         ("U", TUESDAY, 0, 0, 0, 1, None, None),
     ]
+
+
+def test_a_large_drop_is_not_shuffled_to_leave_out_faulty_files(spark, make_inputs):
+    texts = {"U/a.csv": "2025-01-06,a,1", "U/b.csv": "2025-01-06,b,1\nnever,b,1"}
+    files = [(path, NOW, f"date,symbol,pred\n{text}") for path, text in texts.items()]
+    inputs = make_inputs(prediction_files=files)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        loaded = drop.read_predictions(spark, inputs["prediction_files"], NOW).rows
+        assert not any("symbol" in columns for columns in shuffled_columns(physical_plan(loaded)))
+        assert rows_of(loaded, "symbol") == [("A",)]
+
+
+def test_membership_reaches_its_writers_in_the_order_of_the_table(busy_market):
+    rows = Backfill(busy_market).membership().collect()
+    keys = [(row.date.replace(day=1), row.universe, row.symbol, row.date) for row in rows]
+    assert keys and keys == sorted(keys)
+
+
+def test_a_long_member_list_costs_no_further_shuffle_of_the_feed(busy_market, monkeypatch):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_KEYS", 10)
+    truth = Backfill(busy_market).truth()
+    assert "LeftSemi" not in physical_plan(truth)
+    assert_same_rows(truth, run_sql(busy_market.folder, "full_backfill"))
